@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nftlens.functions.columns import month_start, utc_date
-from nftlens.operators.ranking import group_row_number
+from nftlens.operators.ranking import group_running_sum
 from nftlens.schemas import NFT_TRADES, USD_SUM
 
-ONE = F.lit(1)
 
 
 def _address_legs(trades: DataFrame, *cols: str) -> DataFrame:
@@ -29,7 +28,7 @@ def _address_legs(trades: DataFrame, *cols: str) -> DataFrame:
 def collection_daily_volume(trades: DataFrame) -> DataFrame:
     """Per day and collection: trades, items, USD, distinct buyers and sellers."""
     return trades.groupBy(utc_date("block_time").alias("date"), "nft_contract_address").agg(
-        F.count(ONE).alias("trades"),
+        F.count(F.lit(1)).alias("trades"),
         F.sum("number_of_items").cast("bigint").alias("items"),
         F.sum("amount_usd").cast(USD_SUM).alias("usd_volume"),
         F.count_distinct("buyer").alias("buyers"),
@@ -63,7 +62,7 @@ def token_last_sale(trades: DataFrame) -> DataFrame:
     trade with the documented tie-breaks in one partial-aggregating pass.
     """
     latest = F.max(F.struct("block_time", "amount_usd", "buyer", "seller", "currency_symbol"))
-    agg = trades.groupBy("nft_contract_address", "token_id").agg(latest.alias("_l"), F.count(ONE).alias("sales"))
+    agg = trades.groupBy("nft_contract_address", "token_id").agg(latest.alias("_l"), F.count(F.lit(1)).alias("sales"))
     return agg.select(
         "nft_contract_address",
         "token_id",
@@ -120,23 +119,27 @@ def nearest_rank_values(
 ) -> DataFrame:
     """Exact nearest-rank quantiles per group, plus n, min and max.
 
-    The value at 1-based position ceil(q * n) of the sorted group. Positions
-    come from the range-partitioned ``group_row_number``, so even a group
-    holding a large share of the rows is sorted by many tasks; only the rows
-    at the wanted positions are kept.
+    The q-quantile is the value at 1-based position ceil(q * n) of the
+    sorted group. Rows first collapse to (group, value, copies), so repeated
+    prices cost one row; a distributed running sum of copies then gives the
+    position range [cum - copies + 1, cum] each value covers. Even a group
+    holding a large share of the rows is spread over many tasks.
     """
-    stats = df.groupBy(*group_cols).agg(
-        F.count(ONE).alias("n"), F.min(value).alias("_min"), F.max(value).alias("_max")
+    counts = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_c"))
+    cum = group_running_sum(counts, group_cols, [value], "_c", "_cum")
+    stats = counts.groupBy(*group_cols).agg(
+        F.sum("_c").cast("bigint").alias("n"), F.min(value).alias("_min"), F.max(value).alias("_max")
     )
-    numbered = group_row_number(df.select(*group_cols, value), group_cols, [F.col(value).asc()], "_pos")
-    with_n = numbered.join(stats.select(*group_cols, "n"), list(group_cols))
-    picks = [
-        F.max(F.when(F.col("_pos") == F.ceil(F.lit(q) * F.col("n")), F.col(value))).alias(name)
-        for name, q in quantiles.items()
-    ]
+    with_n = cum.join(stats.select(*group_cols, "n"), list(group_cols))
+
+    def covers(q):
+        k = F.ceil(F.lit(q) * F.col("n"))
+        return (F.col("_cum") - F.col("_c") < k) & (k <= F.col("_cum"))
+
     wanted = F.lit(False)
     for q in quantiles.values():
-        wanted = wanted | (F.col("_pos") == F.ceil(F.lit(q) * F.col("n")))
+        wanted = wanted | covers(q)
+    picks = [F.max(F.when(covers(q), F.col(value))).alias(name) for name, q in quantiles.items()]
     chosen = with_n.where(wanted).groupBy(*group_cols).agg(*picks)
     return stats.join(chosen, list(group_cols)).select(
         *group_cols, "n", F.col("_min").alias("min"), *quantiles.keys(), F.col("_max").alias("max")
@@ -193,8 +196,8 @@ def new_wallets_daily(trades: DataFrame) -> DataFrame:
     """Per day: active wallets, first-time wallets and the running total."""
     legs = _address_legs(trades.select(utc_date("block_time").alias("date"), "buyer", "seller"), "date")
     active_pairs = legs.select("date", "address").distinct()
-    active = active_pairs.groupBy("date").agg(F.count(ONE).alias("active"))
-    first = active_pairs.groupBy("address").agg(F.min("date").alias("date")).groupBy("date").agg(F.count(ONE).alias("new"))
+    active = active_pairs.groupBy("date").agg(F.count(F.lit(1)).alias("active"))
+    first = active_pairs.groupBy("address").agg(F.min("date").alias("date")).groupBy("date").agg(F.count(F.lit(1)).alias("new"))
     # One row per calendar day: the running sum is over a calendar-bounded table.
     days = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     j = active.join(first, "date", "left").withColumn("new", F.coalesce("new", F.lit(0)).cast("bigint"))
@@ -208,7 +211,7 @@ def market_concentration_daily(trades: DataFrame) -> DataFrame:
     )
     day = per.groupBy("date").agg(
         F.sum("coll_usd").cast(USD_SUM).alias("day_usd"),
-        F.count(ONE).alias("collections"),
+        F.count(F.lit(1)).alias("collections"),
         F.min(F.struct((-F.col("coll_usd")).alias("neg_usd"), F.col("nft_contract_address").alias("c"))).alias("_top"),
     ).where(F.col("day_usd") > 0)
     # One row per day joins back: a calendar-bounded table.
@@ -228,10 +231,10 @@ def market_concentration_daily(trades: DataFrame) -> DataFrame:
 def batch_duplication_report(trades: DataFrame) -> DataFrame:
     """Per loaded batch: rows, distinct rows and copy counts of repeated rows."""
     cols = [f.name for f in NFT_TRADES.fields]
-    copies = trades.groupBy(*cols).agg(F.count(ONE).alias("c"))
+    copies = trades.groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
     return copies.groupBy("batch_id").agg(
         F.sum("c").cast("bigint").alias("rows"),
-        F.count(ONE).alias("distinct_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
         F.max("c").cast("bigint").alias("max_copies"),
         F.min("c").cast("bigint").alias("min_copies"),
         F.bool_and(F.col("c") % 2 == 0).alias("loaded_twice"),
@@ -243,7 +246,7 @@ def late_arrival_report(trades: DataFrame) -> DataFrame:
     delivery = F.to_date(F.substring_index("batch_id", "/", 1))
     t = trades.select(delivery.alias("delivery_day"), utc_date("block_time").alias("_d"), "amount_usd")
     return t.groupBy("delivery_day", F.datediff("delivery_day", "_d").cast("int").alias("lag_days")).agg(
-        F.count(ONE).alias("rows"), F.sum("amount_usd").cast(USD_SUM).alias("usd_volume")
+        F.count(F.lit(1)).alias("rows"), F.sum("amount_usd").cast(USD_SUM).alias("usd_volume")
     )
 
 
@@ -255,7 +258,7 @@ def trade_lineage_graph(trades: DataFrame) -> DataFrame:
     linked = single.withColumn("_prev_buyer", F.lag("buyer").over(w))
     broken = F.col("_prev_buyer").isNotNull() & (F.col("_prev_buyer") != F.col("seller"))
     agg = linked.groupBy("nft_contract_address", "token_id").agg(
-        F.count(ONE).alias("hops"),
+        F.count(F.lit(1)).alias("hops"),
         F.min(F.struct(*order)).alias("_first"),
         F.max(F.struct(*order)).alias("_last"),
         F.count_if(broken).alias("broken_links"),

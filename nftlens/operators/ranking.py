@@ -1,12 +1,20 @@
-"""Exact ROW_NUMBER within groups, without putting a whole group in one task.
+"""Exact ROW_NUMBER and running sums within groups, spread over many tasks.
 
 ``row_number().over(Window.partitionBy(g).orderBy(...))`` sends every row of
 a group to one task. A daily ranking of all active wallets makes each day a
-group, so one busy day would be sorted by a single task. ``group_row_number``
-instead range-partitions the rows by (group, order) over many tasks, numbers
-rows inside each task, and adds the number of rows of the same group held by
-earlier tasks. Only a small table of per-task group counts is aggregated and
-joined back.
+group, so one busy day would be sorted by a single task. The operators here
+cut the whole key space (group, order) into ``n`` contiguous ranges instead:
+
+1. A bounded sample of keys (about 40 per range) is sorted and ``n - 1``
+   range bounds are taken from it, as Spark's own range partitioner does.
+2. Each row's range index is computed from its values and the literal
+   bounds, so it is the same on every recomputation or task retry.
+3. Rows are shuffled by range index; a window over (range, group) gives the
+   position inside the range, and a tiny table of per-range totals gives the
+   offset contributed by earlier ranges of the same group.
+
+Because ranges follow the sort key and not the group, a group holding a
+large share of the rows is sorted by many tasks.
 
 ``top_rows`` is the cheap form for a top-k cut of one ordering: Spark plans a
 partial per-partition limit (WindowGroupLimit) before the shuffle, so each
@@ -20,51 +28,108 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ID_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+SAMPLE_PER_RANGE = 40
+SAMPLE_SEED = 17
+
+# An order item is a column name (ascending) or (name, ascending).
+OrderItem = "str | tuple[str, bool]"
+
+
+def _order_items(order) -> list[tuple[str, bool]]:
+    return [(o, True) if isinstance(o, str) else (o[0], bool(o[1])) for o in order]
+
+
+def _sort_columns(order) -> list[Column]:
+    return [F.col(n).asc() if asc else F.col(n).desc() for n, asc in _order_items(order)]
+
+
+def _key_struct(group_cols: Sequence[str], order) -> Column:
+    """Struct whose ascending order is (group, order); descending items must
+    be numeric and are negated."""
+    parts = [F.col(g).alias(f"g{i}") for i, g in enumerate(group_cols)]
+    for i, (n, asc) in enumerate(_order_items(order)):
+        parts.append((F.col(n) if asc else -F.col(n)).alias(f"o{i}"))
+    return F.struct(*parts)
+
+
+def _range_bounds(keyed: DataFrame, n: int) -> list:
+    """Up to n - 1 ascending keys cutting ``keyed._k`` into n even ranges."""
+    if n <= 1:
+        return []
+    total = keyed.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, SAMPLE_PER_RANGE * n / total)
+    sample = [r[0] for r in keyed.select("_k").sample(False, fraction, SAMPLE_SEED).orderBy("_k").collect()]
+    if not sample:
+        return []
+    bounds = []
+    for i in range(1, n):
+        b = sample[min(len(sample) - 1, (i * len(sample)) // n)]
+        if not bounds or b != bounds[-1]:
+            bounds.append(b)
+    return bounds
 
 
-def group_row_number(
+def _range_index(keyed: DataFrame, bounds: list) -> Column:
+    if not bounds:
+        return F.lit(0)
+    fields = keyed.schema["_k"].dataType.fields
+    lits = [
+        F.struct(*[F.lit(b[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for b in bounds
+    ]
+    return F.aggregate(F.array(*lits), F.lit(0), lambda acc, b: acc + F.when(F.col("_k") > b, 1).otherwise(0))
+
+
+def group_running_sum(
     df: DataFrame,
     group_cols: Sequence[str],
-    order: Sequence[Column],
+    order,
+    weight: str | None,
     name: str,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name`` = 1-based position of each row within its group.
+    """Add ``name`` = running sum of ``weight`` (1 per row when None) over the
+    rows of each group up to and including this one, in ``order``.
 
-    ``order`` must be a total order within a group (end it with a unique
-    column), which makes the numbering deterministic and retry-safe.
+    With unique order keys inside a group this is an exact ROW_NUMBER (or a
+    cumulative count); rows with equal keys share a range, so ties only
+    need equal results, as for counts of equal values.
     """
-    keys = [F.col(g) for g in group_cols]
-    # An explicit partition count keeps adaptive execution from coalescing
-    # this shuffle differently for the two reads below; both must see the
-    # same partition ids.
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, *order)
-    numbered = (
-        ranged.sortWithinPartitions(*keys, *order)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_rid"), _ID_BITS))
+    keyed = df.withColumn("_k", _key_struct(group_cols, order))
+    bounds = _range_bounds(keyed, n)
+    ranged = keyed.withColumn("_r", _range_index(keyed, bounds)).drop("_k").repartition(n, "_r")
+    w = F.lit(1) if weight is None else F.col(weight)
+    local = Window.partitionBy("_r", *group_cols).orderBy(*_sort_columns(order)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    per_part = numbered.groupBy("_part", *group_cols).agg(
-        F.min("_rid").alias("_first_rid"), F.count(F.lit(1)).alias("_n")
+    numbered = ranged.withColumn("_local", F.sum(w).over(local))
+    per_range = ranged.groupBy("_r", *group_cols).agg(F.sum(w).alias("_n"))
+    # At most (ranges + groups) rows: the offset window and join are tiny.
+    earlier = Window.partitionBy(*group_cols).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    joined = numbered.join(offsets, ["_r", *group_cols], "inner")
+    return joined.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
+        "_r", "_local", "_offset"
     )
-    # Rows of the same group held by earlier range partitions. The table has
-    # at most (partitions + groups) rows, so this window is tiny.
-    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    joined = numbered.join(offsets, on=["_part", *group_cols], how="inner")
-    return joined.withColumn(
-        name, (F.col("_rid") - F.col("_first_rid") + F.col("_offset") + F.lit(1)).cast("bigint")
-    ).drop("_rid", "_part", "_first_rid", "_offset")
 
 
-def window_row_number(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+def group_row_number(df: DataFrame, group_cols: Sequence[str], order, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based position of each row within its group.
+
+    ``order`` must be a total order within a group (end it with a unique
+    column) for the numbering to be deterministic.
+    """
+    return group_running_sum(df, group_cols, order, None, name, partitions)
+
+
+def window_row_number(df: DataFrame, group_cols: Sequence[str], order, name: str) -> DataFrame:
     """Plain windowed ROW_NUMBER; right when groups are known to be small."""
-    w = Window.partitionBy(*group_cols).orderBy(*order)
+    w = Window.partitionBy(*group_cols).orderBy(*_sort_columns(order))
     return df.withColumn(name, F.row_number().over(w).cast("bigint"))
 
 
-def top_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], name: str, k: int) -> DataFrame:
+def top_rows(df: DataFrame, group_cols: Sequence[str], order, name: str, k: int) -> DataFrame:
     """Rows with ROW_NUMBER <= k per group, numbered in ``name``."""
     return window_row_number(df, group_cols, order, name).where(F.col(name) <= k)

@@ -13,12 +13,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nftlens.functions.columns import utc_date, utc_day_bounds
 from nftlens.operators.ranking import group_row_number, top_rows
 from nftlens.schemas import USD, USD_SUM
 
-ZERO = F.lit(0).cast(USD)
+
+# Operand type of a difference of two sums: one digit narrower than the sums,
+# so the difference keeps all eight decimals instead of being rounded to seven.
+NET_OPERAND = T.DecimalType(37, 8)
+
+
+def _zero():
+    return F.lit(0).cast(USD)
 
 
 def trades_on_days(trades: DataFrame, first_day: dt.date, last_day: dt.date | None = None) -> DataFrame:
@@ -41,8 +49,8 @@ def trade_legs(trades: DataFrame, grain: str = "day") -> DataFrame:
         key.alias("date"),
         F.inline(
             F.array(
-                F.struct(F.col("buyer").alias("address"), F.col("amount_usd").alias("bought"), ZERO.alias("sold")),
-                F.struct(F.col("seller").alias("address"), ZERO.alias("bought"), F.col("amount_usd").alias("sold")),
+                F.struct(F.col("buyer").alias("address"), F.col("amount_usd").alias("bought"), _zero().alias("sold")),
+                F.struct(F.col("seller").alias("address"), _zero().alias("bought"), F.col("amount_usd").alias("sold")),
             )
         ),
     )
@@ -104,8 +112,8 @@ def exclude_blacklisted(flow: DataFrame, blacklist: DataFrame, column: str = "ad
 def wallet_ranks(flow: DataFrame, group: str = "date") -> DataFrame:
     """Add sold_rank and bought_rank: 1..N per group by amount descending,
     ties by address ascending (byte order). Zero amounts are ranked too."""
-    ranked = group_row_number(flow, [group], [F.col("total_sold_amount").desc(), F.col("address").asc()], "sold_rank")
-    return group_row_number(ranked, [group], [F.col("total_bought_amount").desc(), F.col("address").asc()], "bought_rank")
+    ranked = group_row_number(flow, [group], [("total_sold_amount", False), "address"], "sold_rank")
+    return group_row_number(ranked, [group], [("total_bought_amount", False), "address"], "bought_rank")
 
 
 def top_either_side(ranked: DataFrame, k: int = 100) -> DataFrame:
@@ -169,9 +177,9 @@ def rolling_whales(trades: DataFrame, blacklist: DataFrame, days: int = 7, k: in
 def net_accumulators(trades: DataFrame, blacklist: DataFrame, k: int = 100) -> DataFrame:
     """Each day's k wallets with the largest net USD buying."""
     flow = exclude_blacklisted(wallet_daily_flow(trades), blacklist).select(
-        "date", "address", (F.col("total_bought_amount") - F.col("total_sold_amount")).cast(USD_SUM).alias("net_usd")
+        "date", "address", (F.col("total_bought_amount").cast(NET_OPERAND) - F.col("total_sold_amount").cast(NET_OPERAND)).cast(USD_SUM).alias("net_usd")
     )
-    return top_rows(flow, ["date"], [F.col("net_usd").desc(), F.col("address").asc()], "net_rank", k)
+    return top_rows(flow, ["date"], [("net_usd", False), "address"], "net_rank", k)
 
 
 def whale_days(trades: DataFrame, blacklist: DataFrame, k: int = 100) -> DataFrame:
@@ -268,4 +276,4 @@ def whale_counterparties(trades: DataFrame, whales: DataFrame, k: int = 5) -> Da
     pairs = legs.join(w, ["date", "whale"], "left_semi").groupBy("date", "whale", "counterparty").agg(
         F.sum("usd").cast(USD_SUM).alias("usd"), F.count(F.lit(1)).alias("trades")
     )
-    return top_rows(pairs, ["date", "whale"], [F.col("usd").desc(), F.col("counterparty").asc()], "cp_rank", k)
+    return top_rows(pairs, ["date", "whale"], [("usd", False), "counterparty"], "cp_rank", k)
