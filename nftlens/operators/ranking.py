@@ -5,6 +5,8 @@ a group to one task. A daily ranking of all active wallets makes each day a
 group, so one busy day would be sorted by a single task. The operators here
 cut the whole key space (group, order) into ``n`` contiguous ranges instead:
 
+0. The input is checkpointed once to the session's checkpoint folder, so
+   the sample and the numbering read it instead of recomputing it.
 1. A bounded sample of keys (about 40 per range) is sorted and ``n - 1``
    range bounds are taken from it, as Spark's own range partitioner does.
 2. Each row's range index is computed from its values and the literal
@@ -28,8 +30,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nftlens.session import checkpoint_dir
+
 SAMPLE_PER_RANGE = 40
 SAMPLE_SEED = 17
+SAMPLE_CAP_PER_RANGE = 200
 
 # An order item is a column name (ascending) or (name, ascending).
 OrderItem = "str | tuple[str, bool]"
@@ -52,67 +57,120 @@ def _key_struct(group_cols: Sequence[str], order) -> Column:
     return F.struct(*parts)
 
 
-def _range_bounds(keyed: DataFrame, n: int) -> list:
-    """Up to n - 1 ascending keys cutting ``keyed._k`` into n even ranges."""
+def _estimated_rows(df: DataFrame) -> int:
+    """Row estimate from the optimizer's size statistics (no job is run)."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    size = int(str(stats.sizeInBytes()))
+    width = max(8, int(df._jdf.schema().defaultSize()))
+    return max(1, size // width)
+
+
+def _range_bounds(keyed: DataFrame, key_cols: Sequence[str], n: int) -> list[list]:
+    """For each key column, up to n - 1 ascending keys cutting it into n
+    even ranges, from one bounded sample.
+
+    The sample fraction comes from the optimizer's row estimate; a poor
+    estimate only makes ranges uneven, never results wrong. The sample is
+    capped, so the driver receives at most ``SAMPLE_CAP_PER_RANGE * n`` rows.
+    """
     if n <= 1:
-        return []
-    total = keyed.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, SAMPLE_PER_RANGE * n / total)
-    sample = [r[0] for r in keyed.select("_k").sample(False, fraction, SAMPLE_SEED).orderBy("_k").collect()]
-    if not sample:
-        return []
-    bounds = []
-    for i in range(1, n):
-        b = sample[min(len(sample) - 1, (i * len(sample)) // n)]
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    return bounds
-
-
-def _range_index(keyed: DataFrame, bounds: list) -> Column:
+        return [[] for _ in key_cols]
+    want = SAMPLE_PER_RANGE * n
+    fraction = min(1.0, 3.0 * want / _estimated_rows(keyed))
+    rows = []
+    for _ in range(4):
+        rows = keyed.select(*key_cols).sample(False, fraction, SAMPLE_SEED).limit(SAMPLE_CAP_PER_RANGE * n).collect()
+        if len(rows) >= want or fraction >= 1.0:
+            break
+        fraction = min(1.0, fraction * 10)
+    out = []
+    for i in range(len(key_cols)):
+        sample = sorted((r[i] for r in rows), key=_sort_key)
+        bounds = []
+        for j in range(1, n):
+            if not sample:
+                break
+            b = sample[min(len(sample) - 1, (j * len(sample)) // n)]
+            if not bounds or _sort_key(b) != _sort_key(bounds[-1]):
+                bounds.append(b)
+        out.append(bounds)
+    return out
+
+
+def _sort_key(row):
+    """Python ordering equal to Spark's ascending struct order (nulls first)."""
+    return tuple((v is not None, v) for v in row)
+
+
+def _range_index(keyed: DataFrame, key_col: str, bounds: list) -> Column:
+    """Number of bounds below the row's key: its range, 0..len(bounds)."""
     if not bounds:
         return F.lit(0)
-    fields = keyed.schema["_k"].dataType.fields
-    lits = [
-        F.struct(*[F.lit(b[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for b in bounds
-    ]
-    return F.aggregate(F.array(*lits), F.lit(0), lambda acc, b: acc + F.when(F.col("_k") > b, 1).otherwise(0))
+    fields = keyed.schema[key_col].dataType.fields
+    idx = F.lit(0)
+    for b in bounds:
+        lit = F.struct(*[F.lit(b[f.name]).cast(f.dataType).alias(f.name) for f in fields])
+        idx = idx + F.when(F.col(key_col) > lit, 1).otherwise(0)
+    return idx
+
+
+def _number_in_ranges(df, group_cols, order, weight, name, range_col, n):
+    ranged = df.repartition(n, range_col)
+    w = F.lit(1) if weight is None else F.col(weight)
+    local = Window.partitionBy(range_col, *group_cols).orderBy(*_sort_columns(order)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    numbered = ranged.withColumn("_local", F.sum(w).over(local))
+    # The hash over every column keeps this read of ``ranged`` identical to
+    # the one above (column pruning would otherwise narrow it), so Spark runs
+    # the shuffle once and reuses it instead of recomputing the input.
+    per_range = ranged.groupBy(range_col, *group_cols).agg(
+        F.sum(w).alias("_n"), F.max(F.xxhash64(*ranged.columns)).alias("_pin")
+    ).drop("_pin")
+    # At most (ranges + groups) rows: the offset window and join are tiny.
+    earlier = Window.partitionBy(*group_cols).orderBy(range_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    joined = numbered.join(offsets, [range_col, *group_cols], "inner")
+    return joined.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
+        range_col, "_local", "_offset"
+    )
 
 
-def group_running_sum(
+def group_running_sums(
     df: DataFrame,
     group_cols: Sequence[str],
-    order,
-    weight: str | None,
-    name: str,
+    orders: dict,
+    weight: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name`` = running sum of ``weight`` (1 per row when None) over the
-    rows of each group up to and including this one, in ``order``.
+    """For each ``name: order`` in ``orders``, add ``name`` = running sum of
+    ``weight`` (1 per row when None) over the rows of each group up to and
+    including this one. One sample job serves every ordering.
 
     With unique order keys inside a group this is an exact ROW_NUMBER (or a
     cumulative count); rows with equal keys share a range, so ties only
     need equal results, as for counts of equal values.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_k", _key_struct(group_cols, order))
-    bounds = _range_bounds(keyed, n)
-    ranged = keyed.withColumn("_r", _range_index(keyed, bounds)).drop("_k").repartition(n, "_r")
-    w = F.lit(1) if weight is None else F.col(weight)
-    local = Window.partitionBy("_r", *group_cols).orderBy(*_sort_columns(order)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    numbered = ranged.withColumn("_local", F.sum(w).over(local))
-    per_range = ranged.groupBy("_r", *group_cols).agg(F.sum(w).alias("_n"))
-    # At most (ranges + groups) rows: the offset window and join are tiny.
-    earlier = Window.partitionBy(*group_cols).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    joined = numbered.join(offsets, ["_r", *group_cols], "inner")
-    return joined.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
-        "_r", "_local", "_offset"
+    names = list(orders)
+    # Materialise the input once: the sample and both reads below scan the
+    # checkpoint instead of recomputing the input's whole lineage.
+    checkpoint_dir(df.sparkSession)
+    keyed = df.withColumns({f"_k{i}": _key_struct(group_cols, orders[nm]) for i, nm in enumerate(names)}).checkpoint(
+        eager=True
     )
+    bounds = _range_bounds(keyed, [f"_k{i}" for i in range(len(names))], n)
+    out = keyed.withColumns(
+        {f"_r{i}": _range_index(keyed, f"_k{i}", bounds[i]) for i in range(len(names))}
+    ).drop(*[f"_k{i}" for i in range(len(names))])
+    for i, nm in enumerate(names):
+        out = _number_in_ranges(out, group_cols, orders[nm], weight, nm, f"_r{i}", n)
+    return out
+
+
+def group_running_sum(df, group_cols, order, weight, name, partitions=None) -> DataFrame:
+    """Running sum of ``weight`` in ``order`` within each group (see above)."""
+    return group_running_sums(df, group_cols, {name: order}, weight, partitions)
 
 
 def group_row_number(df: DataFrame, group_cols: Sequence[str], order, name: str, partitions: int | None = None) -> DataFrame:
@@ -121,7 +179,7 @@ def group_row_number(df: DataFrame, group_cols: Sequence[str], order, name: str,
     ``order`` must be a total order within a group (end it with a unique
     column) for the numbering to be deterministic.
     """
-    return group_running_sum(df, group_cols, order, None, name, partitions)
+    return group_running_sums(df, group_cols, {name: order}, None, partitions)
 
 
 def window_row_number(df: DataFrame, group_cols: Sequence[str], order, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nftlens.functions.columns import utc_date, utc_day_bounds
-from nftlens.operators.ranking import group_row_number, top_rows
+from nftlens.operators.ranking import group_running_sums, top_rows
 from nftlens.schemas import USD, USD_SUM
 
 
@@ -112,8 +112,11 @@ def exclude_blacklisted(flow: DataFrame, blacklist: DataFrame, column: str = "ad
 def wallet_ranks(flow: DataFrame, group: str = "date") -> DataFrame:
     """Add sold_rank and bought_rank: 1..N per group by amount descending,
     ties by address ascending (byte order). Zero amounts are ranked too."""
-    ranked = group_row_number(flow, [group], [("total_sold_amount", False), "address"], "sold_rank")
-    return group_row_number(ranked, [group], [("total_bought_amount", False), "address"], "bought_rank")
+    orders = {
+        "sold_rank": [("total_sold_amount", False), "address"],
+        "bought_rank": [("total_bought_amount", False), "address"],
+    }
+    return group_running_sums(flow, [group], orders)
 
 
 def top_either_side(ranked: DataFrame, k: int = 100) -> DataFrame:

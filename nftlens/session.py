@@ -30,8 +30,9 @@ def build_session(master: str | None = None, app: str = "nftlens", conf: dict |
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the session names none (a local run) is a fresh folder taken
-    under the local temporary directory and registered.
+    Only when the session names none and runs in local mode is a fresh
+    folder taken under the local temporary directory and registered; a
+    cluster session without one is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -39,6 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="nftlens-ckpt-")
     sc.setCheckpointDir(local)
     return local
