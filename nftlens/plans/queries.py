@@ -348,3 +348,48 @@ def whale_holdings(spark, root, since: dt.date = params.SINCE, run: dt.date = pa
     t = _t(spark, root)
     whales = WH.daily_whales(t.nft_trades, t.blacklist)
     return whale_holdings_snapshot(whales, t.holding_pages, since, run, run_time)
+
+
+# ---- approximate and graph analytics -------------------------------------
+
+def approx_distinct_traders_daily(spark, root):
+    """Estimated distinct wallets per day and collection-day."""
+    from nftlens.operators.approx import approx_distinct_traders_daily as run
+
+    return run(_t(spark, root).nft_trades)
+
+
+def approx_price_quantiles(spark, root):
+    """Approximate monthly USD price quantiles per collection."""
+    from nftlens.operators.approx import approx_price_quantiles as run
+
+    return run(_t(spark, root).nft_trades)
+
+
+def heavy_hitter_wallets(spark, root):
+    """Most active wallets per month."""
+    from nftlens.operators.approx import heavy_hitter_wallets as run
+
+    return run(_t(spark, root).nft_trades)
+
+
+def approx_owner_jaccard(spark, root, run: dt.date = params.RUN):
+    """Contract pairs with strongly overlapping owner sets in a run."""
+    from nftlens.operators.approx import approx_owner_jaccard as go
+
+    owners = H.owners_of_run(_t(spark, root).owner_pages, run)
+    return go(owners)
+
+
+def wallet_trade_pagerank(spark, root):
+    """PageRank of every wallet in the money-flow graph."""
+    from nftlens.operators.graph import wallet_trade_pagerank as run
+
+    return run(_t(spark, root).nft_trades)
+
+
+def wash_ring_components(spark, root):
+    """Connected components of the wash-pair graph across all months."""
+    from nftlens.operators.graph import wash_ring_components as run
+
+    return run(W.wash_pairs(_t(spark, root).nft_trades, None))

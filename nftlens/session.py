@@ -22,6 +22,9 @@ def build_session(master: str | None = None, app: str = "nftlens", conf: dict |
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
+        if master.startswith("local"):
+            # Local mode runs everything in the driver JVM.
+            b = b.config("spark.driver.memory", "8g")
     for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         b = b.config(k, v)
     return b.getOrCreate()
