@@ -393,3 +393,21 @@ def wash_ring_components(spark, root):
     from nftlens.operators.graph import wash_ring_components as run
 
     return run(W.wash_pairs(_t(spark, root).nft_trades, None))
+
+
+# ---- models ----------------------------------------------------------------
+
+def wash_wallet_classifier(spark, root):
+    """Wash-trading risk of every wallet from a model trained on the blacklist."""
+    from nftlens.operators.ml import wash_wallet_classifier as run
+
+    t = _t(spark, root)
+    scores, _auc = run(t.nft_trades, t.blacklist)
+    return scores
+
+
+def wallet_behavior_clusters(spark, root):
+    """Behaviour cluster of every wallet."""
+    from nftlens.operators.ml import wallet_behavior_clusters as run
+
+    return run(_t(spark, root).nft_trades)
