@@ -411,3 +411,39 @@ def wallet_behavior_clusters(spark, root):
     from nftlens.operators.ml import wallet_behavior_clusters as run
 
     return run(_t(spark, root).nft_trades)
+
+
+# ---- streaming -------------------------------------------------------------
+
+def _path(root, name):
+    from nftlens.sources.tables import table_path
+
+    return table_path(root, name)
+
+
+def streaming_collection_volume_hourly(spark, root):
+    """Hourly collection volume maintained by a stream over the trades."""
+    from nftlens.streaming import hourly_volume
+
+    return hourly_volume.run_to_end(spark, _path(root, "nft_trades"))
+
+
+def streaming_daily_whales(spark, root):
+    """Daily whales maintained by a stream over the trades."""
+    from nftlens.streaming import daily_whales
+
+    return daily_whales.run_to_end(spark, _path(root, "nft_trades"), _t(spark, root).blacklist)
+
+
+def streaming_wash_alerts(spark, root):
+    """Wash-pair alerts raised by a stream over the trades."""
+    from nftlens.streaming import wash_alerts
+
+    return wash_alerts.run_to_end(spark, _path(root, "nft_trades"))
+
+
+def streaming_feed_ingest(spark, root):
+    """The trade table after a stream has loaded every landed feed response."""
+    from nftlens.streaming import feed_ingest
+
+    return feed_ingest.run_to_end(spark, _path(root, "feed_responses"), _t(spark, root).nft_trades)
