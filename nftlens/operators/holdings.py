@@ -61,6 +61,11 @@ def drop_optional_columns(df: DataFrame, *cols: str) -> DataFrame:
     return df.drop(*(cols or DROPPED))
 
 
+def stamp_snapshot(df: DataFrame, run_time: dt.datetime, lag: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """Add one ``data_created_at`` for the whole run: run time minus ``lag``."""
+    return df.withColumn("data_created_at", F.lit(run_time - lag))
+
+
 def explode_items(pages: DataFrame) -> DataFrame:
     """One row per collection item of each reached 200 page.
 

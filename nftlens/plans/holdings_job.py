@@ -40,10 +40,8 @@ def whale_holdings_snapshot(whales: DataFrame, holding_pages: DataFrame, since:
     items = H.items_of_run(pages, run)
     tagged = items.join(lists.withColumnRenamed("address", "owner_address"), "owner_address")
     extra = ["display_nft", "contract", "image", "extra"] if full else []
-    return tagged.select(
-        "side", "owner_address", "page_no", "item_no", *H.ITEM_COLUMNS, *extra,
-        F.lit(run_time - SNAPSHOT_LAG).alias("data_created_at"),
-    )
+    rows = tagged.select("side", "owner_address", "page_no", "item_no", *H.ITEM_COLUMNS, *extra)
+    return H.stamp_snapshot(rows, run_time, SNAPSHOT_LAG)
 
 
 def run_whale_holdings(spark: SparkSession, whales: DataFrame, holding_pages: DataFrame, since: dt.date,
