@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nftlens.operators.metering import usage_update
 from nftlens.plans.ingest import TRADE_TABLE_COLUMNS, loaded_batch_rows
@@ -35,7 +36,8 @@ def _on_batch(spark: SparkSession, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_changelog(batch, batch_id, landed_loc)
         touched = batch.select("batch_id").distinct()
-        landed = spark.read.schema(FEED_RESPONSES.add("_batch", "long")).parquet(landed_loc).drop("_batch")
+        landed_schema = T.StructType(FEED_RESPONSES.fields + [T.StructField("_batch", T.LongType())])
+        landed = spark.read.schema(landed_schema).parquet(landed_loc).drop("_batch")
         responses = landed.join(touched, "batch_id", "left_semi")
         rows, loaded = loaded_batch_rows(responses)
         replace_partitions(spark, rows, loads_loc, "batch_id", replaced=loaded)

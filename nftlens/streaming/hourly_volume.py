@@ -30,11 +30,12 @@ def hourly_volume(trades: DataFrame) -> DataFrame:
     )
 
 
-def start(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True):
+def start(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True,
+          files_per_trigger: int | None = None):
     """Start the stream; returns the StreamingQuery."""
     changelog = os.path.join(out, "changelog")
     q = (
-        hourly_volume(stream_table(spark, source, "nft_trades"))
+        hourly_volume(stream_table(spark, source, "nft_trades", files_per_trigger))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, bid: write_changelog(df, bid, changelog))

@@ -1,95 +1,112 @@
 """Wash-trade alerts from trades read as a stream.
 
-State per (month, contract, token, unordered wallet pair) is three values:
-the trade count and the two earliest block times. It is kept by
-``applyInPandasWithState``, so each group's state stays constant in size
-however many trades (or copies) it receives, and rows are handed to the
-function in Arrow batches. An alert is emitted the moment a group reaches
-two trades and re-emitted whenever a later batch changes it (an earlier
-trade arriving late moves the alert time). A group's state is dropped once
-the event-time watermark passes the end of its month plus the allowed
-lateness, when the month can no longer receive trades. A replayed
-micro-batch rewrites its own changelog partition, so alerts are never
-duplicated after a restart.
+A group is (month, contract, token, unordered wallet pair). Its state is
+three mergeable values: the trade count and the two earliest block times
+(the second one is the alert time). Each micro-batch is reduced to those
+values per group with built-in aggregations, so a group of many copies
+costs one partial row per task. The batch's partials are stored under
+their month and micro-batch id; the groups the batch touched are then
+re-merged from the stored partials of their months only, and every group
+that now has two trades is (re)emitted as an alert. A month that can no
+longer receive trades is never read again. A replayed micro-batch rewrites
+its own partitions, so neither partials nor alerts are ever counted twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from nftlens.functions.columns import canonical_pair, month_start
-from nftlens.functions.workers import ship_by_value
-from nftlens.streaming.common import latest_per_key, read_changelog, run_folder, stream_table, write_changelog
+from nftlens.sources import paths
+from nftlens.streaming.common import latest_per_key, read_changelog, run_folder, stream_table
 
 KEYS = ["month", "nft_contract_address", "token_id", "participant1", "participant2"]
 OUTPUT_SCHEMA = (
     "month date, nft_contract_address string, token_id string, participant1 string, participant2 string, "
     "alert_time timestamp, trade_count long"
 )
-STATE_SCHEMA = "n long, t1 timestamp, t2 timestamp"
-LATENESS = "7 days"  # how late a trade may arrive after its month ends
-LATENESS_DAYS = 7
-
-
-def _month_closes(month: dt.date) -> int:
-    nxt = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    close = dt.datetime.combine(nxt + dt.timedelta(days=LATENESS_DAYS), dt.time(0), tzinfo=dt.timezone.utc)
-    return int(close.timestamp() * 1000)
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    n, t1, t2 = (state.get if state.exists else (0, None, None))
-    changed = False
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        changed = True
-        n += len(pdf)
-        times = sorted(pdf["block_time"].nsmallest(2).tolist() + [t for t in (t1, t2) if t is not None])
-        t1 = times[0]
-        t2 = times[1] if len(times) > 1 else None
-    state.update((n, t1, t2))
-    state.setTimeoutTimestamp(_month_closes(key[0]))
-    if changed and n >= 2:
-        yield pd.DataFrame([[*key, t2, n]], columns=KEYS + ["alert_time", "trade_count"])
-
-
-def wash_alert_state(trades: DataFrame) -> DataFrame:
-    """Streaming DataFrame of alert rows (insert or revision per group)."""
+
+
+def two_earliest(df: DataFrame, keys: list[str], time_col: str, weight: str | None = None) -> DataFrame:
+    """Per group: n (sum of ``weight``, or rows), t1 = earliest time and
+    t2 = second earliest (equal to t1 when the earliest time occurs twice).
+
+    Two partially aggregated passes: the minimum, then the minimum above
+    it together with the count at it.
+    """
+    w = F.lit(1) if weight is None else F.col(weight)
+    first = df.groupBy(*keys).agg(F.sum(w).alias("n"), F.min(time_col).alias("t1"))
+    at = df.join(first.select(*keys, "t1"), keys)
+    second = at.groupBy(*keys).agg(
+        F.sum(F.when(F.col(time_col) == F.col("t1"), w).otherwise(0)).alias("_at_min"),
+        F.min(F.when(F.col(time_col) > F.col("t1"), F.col(time_col))).alias("_above"),
+    )
+    return first.join(second, keys).select(
+        *keys, "n", "t1", F.when(F.col("_at_min") >= 2, F.col("t1")).otherwise(F.col("_above")).alias("t2")
+    )
+
+
+def keyed_trades(trades: DataFrame) -> DataFrame:
     p1, p2 = canonical_pair("buyer", "seller")
-    keyed = trades.withWatermark("block_time", LATENESS).select(
+    return trades.select(
         month_start("block_time").alias("month"), "nft_contract_address", "token_id",
         p1.alias("participant1"), p2.alias("participant2"), "block_time",
     )
-    return keyed.groupBy(*KEYS).applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
 
 
-def start(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True):
-    changelog = os.path.join(out, "changelog")
+def _merge(partials: DataFrame) -> DataFrame:
+    """Merge stored partials (n, t1, t2 per group and batch) into group totals."""
+    times = partials.select(*KEYS, "n", F.explode(F.array("t1", "t2")).alias("t")).where(F.col("t").isNotNull())
+    # Each partial contributes its count once and its two times with weight 1.
+    counts = partials.groupBy(*KEYS).agg(F.sum("n").alias("n"))
+    merged = two_earliest(times.drop("n"), KEYS, "t")
+    return counts.join(merged.drop("n"), KEYS)
+
+
+def _on_batch(spark: SparkSession, out: str):
+    partial_loc = os.path.join(out, "partials")
+    alert_loc = os.path.join(out, "alerts")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        part = two_earliest(keyed_trades(batch), KEYS, "block_time").withColumn("_batch", F.lit(batch_id).cast("long"))
+        (
+            part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month", "_batch").parquet(partial_loc)
+        )
+        touched = spark.read.parquet(partial_loc).where(F.col("_batch") == batch_id).select(*KEYS)
+        months = [r[0] for r in touched.select("month").distinct().collect()]
+        stored = spark.read.parquet(partial_loc).where(F.col("month").isin(months))
+        merged = _merge(stored.join(touched, KEYS, "left_semi"))
+        alerts = merged.where(F.col("n") >= 2).select(
+            *KEYS, F.col("t2").alias("alert_time"), F.col("n").cast("long").alias("trade_count")
+        )
+        (
+            alerts.withColumn("_batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_batch").parquet(alert_loc)
+        )
+
+    return handle
+
+
+def start(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True,
+          files_per_trigger: int | None = None):
     q = (
-        wash_alert_state(stream_table(spark, source, "nft_trades"))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: write_changelog(df, bid, changelog))
+        stream_table(spark, source, "nft_trades", files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_on_batch(spark, out))
     )
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
     return q.start()
 
 
 def current(spark: SparkSession, out: str) -> DataFrame:
-    log = read_changelog(spark, os.path.join(out, "changelog"), OUTPUT_SCHEMA)
+    """Latest alert of every group."""
+    loc = os.path.join(out, "alerts")
+    log = read_changelog(spark, loc, OUTPUT_SCHEMA) if not paths.exists(spark, loc) else spark.read.parquet(loc)
     return latest_per_key(log, KEYS).select(*KEYS, "alert_time", "trade_count")
 
 
@@ -97,6 +114,3 @@ def run_to_end(spark: SparkSession, source: str) -> DataFrame:
     folder = run_folder(spark, "wash_alerts")
     start(spark, source, folder, os.path.join(folder, "checkpoint")).awaitTermination()
     return current(spark, folder)
-
-
-ship_by_value(__name__)
