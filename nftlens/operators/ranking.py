@@ -6,7 +6,9 @@ group, so one busy day would be sorted by a single task. The operators here
 cut the whole key space (group, order) into ``n`` contiguous ranges instead:
 
 0. The input is checkpointed once to the session's checkpoint folder, so
-   the sample and the numbering read it instead of recomputing it.
+   the size check, the sample and the numbering read it instead of
+   recomputing it. When no group exceeds ``SMALL_GROUP_ROWS`` rows a plain
+   window does the numbering and the steps below are skipped.
 1. A bounded sample of keys (about 40 per range) is sorted and ``n - 1``
    range bounds are taken from it, as Spark's own range partitioner does.
 2. Each row's range index is computed from its values and the literal
@@ -35,6 +37,8 @@ from nftlens.session import checkpoint_dir
 SAMPLE_PER_RANGE = 40
 SAMPLE_SEED = 17
 SAMPLE_CAP_PER_RANGE = 200
+# Groups up to this many rows are numbered by one task each (a plain window).
+SMALL_GROUP_ROWS = 2_000_000
 
 # An order item is a column name (ascending) or (name, ascending).
 OrderItem = "str | tuple[str, bool]"
@@ -142,23 +146,38 @@ def group_running_sums(
     orders: dict,
     weight: str | None = None,
     partitions: int | None = None,
+    small_group_rows: int | None = None,
 ) -> DataFrame:
     """For each ``name: order`` in ``orders``, add ``name`` = running sum of
     ``weight`` (1 per row when None) over the rows of each group up to and
-    including this one. One sample job serves every ordering.
-
-    With unique order keys inside a group this is an exact ROW_NUMBER (or a
-    cumulative count); rows with equal keys share a range, so ties only
-    need equal results, as for counts of equal values.
+    including this one.
+
+    The input is checkpointed once. When its largest group has at most
+    ``small_group_rows`` rows, one task per group is cheap and a plain
+    window is used; otherwise the range method above spreads every group
+    over many tasks. With unique order keys inside a group this is an exact
+    ROW_NUMBER (or a cumulative count); rows with equal keys share a range,
+    so ties only need equal results, as for counts of equal values.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = SMALL_GROUP_ROWS if small_group_rows is None else small_group_rows
     names = list(orders)
-    # Materialise the input once: the sample and both reads below scan the
-    # checkpoint instead of recomputing the input's whole lineage.
-    checkpoint_dir(df.sparkSession)
-    keyed = df.withColumns({f"_k{i}": _key_struct(group_cols, orders[nm]) for i, nm in enumerate(names)}).checkpoint(
-        eager=True
-    )
+    # Materialise the input once: the size check, the sample and the reads
+    # below scan the checkpoint instead of recomputing its lineage.
+    checkpoint_dir(spark)
+    base = df.checkpoint(eager=True)
+    largest = base.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    w = F.lit(1) if weight is None else F.col(weight)
+    if largest <= limit:
+        out = base
+        for nm in names:
+            win = Window.partitionBy(*group_cols).orderBy(*_sort_columns(orders[nm])).rowsBetween(
+                Window.unboundedPreceding, Window.currentRow
+            )
+            out = out.withColumn(nm, F.sum(w).over(win).cast("bigint"))
+        return out
+    keyed = base.withColumns({f"_k{i}": _key_struct(group_cols, orders[nm]) for i, nm in enumerate(names)})
     bounds = _range_bounds(keyed, [f"_k{i}" for i in range(len(names))], n)
     out = keyed.withColumns(
         {f"_r{i}": _range_index(keyed, f"_k{i}", bounds[i]) for i in range(len(names))}
@@ -168,18 +187,19 @@ def group_running_sums(
     return out
 
 
-def group_running_sum(df, group_cols, order, weight, name, partitions=None) -> DataFrame:
+def group_running_sum(df, group_cols, order, weight, name, partitions=None, small_group_rows=None) -> DataFrame:
     """Running sum of ``weight`` in ``order`` within each group (see above)."""
-    return group_running_sums(df, group_cols, {name: order}, weight, partitions)
+    return group_running_sums(df, group_cols, {name: order}, weight, partitions, small_group_rows)
 
 
-def group_row_number(df: DataFrame, group_cols: Sequence[str], order, name: str, partitions: int | None = None) -> DataFrame:
+def group_row_number(df: DataFrame, group_cols: Sequence[str], order, name: str, partitions: int | None = None,
+                     small_group_rows: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row within its group.
 
     ``order`` must be a total order within a group (end it with a unique
     column) for the numbering to be deterministic.
     """
-    return group_running_sums(df, group_cols, {name: order}, None, partitions)
+    return group_running_sums(df, group_cols, {name: order}, None, partitions, small_group_rows)
 
 
 def window_row_number(df: DataFrame, group_cols: Sequence[str], order, name: str) -> DataFrame:

@@ -17,16 +17,24 @@ def test_matches_window(spark):
     df = data(spark)
     order = [("v", False), "a"]
     for parts in (1, 3, 16):
-        got = group_row_number(df, ["g"], order, "rn", partitions=parts).select("g", "a", "rn")
+        got = group_row_number(df, ["g"], order, "rn", partitions=parts, small_group_rows=0).select("g", "a", "rn")
         exp = window_row_number(df, ["g"], order, "rn").select("g", "a", "rn")
         assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
 
 
 def test_running_sum_of_counts(spark):
     df = data(spark).groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
-    got = {(r.g, r.v): r.cum for r in group_running_sum(df, ["g"], ["v"], "c", "cum", partitions=5).collect()}
+    got = {(r.g, r.v): r.cum for r in group_running_sum(df, ["g"], ["v"], "c", "cum", partitions=5, small_group_rows=0).collect()}
     rows = sorted(df.collect(), key=lambda r: (r.g, r.v))
     acc = {}
     for r in rows:
         acc[r.g] = acc.get(r.g, 0) + r.c
         assert got[(r.g, r.v)] == acc[r.g]
+
+
+def test_small_groups_use_the_window_and_agree(spark):
+    df = data(spark)
+    order = [("v", False), "a"]
+    a = group_row_number(df, ["g"], order, "rn").select("g", "a", "rn")
+    b = group_row_number(df, ["g"], order, "rn", partitions=4, small_group_rows=0).select("g", "a", "rn")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
