@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nftlens.functions.columns import month_start, utc_date
-from nftlens.operators.ranking import group_running_sum
+from nftlens.operators.ranking import group_previous, group_running_max, group_running_sum
 from nftlens.schemas import NFT_TRADES, USD_SUM
 
 
@@ -93,13 +93,10 @@ def token_flip_profit(trades: DataFrame) -> DataFrame:
             F.struct(F.col("seller").alias("wallet"), F.lit(0).alias("kind"), (F.col("buyer") == F.col("seller")).alias("self_sale")),
         )),
     )
-    w = (
-        Window.partitionBy("nft_contract_address", "token_id", "wallet")
-        .orderBy("block_time", "kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     purchase = F.when(F.col("kind") == 1, F.struct(F.col("block_time").alias("t"), F.col("amount_usd").alias("usd")))
-    seen = events.withColumn("_p", F.max(purchase).over(w))
+    # A running max spread over many tasks: one wallet flipping one token
+    # very often is still handled by many tasks.
+    seen = group_running_max(events, ["nft_contract_address", "token_id", "wallet"], ["block_time", "kind"], purchase, "_p")
     sales = seen.where((F.col("kind") == 0) & ~F.col("self_sale") & F.col("_p").isNotNull())
     return sales.select(
         "nft_contract_address",
@@ -254,8 +251,9 @@ def trade_lineage_graph(trades: DataFrame) -> DataFrame:
     """Per token: hops, first seller, last buyer, broken links, wallets, price change."""
     order = ["block_time", "buyer", "seller", "amount_usd"]
     single = trades.where(F.col("number_of_items") == 1).select("nft_contract_address", "token_id", *order)
-    w = Window.partitionBy("nft_contract_address", "token_id").orderBy(*order)
-    linked = single.withColumn("_prev_buyer", F.lag("buyer").over(w))
+    # The previous owner comes from the distributed numbering, so one busy
+    # token is not chained by a single task.
+    linked = group_previous(single, ["nft_contract_address", "token_id"], order, ["buyer"], prefix="_prev_")
     broken = F.col("_prev_buyer").isNotNull() & (F.col("_prev_buyer") != F.col("seller"))
     agg = linked.groupBy("nft_contract_address", "token_id").agg(
         F.count(F.lit(1)).alias("hops"),

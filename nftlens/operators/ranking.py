@@ -1,4 +1,5 @@
-"""Exact ROW_NUMBER and running sums within groups, spread over many tasks.
+"""Exact ROW_NUMBER, running sums, running max and previous rows within
+groups, spread over many tasks.
 
 ``row_number().over(Window.partitionBy(g).orderBy(...))`` sends every row of
 a group to one task. A daily ranking of all active wallets makes each day a
@@ -18,7 +19,9 @@ cut the whole key space (group, order) into ``n`` contiguous ranges instead:
    offset contributed by earlier ranges of the same group.
 
 Because ranges follow the sort key and not the group, a group holding a
-large share of the rows is sorted by many tasks.
+large share of the rows is sorted by many tasks. The same ranges give a
+running max (the offset is the max of earlier ranges) and the previous row
+of each row (an equi-join on position - 1).
 
 ``top_rows`` is the cheap form for a top-k cut of one ordering: Spark plans a
 partial per-partition limit (WindowGroupLimit) before the shuffle, so each
@@ -118,25 +121,68 @@ def _range_index(keyed: DataFrame, key_col: str, bounds: list) -> Column:
     return idx
 
 
-def _number_in_ranges(df, group_cols, order, weight, name, range_col, n):
+def _running_in_ranges(df, group_cols, order, value, how, name, range_col, n):
+    """Running ``how`` ("sum" or "max") of the ``value`` column expression,
+    computed inside each range and completed with the totals of earlier
+    ranges of the same group."""
     ranged = df.repartition(n, range_col)
-    w = F.lit(1) if weight is None else F.col(weight)
+    agg = F.sum if how == "sum" else F.max
     local = Window.partitionBy(range_col, *group_cols).orderBy(*_sort_columns(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    numbered = ranged.withColumn("_local", F.sum(w).over(local))
+    numbered = ranged.withColumn("_local", agg(value).over(local))
     # The hash over every column keeps this read of ``ranged`` identical to
     # the one above (column pruning would otherwise narrow it), so Spark runs
     # the shuffle once and reuses it instead of recomputing the input.
     per_range = ranged.groupBy(range_col, *group_cols).agg(
-        F.sum(w).alias("_n"), F.max(F.xxhash64(*ranged.columns)).alias("_pin")
+        agg(value).alias("_n"), F.max(F.xxhash64(*ranged.columns)).alias("_pin")
     ).drop("_pin")
     # At most (ranges + groups) rows: the offset window and join are tiny.
     earlier = Window.partitionBy(*group_cols).orderBy(range_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    joined = numbered.join(offsets, [range_col, *group_cols], "inner")
-    return joined.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
-        range_col, "_local", "_offset"
+    offsets = per_range.withColumn("_offset", agg("_n").over(earlier)).drop("_n").select(
+        F.col(range_col).alias("_or"), *[F.col(g).alias(f"_og{i}") for i, g in enumerate(group_cols)], "_offset"
+    )
+    # Null-safe keys: a null group is a group of its own, as in a window.
+    cond = [F.col(range_col) == F.col("_or")] + [F.col(g).eqNullSafe(F.col(f"_og{i}")) for i, g in enumerate(group_cols)]
+    joined = numbered.join(offsets, cond, "inner").drop("_or", *[f"_og{i}" for i in range(len(group_cols))])
+    if how == "sum":
+        done = (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("bigint")
+    else:
+        # greatest() skips nulls, as max() does.
+        done = F.greatest(F.col("_local"), F.col("_offset"))
+    return joined.withColumn(name, done).drop(range_col, "_local", "_offset")
+
+
+def _materialise(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` once; return it with the row count of its largest
+    group. The size check, the sample and every later read scan the
+    checkpoint instead of recomputing the input's lineage."""
+    checkpoint_dir(df.sparkSession)
+    base = df.checkpoint(eager=True)
+    largest = base.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    return base, largest
+
+
+def _with_ranges(base: DataFrame, group_cols: Sequence[str], orders: list, n: int) -> DataFrame:
+    """Add ``_r{i}``, each row's range index under ``orders[i]``."""
+    keyed = base.withColumns({f"_k{i}": _key_struct(group_cols, o) for i, o in enumerate(orders)})
+    bounds = _range_bounds(keyed, [f"_k{i}" for i in range(len(orders))], n)
+    return keyed.withColumns(
+        {f"_r{i}": _range_index(keyed, f"_k{i}", bounds[i]) for i in range(len(orders))}
+    ).drop(*[f"_k{i}" for i in range(len(orders))])
+
+
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _limit(small_group_rows: int | None) -> int:
+    return SMALL_GROUP_ROWS if small_group_rows is None else small_group_rows
+
+
+def _running_window(group_cols: Sequence[str], order) -> Window:
+    return Window.partitionBy(*group_cols).orderBy(*_sort_columns(order)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
 
 
@@ -159,34 +205,77 @@ def group_running_sums(
     ROW_NUMBER (or a cumulative count); rows with equal keys share a range,
     so ties only need equal results, as for counts of equal values.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    limit = SMALL_GROUP_ROWS if small_group_rows is None else small_group_rows
+    n = _partitions(df, partitions)
     names = list(orders)
-    # Materialise the input once: the size check, the sample and the reads
-    # below scan the checkpoint instead of recomputing its lineage.
-    checkpoint_dir(spark)
-    base = df.checkpoint(eager=True)
-    largest = base.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    base, largest = _materialise(df, group_cols)
     w = F.lit(1) if weight is None else F.col(weight)
-    if largest <= limit:
-        out = base
-        for nm in names:
-            win = Window.partitionBy(*group_cols).orderBy(*_sort_columns(orders[nm])).rowsBetween(
-                Window.unboundedPreceding, Window.currentRow
-            )
-            out = out.withColumn(nm, F.sum(w).over(win).cast("bigint"))
-        return out
-    keyed = base.withColumns({f"_k{i}": _key_struct(group_cols, orders[nm]) for i, nm in enumerate(names)})
-    bounds = _range_bounds(keyed, [f"_k{i}" for i in range(len(names))], n)
-    out = keyed.withColumns(
-        {f"_r{i}": _range_index(keyed, f"_k{i}", bounds[i]) for i in range(len(names))}
-    ).drop(*[f"_k{i}" for i in range(len(names))])
+    if largest <= _limit(small_group_rows):
+        return base.withColumns(
+            {nm: F.sum(w).over(_running_window(group_cols, orders[nm])).cast("bigint") for nm in names}
+        )
+    out = _with_ranges(base, group_cols, [orders[nm] for nm in names], n)
     for i, nm in enumerate(names):
-        out = _number_in_ranges(out, group_cols, orders[nm], weight, nm, f"_r{i}", n)
+        out = _running_in_ranges(out, group_cols, orders[nm], w, "sum", nm, f"_r{i}", n)
     return out
 
 
+def group_running_max(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order,
+    value: Column,
+    name: str,
+    partitions: int | None = None,
+    small_group_rows: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = max of ``value`` over the rows of each group up to and
+    including this one in ``order`` (nulls skipped): a running
+    ``max(value).over(window)`` that stays spread over many tasks when one
+    group holds a large share of the rows. Rows tied on the whole order must
+    not change the running max between them for the result to be exact.
+    """
+    n = _partitions(df, partitions)
+    base, largest = _materialise(df, group_cols)
+    if largest <= _limit(small_group_rows):
+        return base.withColumn(name, F.max(value).over(_running_window(group_cols, order)))
+    out = _with_ranges(base, group_cols, [order], n)
+    return _running_in_ranges(out, group_cols, order, value, "max", name, "_r0", n)
+
+
+def group_previous(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order,
+    cols: Sequence[str],
+    prefix: str = "prev_",
+    partitions: int | None = None,
+    small_group_rows: int | None = None,
+) -> DataFrame:
+    """Add ``prefix + c`` = value of ``c`` on the previous row of the group
+    in ``order`` (null on a group's first row), as ``lag(c)`` over a window.
+
+    Large groups are numbered over many tasks, and each row meets its
+    predecessor through an equi-join on (group, position - 1), whose keys are
+    all distinct, so no task holds a whole group. Rows tied on the whole
+    order must agree on ``cols`` for the result to be deterministic.
+    """
+    n = _partitions(df, partitions)
+    base, largest = _materialise(df, group_cols)
+    if largest <= _limit(small_group_rows):
+        w = Window.partitionBy(*group_cols).orderBy(*_sort_columns(order))
+        return base.withColumns({prefix + c: F.lag(c).over(w) for c in cols})
+    ranged = _with_ranges(base, group_cols, [order], n)
+    numbered = _running_in_ranges(ranged, group_cols, order, F.lit(1), "sum", "_pos", "_r0", n)
+    prev = numbered.select(
+        *[F.col(g).alias(f"_pg{i}") for i, g in enumerate(group_cols)],
+        (F.col("_pos") + 1).alias("_ppos"),
+        *[F.col(c).alias(prefix + c) for c in cols],
+    )
+    cond = [F.col(g).eqNullSafe(F.col(f"_pg{i}")) for i, g in enumerate(group_cols)]
+    joined = numbered.join(prev, cond + [F.col("_pos") == F.col("_ppos")], "left")
+    return joined.drop("_pos", "_ppos", *[f"_pg{i}" for i in range(len(group_cols))])
+
+
 def group_running_sum(df, group_cols, order, weight, name, partitions=None, small_group_rows=None) -> DataFrame:
     """Running sum of ``weight`` in ``order`` within each group (see above)."""
     return group_running_sums(df, group_cols, {name: order}, weight, partitions, small_group_rows)

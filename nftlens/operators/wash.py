@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nftlens.functions.columns import MICROS_PER_DAY, canonical_pair, is_utc_midnight, month_start, utc_date, utc_day_bounds
+from nftlens.operators.ranking import group_previous
 from nftlens.schemas import USD_SUM
 
 PAIR_KEYS = ["nft_contract_address", "token_id", "participant1", "participant2"]
@@ -189,14 +190,12 @@ def round_trip_trades(trades: DataFrame, max_days: int = 30) -> DataFrame:
     wallets the other way round, within ``max_days``.
     """
     order = ["block_time", "buyer", "seller", "amount_usd"]
-    w = Window.partitionBy("nft_contract_address", "token_id").orderBy(*order)
-    t = trades.select("nft_contract_address", "token_id", *order).select(
-        "*",
-        F.lag("buyer").over(w).alias("_pb"),
-        F.lag("seller").over(w).alias("_ps"),
-        F.lag("block_time").over(w).alias("_pt"),
-        F.lag("amount_usd").over(w).alias("_pu"),
-    )
+    # One busy token must not land in one task: the previous trade comes from
+    # the distributed numbering, not from a window over the whole token.
+    t = group_previous(
+        trades.select("nft_contract_address", "token_id", *order),
+        ["nft_contract_address", "token_id"], order, order, prefix="_p",
+    ).withColumnsRenamed({"_pbuyer": "_pb", "_pseller": "_ps", "_pblock_time": "_pt", "_pamount_usd": "_pu"})
     hit = (
         (F.col("_ps") == F.col("buyer"))
         & (F.col("_pb") == F.col("seller"))

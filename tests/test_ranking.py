@@ -1,10 +1,18 @@
-"""Distributed row numbers equal windowed ones, whatever the partitioning."""
+"""Distributed row numbers, running maxima and previous rows equal windowed
+ones, whatever the partitioning."""
 
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from nftlens.operators.ranking import group_row_number, group_running_sum, window_row_number
+from nftlens.operators.ranking import (
+    group_previous,
+    group_row_number,
+    group_running_max,
+    group_running_sum,
+    window_row_number,
+)
 
 
 def data(spark):
@@ -38,3 +46,29 @@ def test_small_groups_use_the_window_and_agree(spark):
     a = group_row_number(df, ["g"], order, "rn").select("g", "a", "rn")
     b = group_row_number(df, ["g"], order, "rn", partitions=4, small_group_rows=0).select("g", "a", "rn")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_previous_row_matches_lag(spark):
+    # A null group key forms its own group, as in a window.
+    df = data(spark).union(spark.createDataFrame([(None, 5, "n1"), (None, 2, "n2")], "g string, v int, a string"))
+    order = [("v", False), "a"]
+    w = Window.partitionBy("g").orderBy(F.col("v").desc(), "a")
+    exp = df.select("g", "a", F.lag("a").over(w).alias("prev_a"), F.lag("v").over(w).alias("prev_v"))
+    for parts in (1, 4, 16):
+        got = group_previous(df, ["g"], order, ["a", "v"], partitions=parts, small_group_rows=0)
+        assert same(got.select("g", "a", "prev_a", "prev_v"), exp)
+    assert same(group_previous(df, ["g"], order, ["a", "v"]).select("g", "a", "prev_a", "prev_v"), exp)
+
+
+def test_running_max_matches_window(spark):
+    df = data(spark).withColumn("x", F.when(F.col("v") % 4 == 0, F.struct(F.col("v").alias("v"), F.col("a").alias("a"))))
+    order = ["a"]
+    w = Window.partitionBy("g").orderBy("a").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    exp = df.select("g", "a", F.max("x").over(w).alias("m"))
+    for parts in (1, 5):
+        got = group_running_max(df, ["g"], order, F.col("x"), "m", partitions=parts, small_group_rows=0)
+        assert same(got.select("g", "a", "m"), exp)
