@@ -6,10 +6,13 @@ first sends no cursor, each later one sends the cursor the previous page
 returned (``pageKey``, or ``page_key`` when that is absent or null).
 
 Bodies are parsed on the JVM into small per-request metadata (status,
-next cursor, item count). Only that metadata, a few dozen bytes per page,
-is grouped per fetch for the pointer walk, which is inherently sequential
-within one fetch; fetches are walked in parallel across tasks. Page bodies
-never leave the JVM; reached pages are joined back to them by cursor.
+next cursor, item count). When no fetch has more than ``WALK_MAX_PAGES``
+requests, that metadata, a few dozen bytes per page, is grouped per fetch
+and walked in order by one task per fetch, fetches in parallel. Longer
+fetches are followed by pointer doubling instead: ``log2(pages)`` rounds of
+joins whose keys are single requests, so no task holds a whole fetch. Both
+give the same pages. Page bodies never leave the JVM; reached pages are
+joined back to them by cursor.
 """
 
 from __future__ import annotations
@@ -20,10 +23,14 @@ from pyspark.sql import functions as F
 
 from nftlens.functions.columns import utc_date
 from nftlens.functions.workers import ship_by_value
+from nftlens.session import checkpoint_dir
 
 # Parse schema for chain metadata; items stay unparsed JSON text here.
 PAGE_META = "struct<pageKey: string, page_key: string, collections: array<string>, owners: array<string>>"
 
+# Fetches with up to this many requests are walked by one task each.
+WALK_MAX_PAGES = 50_000
+
 CHAIN_SCHEMA = (
     "run_date date, key string, page_no int, request_cursor string, status int, items int, stop_reason string"
 )
@@ -90,11 +97,81 @@ def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["run_date", "key", "page_no", "request_cursor", "status", "items", "stop_reason"])
 
 
-def cursor_chains(pages: DataFrame, key: str, items_field: str) -> DataFrame:
+def _chains_by_doubling(meta: DataFrame, longest: int) -> DataFrame:
+    """The walk of ``_walk`` as joins, for fetches of any length.
+
+    Each request is a node named by its cursor (the first request by "").
+    A node continues to the request its next cursor names when it is a
+    readable 200 page with a non-empty cursor that was requested; otherwise
+    it ends the chain with its reason. Round k extends the known path
+    positions [0, 2^k) by the 2^k-step jump of each of their nodes, then
+    squares the jump table, so ``longest.bit_length()`` rounds reach every
+    position up to the first repeated node. The chain ends at its first
+    node that ends or whose successor was already reached ("loop").
+    """
+    spark = meta.sparkSession
+    checkpoint_dir(spark)
+    g = ["run_date", "key"]
+    node = F.when(F.col("request_cursor").isNull(), F.lit("")).otherwise(F.concat(F.lit("#"), "request_cursor"))
+    nodes = meta.withColumn("id", node)
+    requested = nodes.where(F.col("request_cursor").isNotNull()).select(*g, F.col("request_cursor").alias("next_cursor"), F.lit(True).alias("_req"))
+    ok = (F.col("status") == 200) & F.col("readable")
+    reason = (
+        F.when(~ok, "error")
+        .when(F.col("next_cursor").isNull() | (F.col("next_cursor") == ""), "end")
+        .when(F.col("_req").isNull(), "missing")
+    )
+    nodes = nodes.join(requested, [*g, "next_cursor"], "left").withColumn("reason", reason).drop("_req")
+    nodes = nodes.checkpoint(eager=True)
+    jump = nodes.where(F.col("reason").isNull()).select(*g, "id", F.concat(F.lit("#"), "next_cursor").alias("to"))
+    path = nodes.where(F.col("id") == "").select(*g, "id", F.lit(0).cast("int").alias("t"))
+    rounds = max(1, longest.bit_length())
+    for k in range(rounds):
+        step = 1 << k
+        ahead = path.join(jump, [*g, "id"]).select(*g, F.col("to").alias("id"), (F.col("t") + step).cast("int").alias("t"))
+        path = path.unionByName(ahead).checkpoint(eager=True)
+        if k == rounds - 1:
+            break
+        a, b = jump.alias("a"), jump.alias("b")
+        jump = (
+            a.join(b, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in g] + [F.col("a.to") == F.col("b.id")])
+            .select(*[F.col(f"a.{c}") for c in g], F.col("a.id"), F.col("b.to"))
+            .checkpoint(eager=True)
+        )
+    first_seen = path.groupBy(*g, "id").agg(F.min("t").alias("first"))
+    visits = path.join(first_seen, [*g, "id"]).join(nodes.select(*g, "id", "reason"), [*g, "id"])
+    # Last page: the first ending node, or the page before the first repeat.
+    last = visits.groupBy(*g).agg(
+        F.min(F.when(F.col("reason").isNotNull(), F.col("t"))).alias("_end_t"),
+        F.min(F.when(F.col("t") > F.col("first"), F.col("t") - 1)).alias("_loop_t"),
+    ).select(*g, F.least("_end_t", "_loop_t").alias("last_t"), "_loop_t")
+    reached = path.join(last, g).where(F.col("t") <= F.col("last_t"))
+    out = reached.join(nodes, [*g, "id"])
+    stop = F.when(F.col("t") == F.col("last_t"), F.coalesce(F.col("reason"), F.lit("loop")))
+    return out.select(
+        *g,
+        F.col("t").alias("page_no"),
+        "request_cursor",
+        F.col("status").cast("int").alias("status"),
+        F.col("items").cast("int").alias("items"),
+        stop.alias("stop_reason"),
+    )
+
+
+def cursor_chains(pages: DataFrame, key: str, items_field: str, walk_max_pages: int | None = None) -> DataFrame:
     """Reached pages of every fetch, in chain order, with the stop reason on
-    the last page: 'end', 'loop', 'missing' or 'error'."""
-    meta = _page_metadata(latest_landings(pages, key), items_field)
-    return meta.groupBy("run_date", "key").applyInPandas(_walk, CHAIN_SCHEMA)
+    the last page: 'end', 'loop', 'missing' or 'error'.
+
+    One aggregate over the request keys (bodies are pruned from it) finds the
+    longest fetch and picks the per-fetch walk or pointer doubling.
+    """
+    limit = WALK_MAX_PAGES if walk_max_pages is None else walk_max_pages
+    landings = latest_landings(pages, key)
+    longest = landings.groupBy("run_date", "key").count().agg(F.max("count")).first()[0] or 0
+    meta = _page_metadata(landings, items_field)
+    if longest <= limit:
+        return meta.groupBy("run_date", "key").applyInPandas(_walk, CHAIN_SCHEMA)
+    return _chains_by_doubling(meta, longest)
 
 
 def reached_pages(pages: DataFrame, key: str, items_field: str) -> DataFrame:

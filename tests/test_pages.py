@@ -2,6 +2,9 @@
 
 import datetime as dt
 import json
+import os
+
+import pytest
 
 from nftlens.schemas import HOLDING_PAGES
 from nftlens.sources import fetch, pages
@@ -28,7 +31,11 @@ def chains(spark, rows):
     return {k: sorted(v) for k, v in got.items()}
 
 
-def test_chain_cases(spark):
+# None: the per-fetch walk; 0: every fetch counts as long, so pointer doubling.
+@pytest.mark.parametrize("walk_max", [None, 0])
+def test_chain_cases(spark, monkeypatch, walk_max):
+    if walk_max is not None:
+        monkeypatch.setattr(pages, "WALK_MAX_PAGES", walk_max)
     rows = [
         ("w1", None, 200, page(2, "k1")), ("w1", "k1", 200, page(1, "k2", "page_key")), ("w1", "k2", 200, page(1)),
         ("w2", None, 200, page(1, "k1")), ("w2", "k1", 200, page(1, "k1")),
@@ -60,3 +67,31 @@ def test_paged_fetch_offline(spark):
     for r in got:
         per.setdefault(r.key, []).append(r.page_no)
     assert sorted(per["w1"]) == [0, 1, 2] and sorted(per["w2"]) == [0, 1] and per["w3"] == [0]
+
+
+def test_long_chains_agree(spark, monkeypatch):
+    # A 41-page chain ending cleanly, one looping back after 23 pages, one
+    # broken by an error page, and stray pages no chain reaches.
+    rows = [("long", None, 200, page(1, "c1"))]
+    rows += [("long", f"c{i}", 200, page(i % 3, f"c{i + 1}" if i < 40 else None)) for i in range(1, 41)]
+    rows += [("ring", None, 200, page(1, "r1"))]
+    rows += [("ring", f"r{i}", 200, page(1, f"r{i + 1}" if i < 22 else "r5")) for i in range(1, 23)]
+    rows += [("bad", None, 200, page(2, "b1")), ("bad", "b1", 200, page(1, "b2")), ("bad", "b2", 404, "nope")]
+    rows += [("bad", "b3", 200, page(1, "b4")), ("long", "zz", 200, page(5, "c3"))]
+    walked = chains(spark, rows)
+    monkeypatch.setattr(pages, "WALK_MAX_PAGES", 0)
+    doubled = chains(spark, rows)
+    assert doubled == walked
+    assert len(walked["long"]) == 41 and walked["long"][-1][3] == "end"
+    assert len(walked["ring"]) == 23 and walked["ring"][-1][3] == "loop"
+    assert [p[3] for p in walked["bad"]] == [None, None, "error"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_doubling_matches_walk_on_tables(spark, data_dir, scale, monkeypatch):
+    root = os.path.join(data_dir, scale)
+    for table, key, field in [("holding_pages", "owner_address", "collections"), ("owner_pages", "contract", "owners")]:
+        df = spark.read.parquet(os.path.join(root, f"{table}.parquet"))
+        walked = pages.cursor_chains(df, key, field)
+        doubled = pages.cursor_chains(df, key, field, walk_max_pages=0)
+        assert walked.exceptAll(doubled).count() == 0 and doubled.exceptAll(walked).count() == 0
