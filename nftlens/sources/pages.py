@@ -6,35 +6,24 @@ first sends no cursor, each later one sends the cursor the previous page
 returned (``pageKey``, or ``page_key`` when that is absent or null).
 
 Bodies are parsed on the JVM into small per-request metadata (status,
-next cursor, item count). When no fetch has more than ``WALK_MAX_PAGES``
-requests, that metadata, a few dozen bytes per page, is grouped per fetch
-and walked in order by one task per fetch, fetches in parallel. Longer
-fetches are followed by pointer doubling instead: ``log2(pages)`` rounds of
-joins whose keys are single requests, so no task holds a whole fetch. Both
-give the same pages. Page bodies never leave the JVM; reached pages are
-joined back to them by cursor.
+next cursor, item count), and chains are followed by pointer doubling:
+``log2(pages)`` rounds of joins whose keys are single requests, so a fetch
+of any length is spread over many tasks and no task holds a whole fetch.
+Page bodies never leave the JVM; reached pages are joined back to them by
+cursor.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nftlens.functions.columns import utc_date
-from nftlens.functions.workers import ship_by_value
 from nftlens.session import checkpoint_dir
 
 # Parse schema for chain metadata; items stay unparsed JSON text here.
 PAGE_META = "struct<pageKey: string, page_key: string, collections: array<string>, owners: array<string>>"
 
-# Fetches with up to this many requests are walked by one task each.
-WALK_MAX_PAGES = 50_000
-
-CHAIN_SCHEMA = (
-    "run_date date, key string, page_no int, request_cursor string, status int, items int, stop_reason string"
-)
-
 
 def latest_landings(pages: DataFrame, key: str) -> DataFrame:
     """One row per (run_date, key, request_cursor): its latest landing.
@@ -64,41 +53,8 @@ def _page_metadata(landings: DataFrame, items_field: str) -> DataFrame:
     ).withColumn("items", F.greatest(F.col("items"), F.lit(0)))
 
 
-def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one fetch's chain from the cursor-less first request."""
-    requests = {}
-    for row in pdf.itertuples(index=False):
-        cursor = row.request_cursor if isinstance(row.request_cursor, str) else None
-        requests[cursor] = row
-    out = []
-    if None in requests:
-        seen = {None}
-        cursor = None
-        page_no = 0
-        while True:
-            r = requests[cursor]
-            stop = None
-            nxt = r.next_cursor if isinstance(r.next_cursor, str) else None
-            if r.status != 200 or not r.readable:
-                stop = "error"
-            elif nxt is None or nxt == "":
-                stop = "end"
-            elif nxt in seen:
-                stop = "loop"
-            elif nxt not in requests:
-                stop = "missing"
-            items = int(r.items) if r.status == 200 else 0
-            out.append((r.run_date, r.key, page_no, cursor, int(r.status), items, stop))
-            if stop is not None:
-                break
-            seen.add(nxt)
-            cursor = nxt
-            page_no += 1
-    return pd.DataFrame(out, columns=["run_date", "key", "page_no", "request_cursor", "status", "items", "stop_reason"])
-
-
 def _chains_by_doubling(meta: DataFrame, longest: int) -> DataFrame:
-    """The walk of ``_walk`` as joins, for fetches of any length.
+    """Reached pages of every fetch, by pointer doubling.
 
     Each request is a node named by its cursor (the first request by "").
     A node continues to the request its next cursor names when it is a
@@ -158,20 +114,17 @@ def _chains_by_doubling(meta: DataFrame, longest: int) -> DataFrame:
     )
 
 
-def cursor_chains(pages: DataFrame, key: str, items_field: str, walk_max_pages: int | None = None) -> DataFrame:
+def cursor_chains(pages: DataFrame, key: str, items_field: str) -> DataFrame:
     """Reached pages of every fetch, in chain order, with the stop reason on
     the last page: 'end', 'loop', 'missing' or 'error'.
 
-    One aggregate over the request keys (bodies are pruned from it) finds the
-    longest fetch and picks the per-fetch walk or pointer doubling.
+    Columns: run_date, key, page_no, request_cursor, status, items,
+    stop_reason. One aggregate over the request keys (bodies are pruned
+    from it) finds the longest fetch, which sets the number of rounds.
     """
-    limit = WALK_MAX_PAGES if walk_max_pages is None else walk_max_pages
     landings = latest_landings(pages, key)
     longest = landings.groupBy("run_date", "key").count().agg(F.max("count")).first()[0] or 0
-    meta = _page_metadata(landings, items_field)
-    if longest <= limit:
-        return meta.groupBy("run_date", "key").applyInPandas(_walk, CHAIN_SCHEMA)
-    return _chains_by_doubling(meta, longest)
+    return _chains_by_doubling(_page_metadata(landings, items_field), longest)
 
 
 def reached_pages(pages: DataFrame, key: str, items_field: str) -> DataFrame:
@@ -221,5 +174,3 @@ def fetch_failure_report(holding_pages: DataFrame, owner_pages: DataFrame) -> Da
         one(owner_pages, "contract", "owners", "owners")
     )
 
-
-ship_by_value(__name__)

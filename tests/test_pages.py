@@ -31,11 +31,7 @@ def chains(spark, rows):
     return {k: sorted(v) for k, v in got.items()}
 
 
-# None: the per-fetch walk; 0: every fetch counts as long, so pointer doubling.
-@pytest.mark.parametrize("walk_max", [None, 0])
-def test_chain_cases(spark, monkeypatch, walk_max):
-    if walk_max is not None:
-        monkeypatch.setattr(pages, "WALK_MAX_PAGES", walk_max)
+def test_chain_cases(spark):
     rows = [
         ("w1", None, 200, page(2, "k1")), ("w1", "k1", 200, page(1, "k2", "page_key")), ("w1", "k2", 200, page(1)),
         ("w2", None, 200, page(1, "k1")), ("w2", "k1", 200, page(1, "k1")),
@@ -69,7 +65,43 @@ def test_paged_fetch_offline(spark):
     assert sorted(per["w1"]) == [0, 1, 2] and sorted(per["w2"]) == [0, 1] and per["w3"] == [0]
 
 
-def test_long_chains_agree(spark, monkeypatch):
+def walk(meta_rows):
+    """Brute-force chain walk over collected page metadata, one fetch at a
+    time, in plain Python."""
+    fetches = {}
+    for r in meta_rows:
+        fetches.setdefault((r.run_date, r.key), {})[r.request_cursor] = r
+    out = set()
+    for (run, key), requests in fetches.items():
+        if None not in requests:
+            continue
+        seen, cursor, page_no = {None}, None, 0
+        while True:
+            r = requests[cursor]
+            nxt = r.next_cursor
+            if r.status != 200 or not r.readable:
+                stop = "error"
+            elif not nxt:
+                stop = "end"
+            elif nxt in seen:
+                stop = "loop"
+            elif nxt not in requests:
+                stop = "missing"
+            else:
+                stop = None
+            out.add((run, key, page_no, cursor, r.status, r.items, stop))
+            if stop:
+                break
+            seen.add(nxt)
+            cursor, page_no = nxt, page_no + 1
+    return out
+
+
+def brute_force_chains(df, key, field):
+    return walk(pages._page_metadata(pages.latest_landings(df, key), field).collect())
+
+
+def test_long_chains_match_walk(spark):
     # A 41-page chain ending cleanly, one looping back after 23 pages, one
     # broken by an error page, and stray pages no chain reaches.
     rows = [("long", None, 200, page(1, "c1"))]
@@ -78,20 +110,19 @@ def test_long_chains_agree(spark, monkeypatch):
     rows += [("ring", f"r{i}", 200, page(1, f"r{i + 1}" if i < 22 else "r5")) for i in range(1, 23)]
     rows += [("bad", None, 200, page(2, "b1")), ("bad", "b1", 200, page(1, "b2")), ("bad", "b2", 404, "nope")]
     rows += [("bad", "b3", 200, page(1, "b4")), ("long", "zz", 200, page(5, "c3"))]
-    walked = chains(spark, rows)
-    monkeypatch.setattr(pages, "WALK_MAX_PAGES", 0)
-    doubled = chains(spark, rows)
-    assert doubled == walked
-    assert len(walked["long"]) == 41 and walked["long"][-1][3] == "end"
-    assert len(walked["ring"]) == 23 and walked["ring"][-1][3] == "loop"
-    assert [p[3] for p in walked["bad"]] == [None, None, "error"]
+    df = land(spark, rows)
+    got = {tuple(r) for r in pages.cursor_chains(df, "owner_address", "collections").collect()}
+    assert got == brute_force_chains(df, "owner_address", "collections")
+    per = chains(spark, rows)
+    assert len(per["long"]) == 41 and per["long"][-1][3] == "end"
+    assert len(per["ring"]) == 23 and per["ring"][-1][3] == "loop"
+    assert [p[3] for p in per["bad"]] == [None, None, "error"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_doubling_matches_walk_on_tables(spark, data_dir, scale, monkeypatch):
+def test_chains_match_walk_on_tables(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
     for table, key, field in [("holding_pages", "owner_address", "collections"), ("owner_pages", "contract", "owners")]:
         df = spark.read.parquet(os.path.join(root, f"{table}.parquet"))
-        walked = pages.cursor_chains(df, key, field)
-        doubled = pages.cursor_chains(df, key, field, walk_max_pages=0)
-        assert walked.exceptAll(doubled).count() == 0 and doubled.exceptAll(walked).count() == 0
+        got = {tuple(r) for r in pages.cursor_chains(df, key, field).collect()}
+        assert got == brute_force_chains(df, key, field)
