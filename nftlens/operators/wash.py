@@ -245,3 +245,37 @@ def three_wallet_rings(trades: DataFrame) -> DataFrame:
         F.col("c").alias("wallet_c"),
         (F.col("n_ab") + F.col("n_bc") + F.col("n_ca")).cast("bigint").alias("trades"),
     )
+
+
+def blacklist_growth_monthly(trades: DataFrame, blacklist: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per flagging month: wallets the month job newly blacklists (first
+    flagged that month and absent from the given blacklist), how many of
+    them trade again in a later month, and those later trades.
+
+    Trades are first reduced to (wallet, month, trades), which absorbs a
+    busy wallet in partial aggregation before the join with the new wallets.
+    A self-trade counts once for its wallet.
+    """
+    flagged = wallet_first_flagged(pair_participants(pairs))
+    new = flagged.join(blacklist.select("participant"), "participant", "left_anti")
+    activity = (
+        trades.select(month_start("block_time").alias("month"),
+                      F.explode(F.array_distinct(F.array("buyer", "seller"))).alias("participant"))
+        .groupBy("participant", "month")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    later = (
+        new.join(activity, "participant")
+        .where(F.col("month") > F.col("written_date"))
+        .groupBy("written_date", "participant")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("written_date")
+        .agg(F.count(F.lit(1)).alias("traded_later"), F.sum("n").cast("bigint").alias("later_trades"))
+    )
+    counts = new.groupBy("written_date").agg(F.count(F.lit(1)).alias("new_wallets"))
+    return counts.join(later, "written_date", "left").select(
+        F.col("written_date").alias("month"),
+        "new_wallets",
+        F.coalesce("traded_later", F.lit(0)).cast("bigint").alias("traded_later"),
+        F.coalesce("later_trades", F.lit(0)).cast("bigint").alias("later_trades"),
+    )

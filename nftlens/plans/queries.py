@@ -60,6 +60,12 @@ def feed_batch_report(spark, root):
     return FD.feed_batch_report(_t(spark, root).feed_responses)
 
 
+def feed_account_failures(spark, root):
+    """Per feed account: landed attempts by outcome and status."""
+    t = _t(spark, root)
+    return FD.feed_account_failures(t.feed_responses, t.api_accounts)
+
+
 def quota_eligible_accounts(spark, root):
     """Feed accounts that may still be used, in the order they are tried."""
     return MT.quota_eligible(_t(spark, root).api_accounts)
@@ -107,6 +113,12 @@ def wash_trades_backfill(spark, root):
     return W.wash_pairs(_t(spark, root).nft_trades, None)
 
 
+def blacklist_growth_monthly(spark, root):
+    """Per month, wallets newly blacklisted and how many traded again later."""
+    t = _t(spark, root)
+    return W.blacklist_growth_monthly(t.nft_trades, t.blacklist, W.wash_pairs(t.nft_trades, None))
+
+
 def wash_wallets_monthly(spark, root):
     """Per month, every wallet in a wash pair."""
     return W.wash_wallets_monthly(W.wash_pairs(_t(spark, root).nft_trades, None))
