@@ -6,10 +6,11 @@ a group to one task. A daily ranking of all active wallets makes each day a
 group, so one busy day would be sorted by a single task. The operators here
 cut the whole key space (group, order) into ``n`` contiguous ranges instead:
 
-0. The input is checkpointed once to the session's checkpoint folder, so
-   the size check, the sample and the numbering read it instead of
-   recomputing it. When no group exceeds ``SMALL_GROUP_ROWS`` rows a plain
-   window does the numbering and the steps below are skipped.
+0. One aggregate counts the largest group. When no group exceeds
+   ``SMALL_GROUP_ROWS`` rows a plain window does the work and the steps
+   below are skipped. Otherwise the input is checkpointed once to the
+   session's checkpoint folder, so the sample and the numbering read it
+   instead of recomputing it.
 1. A bounded sample of keys (about 40 per range) is sorted and ``n - 1``
    range bounds are taken from it, as Spark's own range partitioner does.
 2. Each row's range index is computed from its values and the literal
@@ -153,14 +154,16 @@ def _running_in_ranges(df, group_cols, order, value, how, name, range_col, n):
     return joined.withColumn(name, done).drop(range_col, "_local", "_offset")
 
 
-def _materialise(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` once; return it with the row count of its largest
-    group. The size check, the sample and every later read scan the
-    checkpoint instead of recomputing the input's lineage."""
+def _largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
+    """Row count of the largest group (one partially aggregated job)."""
+    return df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder, so the sample
+    and every later read scan it instead of recomputing its lineage."""
     checkpoint_dir(df.sparkSession)
-    base = df.checkpoint(eager=True)
-    largest = base.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-    return base, largest
+    return df.checkpoint(eager=True)
 
 
 def _with_ranges(base: DataFrame, group_cols: Sequence[str], orders: list, n: int) -> DataFrame:
@@ -198,22 +201,20 @@ def group_running_sums(
     ``weight`` (1 per row when None) over the rows of each group up to and
     including this one.
 
-    The input is checkpointed once. When its largest group has at most
-    ``small_group_rows`` rows, one task per group is cheap and a plain
-    window is used; otherwise the range method above spreads every group
-    over many tasks. With unique order keys inside a group this is an exact
+    When the largest group has at most ``small_group_rows`` rows, one task
+    per group is cheap and a plain window is used; otherwise the range
+    method above spreads every group over many tasks. With unique order keys inside a group this is an exact
     ROW_NUMBER (or a cumulative count); rows with equal keys share a range,
     so ties only need equal results, as for counts of equal values.
     """
     n = _partitions(df, partitions)
     names = list(orders)
-    base, largest = _materialise(df, group_cols)
     w = F.lit(1) if weight is None else F.col(weight)
-    if largest <= _limit(small_group_rows):
-        return base.withColumns(
+    if _largest_group(df, group_cols) <= _limit(small_group_rows):
+        return df.withColumns(
             {nm: F.sum(w).over(_running_window(group_cols, orders[nm])).cast("bigint") for nm in names}
         )
-    out = _with_ranges(base, group_cols, [orders[nm] for nm in names], n)
+    out = _with_ranges(_checkpointed(df), group_cols, [orders[nm] for nm in names], n)
     for i, nm in enumerate(names):
         out = _running_in_ranges(out, group_cols, orders[nm], w, "sum", nm, f"_r{i}", n)
     return out
@@ -235,10 +236,9 @@ def group_running_max(
     not change the running max between them for the result to be exact.
     """
     n = _partitions(df, partitions)
-    base, largest = _materialise(df, group_cols)
-    if largest <= _limit(small_group_rows):
-        return base.withColumn(name, F.max(value).over(_running_window(group_cols, order)))
-    out = _with_ranges(base, group_cols, [order], n)
+    if _largest_group(df, group_cols) <= _limit(small_group_rows):
+        return df.withColumn(name, F.max(value).over(_running_window(group_cols, order)))
+    out = _with_ranges(_checkpointed(df), group_cols, [order], n)
     return _running_in_ranges(out, group_cols, order, value, "max", name, "_r0", n)
 
 
@@ -260,11 +260,10 @@ def group_previous(
     order must agree on ``cols`` for the result to be deterministic.
     """
     n = _partitions(df, partitions)
-    base, largest = _materialise(df, group_cols)
-    if largest <= _limit(small_group_rows):
+    if _largest_group(df, group_cols) <= _limit(small_group_rows):
         w = Window.partitionBy(*group_cols).orderBy(*_sort_columns(order))
-        return base.withColumns({prefix + c: F.lag(c).over(w) for c in cols})
-    ranged = _with_ranges(base, group_cols, [order], n)
+        return df.withColumns({prefix + c: F.lag(c).over(w) for c in cols})
+    ranged = _with_ranges(_checkpointed(df), group_cols, [order], n)
     numbered = _running_in_ranges(ranged, group_cols, order, F.lit(1), "sum", "_pos", "_r0", n)
     prev = numbered.select(
         *[F.col(g).alias(f"_pg{i}") for i, g in enumerate(group_cols)],
