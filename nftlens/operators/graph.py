@@ -35,12 +35,11 @@ def money_flow_edges(trades: DataFrame) -> DataFrame:
 
 def _materialise(df: DataFrame, step: int) -> DataFrame:
     """Checkpoint every few steps (cuts lineage and plan depth), persist
-    in between."""
+    in between. A persisted step is filled by the convergence job that
+    reads it next, so each step costs one job."""
     if step % CHECKPOINT_EVERY == 0:
         return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
@@ -64,10 +63,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     )
     selfs = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
     has_out = out_w.select(F.col("src").alias("dst"), F.lit(True).alias("dst_has_out"))
+    # Links are hash-partitioned by source once; the checkpoint keeps that
+    # partitioning, so each step shuffles only the rank vector to meet them.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = (
         real.unionByName(selfs)
         .join(has_out, "dst", "left")
         .withColumn("dst_has_out", F.coalesce("dst_has_out", F.lit(False)))
+        .repartition(parts, "src")
         .checkpoint(eager=True)
     )
     pr = nodes.join(has_out.withColumnRenamed("dst", "node"), "node", "left").select(
@@ -121,12 +124,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = MAX
     give both the new label and the old one; the previous labels are read
     once per step.
     """
-    checkpoint_dir(nodes.sparkSession)
+    spark = nodes.sparkSession
+    checkpoint_dir(spark)
+    # Partitioned by v once and kept so by the checkpoint: each step shuffles
+    # only the labels to meet the links.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = (
         edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
         .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
         .unionByName(nodes.select(F.col("node").alias("u"), F.col("node").alias("v")))
         .distinct()
+        .repartition(parts, "v")
         .checkpoint(eager=True)
     )
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
