@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nftlens.functions.columns import coerce_numeric
-from nftlens.sources.pages import reached_pages
+from nftlens.sources.pages import cursor_chains, reached_pages, runs_only
 
 ITEMS_SCHEMA = "struct<collections: array<map<string,string>>>"
 OWNERS_SCHEMA = "struct<owners: array<string>>"
@@ -113,25 +113,25 @@ def parse_items(items: DataFrame) -> DataFrame:
     )
 
 
-def owner_collection_items(holding_pages: DataFrame) -> DataFrame:
-    """Every collection item on reached holdings pages, parsed and coerced."""
-    return parse_items(explode_items(reached_pages(holding_pages, "owner_address", "collections")))
+def holdings_chains(holding_pages: DataFrame) -> DataFrame:
+    """Cursor chains of holdings fetches (key = owner_address)."""
+    return cursor_chains(holding_pages, "owner_address", "collections")
+
+
+def owner_collection_items(holding_pages: DataFrame, chains: DataFrame | None = None) -> DataFrame:
+    """Every collection item on reached holdings pages, parsed and coerced.
+    ``chains`` may pass ``holdings_chains`` of the same pages."""
+    return parse_items(explode_items(reached_pages(holding_pages, "owner_address", "collections", chains)))
 
 
 def items_of_run(holding_pages: DataFrame, run: dt.date) -> DataFrame:
     """Items of one fetch run (the run's landings only are scanned)."""
-    lo = dt.datetime.combine(run, dt.time(0), tzinfo=dt.timezone.utc)
-    hi = lo + dt.timedelta(days=1)
-    scoped = holding_pages.where((F.col("fetched_at") >= F.lit(lo)) & (F.col("fetched_at") < F.lit(hi)))
-    return owner_collection_items(scoped)
+    return owner_collection_items(runs_only(holding_pages, [run]))
 
 
 def owners_of_run(owner_pages: DataFrame, run: dt.date | None = None) -> DataFrame:
     """Distinct (run_date, contract, owner_address) of reached 200 owner pages."""
-    scoped = owner_pages
-    if run is not None:
-        lo = dt.datetime.combine(run, dt.time(0), tzinfo=dt.timezone.utc)
-        scoped = owner_pages.where((F.col("fetched_at") >= F.lit(lo)) & (F.col("fetched_at") < F.lit(lo + dt.timedelta(days=1))))
+    scoped = owner_pages if run is None else runs_only(owner_pages, [run])
     pages = reached_pages(scoped, "contract", "owners").where(F.col("status") == 200)
     listed = pages.select(
         "run_date", F.col("key").alias("contract"), F.explode(F.from_json("body", OWNERS_SCHEMA)["owners"]).alias("owner_address")
@@ -172,25 +172,26 @@ def collection_owner_counts(owner_pages: DataFrame) -> DataFrame:
     )
 
 
-def ended_fetches(holding_pages: DataFrame) -> DataFrame:
-    """(run_date, owner_address) of fetches whose chain reached a 200 page
-    and stopped with 'end'."""
-    from nftlens.sources.pages import cursor_chains
-
-    chains = cursor_chains(holding_pages, "owner_address", "collections")
+def ended_fetches(chains: DataFrame) -> DataFrame:
+    """(run_date, owner_address) of fetches whose chain (``holdings_chains``)
+    reached a 200 page and stopped with 'end'."""
     return chains.groupBy("run_date", F.col("key").alias("owner_address")).agg(
         F.max(F.col("status") == 200).alias("_any_ok"), F.max(F.col("stop_reason") == "end").alias("_ended")
     ).where("_any_ok AND _ended").select("run_date", "owner_address")
 
 
 def holdings_snapshot_diff(holding_pages: DataFrame, r1: dt.date, r2: dt.date) -> DataFrame:
-    """Collections each cleanly fetched wallet gained or lost between two runs."""
-    ok = ended_fetches(holding_pages)
+    """Collections each cleanly fetched wallet gained or lost between two
+    runs. Only the two runs' pages are read, and their chains are followed
+    once for both the clean-fetch check and the items."""
+    scoped = runs_only(holding_pages, [r1, r2])
+    chains = holdings_chains(scoped)
+    ok = ended_fetches(chains)
     both = (
         ok.where(F.col("run_date") == F.lit(r1)).select("owner_address")
         .join(ok.where(F.col("run_date") == F.lit(r2)).select("owner_address"), "owner_address")
     )
-    items = owner_collection_items(holding_pages).where(F.col("run_date").isin(F.lit(r1), F.lit(r2)))
+    items = owner_collection_items(scoped, chains)
     sets = items.where(F.col("contract_address").isNotNull()).groupBy("owner_address", "contract_address").agg(
         F.max(F.col("run_date") == F.lit(r1)).alias("in1"), F.max(F.col("run_date") == F.lit(r2)).alias("in2")
     )
@@ -222,11 +223,9 @@ def spam_share_by_wallet(items: DataFrame, fetched: DataFrame) -> DataFrame:
     )
 
 
-def fetches_with_page(holding_pages: DataFrame) -> DataFrame:
-    """(run_date, owner_address) of fetches that reached at least one 200 page."""
-    from nftlens.sources.pages import cursor_chains
-
-    chains = cursor_chains(holding_pages, "owner_address", "collections")
+def fetches_with_page(chains: DataFrame) -> DataFrame:
+    """(run_date, owner_address) of fetches whose chain (``holdings_chains``)
+    reached at least one 200 page."""
     return chains.where(F.col("status") == 200).select("run_date", F.col("key").alias("owner_address")).distinct()
 
 

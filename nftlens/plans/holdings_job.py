@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nftlens.operators import holdings as H
 from nftlens.operators.whales import top_buyers, top_sellers
-from nftlens.sources.pages import fetch_failure_report
+from nftlens.sources.pages import fetch_failure_report, runs_only
 from nftlens.sources.sinks import append_json_columns
 
 SNAPSHOT_LAG = dt.timedelta(days=1)
@@ -52,6 +52,6 @@ def run_whale_holdings(spark: SparkSession, whales: DataFrame, holding_pages: Da
     for side in ("seller", "buyer"):
         rows = snap.where(F.col("side") == side).drop("side")
         append_json_columns(rows, os.path.join(warehouse, f"{side}_holdings"), JSON_COLUMNS + ["extra"])
-    empty_owner_pages = holding_pages.limit(0).withColumnRenamed("owner_address", "contract")
-    failed = fetch_failure_report(holding_pages, empty_owner_pages)
-    return failed.where(F.col("run_date") == F.lit(run))
+    scoped = runs_only(holding_pages, [run])
+    empty_owner_pages = scoped.limit(0).withColumnRenamed("owner_address", "contract")
+    return fetch_failure_report(scoped, empty_owner_pages)

@@ -307,13 +307,15 @@ def holdings_snapshot_diff(spark, root, r1: dt.date = params.EARLIER_RUN, r2: dt
 def spam_share_by_wallet(spark, root):
     """Per wallet and run, the share of spam collections."""
     hp = _t(spark, root).holding_pages
-    return H.spam_share_by_wallet(H.owner_collection_items(hp), H.fetches_with_page(hp))
+    chains = H.holdings_chains(hp)
+    return H.spam_share_by_wallet(H.owner_collection_items(hp, chains), H.fetches_with_page(chains))
 
 
 def holdings_floor_value(spark, root):
     """Per wallet and run, balances times floor prices."""
     hp = _t(spark, root).holding_pages
-    return H.holdings_floor_value(H.owner_collection_items(hp), H.fetches_with_page(hp))
+    chains = H.holdings_chains(hp)
+    return H.holdings_floor_value(H.owner_collection_items(hp, chains), H.fetches_with_page(chains))
 
 
 def collection_owner_counts(spark, root):
@@ -346,9 +348,10 @@ def whale_owner_share(spark, root, run: dt.date = params.RUN):
 def traded_vs_held_collections(spark, root, run: dt.date = params.RUN):
     """Per fetched wallet, collections traded but not held and vice versa."""
     t = _t(spark, root)
-    hp = t.holding_pages
-    items = H.owner_collection_items(hp).where(F.col("run_date") == F.lit(run))
-    fetched = H.fetches_with_page(hp).where(F.col("run_date") == F.lit(run))
+    hp = PG.runs_only(t.holding_pages, [run])
+    chains = H.holdings_chains(hp)
+    items = H.owner_collection_items(hp, chains)
+    fetched = H.fetches_with_page(chains)
     return H.traded_vs_held(items, fetched, t.nft_trades)
 
 

@@ -127,15 +127,31 @@ def cursor_chains(pages: DataFrame, key: str, items_field: str) -> DataFrame:
     return _chains_by_doubling(_page_metadata(landings, items_field), longest)
 
 
-def reached_pages(pages: DataFrame, key: str, items_field: str) -> DataFrame:
+def runs_only(pages: DataFrame, runs) -> DataFrame:
+    """Landed pages of the given fetch runs (UTC dates) only, as literal
+    ``fetched_at`` bounds that reach the Parquet scan as pushed filters."""
+    import datetime as dt
+
+    cond = None
+    for run in runs:
+        lo = dt.datetime.combine(run, dt.time(0), tzinfo=dt.timezone.utc)
+        one = (F.col("fetched_at") >= F.lit(lo)) & (F.col("fetched_at") < F.lit(lo + dt.timedelta(days=1)))
+        cond = one if cond is None else cond | one
+    return pages.where(cond)
+
+
+def reached_pages(pages: DataFrame, key: str, items_field: str, chains: DataFrame | None = None) -> DataFrame:
     """Reached pages joined back to their bodies.
 
     Columns: run_date, key, page_no, request_cursor, status, items,
-    stop_reason, body. The join on the cursor is null-safe because the first
-    request carries a NULL cursor.
+    stop_reason, body. ``chains`` may pass ``cursor_chains`` of the same
+    pages when the caller needs them too, so they are followed once. The
+    join on the cursor is null-safe because the first request carries a
+    NULL cursor.
     """
     landings = latest_landings(pages, key).select("run_date", "key", "request_cursor", "body")
-    chains = cursor_chains(pages, key, items_field)
+    if chains is None:
+        chains = cursor_chains(pages, key, items_field)
     cond = (
         (chains["run_date"] == landings["run_date"])
         & (chains["key"] == landings["key"])
