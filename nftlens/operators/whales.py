@@ -38,6 +38,12 @@ def trades_on_days(trades: DataFrame, first_day: dt.date, last_day: dt.date | No
     return trades.where((F.col("block_time") >= F.lit(lo)) & (F.col("block_time") < F.lit(hi)))
 
 
+def trades_since(trades: DataFrame, first_day: dt.date) -> DataFrame:
+    """Trades on ``first_day`` (UTC) or later, as a pushed scan filter."""
+    lo, _hi = utc_day_bounds(first_day)
+    return trades.where(F.col("block_time") >= F.lit(lo))
+
+
 def trade_legs(trades: DataFrame, grain: str = "day") -> DataFrame:
     """Buy and sell leg of every trade: (date, address, bought, sold).
 

@@ -331,7 +331,8 @@ def contract_owner_snapshot(spark, root, run: dt.date = params.RUN, run_time: dt
 def whale_collection_popularity(spark, root, since: dt.date = params.SINCE, run: dt.date = params.RUN):
     """Per collection, how many recent whales hold it in a run."""
     t = _t(spark, root)
-    whales = WH.daily_whales(t.nft_trades, t.blacklist).where(F.col("date") >= F.lit(since))
+    # Days rank independently, so only the days since the cutoff are read.
+    whales = WH.daily_whales(WH.trades_since(t.nft_trades, since), t.blacklist)
     return H.whale_collection_popularity(H.items_of_run(t.holding_pages, run), whales)
 
 
@@ -361,7 +362,8 @@ def whale_holdings(spark, root, since: dt.date = params.SINCE, run: dt.date = pa
     from nftlens.plans.holdings_job import whale_holdings_snapshot
 
     t = _t(spark, root)
-    whales = WH.daily_whales(t.nft_trades, t.blacklist)
+    # Days rank independently, so only the days since the cutoff are read.
+    whales = WH.daily_whales(WH.trades_since(t.nft_trades, since), t.blacklist)
     return whale_holdings_snapshot(whales, t.holding_pages, since, run, run_time)
 
 
