@@ -35,10 +35,12 @@ def _on_batch(spark: SparkSession, out: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_changelog(batch, batch_id, landed_loc)
-        touched = batch.select("batch_id").distinct()
         landed_schema = T.StructType(FEED_RESPONSES.fields + [T.StructField("_batch", T.LongType())])
-        landed = spark.read.schema(landed_schema).parquet(landed_loc).drop("_batch")
-        responses = landed.join(touched, "batch_id", "left_semi")
+        log = spark.read.schema(landed_schema).parquet(landed_loc)
+        # Touched batches come from the written micro-batch, not a second
+        # read of the source files.
+        touched = log.where(F.col("_batch") == batch_id).select("batch_id").distinct()
+        responses = log.drop("_batch").join(touched, "batch_id", "left_semi")
         rows, loaded = loaded_batch_rows(responses)
         replace_partitions(spark, rows, loads_loc, "batch_id", replaced=loaded)
         charges = FD.batch_charges(responses)
