@@ -105,6 +105,9 @@ def wash_wallet_classifier(trades: DataFrame, blacklist: DataFrame) -> tuple[Dat
         .withColumn("label", F.coalesce("_bl", F.lit(0)).cast("double"))
         .drop("_bl")
         .withColumn("split", _split())
+        # Labels come from the wash pairs of the whole history: materialise
+        # them once for the class balance, the fit, the scoring and the AUC.
+        .checkpoint(eager=True)
     )
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
