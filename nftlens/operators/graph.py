@@ -54,10 +54,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
+    # Nodes and out-weights feed the links, the start vector and the
+    # dangling share: each is computed once from the trades.
+    nodes = nodes.checkpoint(eager=True)
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select(F.col("node"), F.lit(0.0).alias("pagerank"))
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
+    out_w = edges.groupBy("src").agg(F.sum("w").alias("_out")).checkpoint(eager=True)
     real = edges.join(out_w, "src").select(
         "src", "dst", (F.col("w").cast("double") / F.col("_out").cast("double")).alias("p"), F.lit(False).alias("self")
     )
@@ -73,9 +76,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
         .repartition(parts, "src")
         .checkpoint(eager=True)
     )
-    pr = nodes.join(has_out.withColumnRenamed("dst", "node"), "node", "left").select(
-        "node", F.lit(1.0 / n_nodes).alias("pr")
-    ).checkpoint(eager=True)
+    pr = nodes.select("node", F.lit(1.0 / n_nodes).alias("pr"))
     dangling = (
         nodes.join(has_out.withColumnRenamed("dst", "node"), "node", "left_anti").count() / n_nodes
     )
