@@ -159,6 +159,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = MAX
 
 def wash_ring_components(pairs: DataFrame) -> DataFrame:
     """Wallets linked by wash pairs across months, grouped into components."""
+    # Pairs feed the edges, the nodes and the per-component pair counts:
+    # computed once from the trades.
+    checkpoint_dir(pairs.sparkSession)
+    pairs = pairs.select("participant1", "participant2").checkpoint(eager=True)
     edges = pairs.select(F.col("participant1").alias("a"), F.col("participant2").alias("b"))
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     comp = connected_components(nodes, edges)
