@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from nftlens.operators import holdings as H
 from nftlens.operators.whales import top_buyers, top_sellers
+from nftlens.session import checkpoint_dir
 from nftlens.sources.pages import fetch_failure_report, runs_only
 from nftlens.sources.sinks import append_json_columns
 
@@ -34,7 +35,10 @@ def listed_wallets(whales: DataFrame, since: dt.date, k: int = 100) -> DataFrame
 def whale_holdings_snapshot(whales: DataFrame, holding_pages: DataFrame, since: dt.date, run: dt.date,
                             run_time: dt.datetime, k: int = 100, full: bool = False) -> DataFrame:
     """One row per side and collection item of each listed wallet in run ``run``."""
-    lists = listed_wallets(whales, since, k)
+    # At most 2k rows per day, read by the page scan and the tagging join:
+    # computed once instead of re-ranking the days for each.
+    checkpoint_dir(whales.sparkSession)
+    lists = listed_wallets(whales, since, k).checkpoint(eager=True)
     wallets = lists.select(F.col("address").alias("owner_address")).distinct()
     pages = holding_pages.join(wallets, "owner_address", "left_semi")
     items = H.items_of_run(pages, run)
