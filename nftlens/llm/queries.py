@@ -2,7 +2,8 @@
 ``benchmark`` as ``<root>/<table>.parquet``.
 
 Tokenizer files come from ``tokenizers``, by default the folder that the
-environment variable TOKENIZER_DIR names.
+environment variable TOKENIZER_DIR names. The key of the pseudonyms comes from
+PSEUDONYM_KEY; without it, a public one serves for trials.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nftlens.llm import decontaminate, packing, simhash, token_counts, token_files, toxicity
+from nftlens.llm import decontaminate, line_dedup, packing, pii, quality, simhash, token_counts, token_files, toxicity
 from nftlens.session import checkpoint_dir
 from nftlens.sources.tables import read_table
 
@@ -27,6 +28,22 @@ def crc32(data: str):
     return F.crc32(F.col(data)).cast("long")
 
 
+def pseudonymised_documents(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """Every document with pseudonyms in place of personal numbers, dates and addresses."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return pii.pseudonymise(docs, key or os.environ.get("PSEUDONYM_KEY", "trial"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    return quality.judge(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without lines that repeat an earlier one."""
+    return line_dedup.line_dedup_report(read_table(spark, root, "documents"))
+
+
 def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Which tokens of which document lie where in sequences of up to 4096."""
     rows = packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers))
