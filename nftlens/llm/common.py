@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from nftlens.session import checkpoint_dir
 
-#: Whatever is neither ASCII white space nor nothing is a word.
-WHITE = " \t\n\x0b\x0c\r"
+#: ASCII white space, as a pattern's character class.
+WHITE = r"\x20\x09-\x0D"
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -34,5 +34,4 @@ def packed(docs: DataFrame, *more: Column) -> DataFrame:
 
 def words(text: Column) -> Column:
     """The text's runs of other characters than ASCII white space."""
-    spaced = F.translate(text, WHITE, " " * len(WHITE))
-    return F.filter(F.split(spaced, " "), lambda w: w != "")
+    return F.array_remove(F.split(text, f"[{WHITE}]+"), "")

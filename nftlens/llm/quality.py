@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from nftlens.llm.common import WHITE, stored, words
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS, MARKS = "[#*$%&|<>]", r"""[!?=_~^@+/\\{}\[\]"]"""
 WINDOW_WORDS = 5
 LEAST_WORDS, REPEATED_PERCENT = 10, 20
 #: Bound of the labelled documents read, drawn by a hash of doc_id.
@@ -34,13 +34,13 @@ QUANTILES = (0.9, 0.95, 0.98, 0.99, 0.995, 0.998, 1.0)
 MEASURES = ("symbol_share", "mark_share", "dup_line_share", "repeat_share")
 
 
-def _repeated_words(w: Column, windows: Column) -> Column:
+def _repeated_words(windows: Column) -> Column:
     """How many words lie in a window whose hash occurs twice or more."""
-    ordered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
     def covered(s):
         same = lambda x, at: F.get(s, at)["h"].eqNullSafe(x["h"])
-        places = F.array_sort(F.transform(F.filter(s, lambda x, at: same(x, at - 1) | same(x, at + 1)), lambda x: x["i"]))
+        places = F.sort_array(F.transform(F.filter(s, lambda x, at: same(x, at - 1) | same(x, at + 1)), lambda x: x["i"]))
         total = F.aggregate(places, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda a, p: F.struct(
             (a["n"] + p + WINDOW_WORDS - F.greatest(a["end"], p)).alias("n"), (p + WINDOW_WORDS).alias("end")))
         return total["n"]
@@ -53,20 +53,21 @@ def measured(docs: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` and the text's counts, base verdict and measures.
     A null text counts as empty; a text without words has measures of 0."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    count = lambda t, chars: F.length(t) - F.length(F.translate(t, chars, ""))
+    count = lambda t, chars: F.length(t) - F.length(F.regexp_replace(t, chars, ""))
     df = docs.select(*keep, text.alias("_text"), words(text).alias("_words"))
-    df = df.withColumn("_windows", F.when(F.size("_words") >= WINDOW_WORDS, F.transform(
-        F.sequence(F.lit(1), F.size("_words") - WINDOW_WORDS + 1), lambda i: F.xxhash64(F.slice("_words", i, WINDOW_WORDS))))
-        .otherwise(F.array().cast("array<bigint>")))
-    lines = F.filter(F.split("_text", "\n"), lambda x: F.translate(x, WHITE, "") != "")
+    # ``w`` is bound once: a filter that Spark moves below this step would else cut the text for every window.
+    df = df.withColumn("_windows", F.transform(F.array("_words"), lambda w: F.when(F.size(w) >= WINDOW_WORDS, F.transform(
+        F.sequence(F.lit(1), F.size(w) - WINDOW_WORDS + 1), lambda i: F.xxhash64(*[F.get(w, i + k - 1) for k in range(WINDOW_WORDS)])))
+        .otherwise(F.array().cast("array<bigint>")))[0])
+    lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(f"[^{WHITE}]"))
     df = df.select(
         *keep,
         F.size("_words").cast("long").alias("n_words"),
-        F.length(F.translate("_text", WHITE, "")).cast("long").alias("word_chars"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         count(F.col("_text"), SYMBOLS).cast("long").alias("n_symbols"),
-        count(F.col("_text"), "!?=_~^@+/\\{}[]\"").cast("long").alias("_marks"),
+        count(F.col("_text"), MARKS).cast("long").alias("_marks"),
         F.transform(F.array(lines), lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("distinct")))[0].alias("_lines"),
-        _repeated_words(F.col("_words"), F.col("_windows")).cast("long").alias("n_repeat_words"),
+        _repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words"),
     )
     share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0)).cast("double")
     return df.select(
@@ -97,13 +98,14 @@ def cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: flo
     clean = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     clean = clean.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "doc_id").limit(LABELLED_ROWS)
     drawn = docs.select("doc_id", "text", F.col(f"`{stratum}`").cast("string").alias("stratum")).join(F.broadcast(clean), "doc_id")
-    rows = measured(drawn, "stratum", "draw").where("not base_failed").select(
-        "stratum", (F.pmod("draw", F.lit(2)) == 0).alias("proposes"),
+    rows = measured(drawn, "stratum", "draw").select(
+        "stratum", "base_failed", (F.pmod("draw", F.lit(2)) == 0).alias("proposes"),
         F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])).alias("m")) \
-        .select("stratum", "proposes", "m.*")
+        .select("stratum", "base_failed", "proposes", "m.*")
     # Equal values once: few rows, however many documents.
     rows = stored(rows.groupBy("stratum", "measure", "value").agg(
-        F.sum(F.col("proposes").cast("long")).alias("proposing"), F.sum((~F.col("proposes")).cast("long")).alias("testing")))
+        F.count_if(~F.col("base_failed") & F.col("proposes")).alias("proposing"),
+        F.count_if(~F.col("base_failed") & ~F.col("proposes")).alias("testing")))
     tests = rows.select("stratum").distinct().count() * len(MEASURES) * len(QUANTILES)
     upto = Window.partitionBy("stratum", "measure").orderBy("value")
     whole = Window.partitionBy("stratum", "measure")
