@@ -34,4 +34,4 @@ def packed(docs: DataFrame, *more: Column) -> DataFrame:
 
 def words(text: Column) -> Column:
     """The text's runs of other characters than ASCII white space."""
-    return F.array_remove(F.split(text, f"[{WHITE}]+"), "")
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")

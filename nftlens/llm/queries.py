@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nftlens.llm import decontaminate, line_dedup, packing, pii, quality, simhash, token_counts, token_files, toxicity
+from nftlens.llm import decontaminate, line_dedup, packing, pii, quality, repeated_windows, simhash, token_counts, token_files, toxicity
 from nftlens.session import checkpoint_dir
 from nftlens.sources.tables import read_table
 
@@ -86,3 +86,11 @@ def token_archive(spark: SparkSession, root: str, tokenizers: str | None = None)
 def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without 200-byte passages that repeat."""
+    rows = repeated_windows.without_repeats(read_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return rows.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
