@@ -5,7 +5,6 @@ from nftlens.functions.columns import (
     coerce_numeric,
     credits_half_even,
     is_utc_midnight,
-    json_number_text,
     month_start,
     utc_date,
     utc_day_bounds,

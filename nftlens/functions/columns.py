@@ -85,17 +85,3 @@ def credits_half_even(datapoints) -> Column:
     """Feed credits: datapoints / 1000 rounded half to even; NULL counts 0."""
     dp = _col(datapoints).cast("decimal(38,3)")
     return F.coalesce(F.bround(dp / F.lit(1000), 0).cast("bigint"), F.lit(0).cast("bigint"))
-
-
-def json_number_text(text) -> Column:
-    """Plain decimal text for a JSON scalar that the JSON reader re-rendered.
-
-    Spark's JSON reader renders fractional numbers through a double and may
-    switch to exponent notation (0.000244 -> 2.44E-4). Such values are turned
-    back into plain decimal digits with no padding zeros; every other value
-    (strings, integers of any length) passes through untouched.
-    """
-    t = _col(text)
-    as_dec = t.try_cast("decimal(38,18)").cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(as_dec, r"0+$", ""), r"\.$", ".0")
-    return F.when(t.rlike(r"^-?[0-9.]+E-?[0-9]+$") & as_dec.isNotNull(), stripped).otherwise(t)

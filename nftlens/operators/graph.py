@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nftlens.operators.components import star_components
 from nftlens.operators.ranking import group_row_number
 from nftlens.session import checkpoint_dir
 
@@ -105,6 +106,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
         dangling = stats["dangling"]
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"no convergence to {tol} in {max_iter} steps")
     return pr.select("node", F.col("pr").alias("pagerank"))
 
 
@@ -116,47 +119,6 @@ def wallet_trade_pagerank(trades: DataFrame) -> DataFrame:
     return group_row_number(pr.withColumn("_all", F.lit(0)), ["_all"], [("pagerank", False), "address"], "rank").drop("_all")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = MAX_ITERATIONS) -> DataFrame:
-    """(node, component): component = smallest node id of its connected
-    component, by iterative minimum-label propagation over both directions
-    of each edge. Iterations grow with the graph's diameter.
-
-    Every node has a self edge, so one join and one aggregation per step
-    give both the new label and the old one; the previous labels are read
-    once per step.
-    """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    # Partitioned by v once and kept so by the checkpoint: each step shuffles
-    # only the labels to meet the links.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = (
-        edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
-        .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        .unionByName(nodes.select(F.col("node").alias("u"), F.col("node").alias("v")))
-        .distinct()
-        .repartition(parts, "v")
-        .checkpoint(eager=True)
-    )
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    previous = []
-    for step in range(1, max_iter + 1):
-        nxt = (
-            links.join(labels.select(F.col("node").alias("v"), F.col("label").alias("nl")), "v")
-            .groupBy(F.col("u").alias("node"))
-            .agg(F.min("nl").alias("label"), F.max(F.when(F.col("u") == F.col("v"), F.col("nl"))).alias("_old"))
-        )
-        nxt = _materialise(nxt, step)
-        changed = nxt.where(F.col("label") != F.col("_old")).limit(1).count()
-        for old in previous:
-            old.unpersist()
-        previous = [nxt]
-        labels = nxt.select("node", "label")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def wash_ring_components(pairs: DataFrame) -> DataFrame:
     """Wallets linked by wash pairs across months, grouped into components."""
     # Pairs feed the edges, the nodes and the per-component pair counts:
@@ -164,8 +126,9 @@ def wash_ring_components(pairs: DataFrame) -> DataFrame:
     checkpoint_dir(pairs.sparkSession)
     pairs = pairs.select("participant1", "participant2").checkpoint(eager=True)
     edges = pairs.select(F.col("participant1").alias("a"), F.col("participant2").alias("b"))
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    comp = connected_components(nodes, edges)
+    alone = edges.select(F.col("a").alias("node"), F.col("a").alias("component"))
+    # A wallet paired only with itself has no link, but is a component.
+    comp = star_components(edges).unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     pair_counts = (
         pairs.join(comp.select(F.col("node").alias("participant1"), "component"), "participant1")

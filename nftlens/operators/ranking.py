@@ -6,18 +6,13 @@ a group to one task. A daily ranking of all active wallets makes each day a
 group, so one busy day would be sorted by a single task. The operators here
 cut the whole key space (group, order) into ``n`` contiguous ranges instead:
 
-0. One aggregate counts the largest group. When no group exceeds
-   ``SMALL_GROUP_ROWS`` rows a plain window does the work and the steps
-   below are skipped. Otherwise the input is checkpointed once to the
-   session's checkpoint folder, so the sample and the numbering read it
-   instead of recomputing it.
-1. A bounded sample of keys (about 40 per range) is sorted and ``n - 1``
-   range bounds are taken from it, as Spark's own range partitioner does.
-2. Each row's range index is computed from its values and the literal
-   bounds, so it is the same on every recomputation or task retry.
-3. Rows are shuffled by range index; a window over (range, group) gives the
-   position inside the range, and a tiny table of per-range totals gives the
-   offset contributed by earlier ranges of the same group.
+1. Spark's range partitioner deals the rows out by (group, order); equal keys
+   stay together.
+2. Each row keeps the number of its range. The rows are checkpointed, so that
+   number stays the same in every later read and task retry.
+3. A window over (range, group) gives the position inside the range, and a tiny
+   table of per-range totals gives the offset contributed by earlier ranges of
+   the same group.
 
 Because ranges follow the sort key and not the group, a group holding a
 large share of the rows is sorted by many tasks. The same ranges give a
@@ -38,12 +33,6 @@ from pyspark.sql import functions as F
 
 from nftlens.session import checkpoint_dir
 
-SAMPLE_PER_RANGE = 40
-SAMPLE_SEED = 17
-SAMPLE_CAP_PER_RANGE = 200
-# Groups up to this many rows are numbered by one task each (a plain window).
-SMALL_GROUP_ROWS = 2_000_000
-
 # An order item is a column name (ascending) or (name, ascending).
 OrderItem = "str | tuple[str, bool]"
 
@@ -56,88 +45,16 @@ def _sort_columns(order) -> list[Column]:
     return [F.col(n).asc() if asc else F.col(n).desc() for n, asc in _order_items(order)]
 
 
-def _key_struct(group_cols: Sequence[str], order) -> Column:
-    """Struct whose ascending order is (group, order); descending items must
-    be numeric and are negated."""
-    parts = [F.col(g).alias(f"g{i}") for i, g in enumerate(group_cols)]
-    for i, (n, asc) in enumerate(_order_items(order)):
-        parts.append((F.col(n) if asc else -F.col(n)).alias(f"o{i}"))
-    return F.struct(*parts)
-
-
-def _estimated_rows(df: DataFrame) -> int:
-    """Row estimate from the optimizer's size statistics (no job is run)."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    size = int(str(stats.sizeInBytes()))
-    width = max(8, int(df._jdf.schema().defaultSize()))
-    return max(1, size // width)
-
-
-def _range_bounds(keyed: DataFrame, key_cols: Sequence[str], n: int) -> list[list]:
-    """For each key column, up to n - 1 ascending keys cutting it into n
-    even ranges, from one bounded sample.
-
-    The sample fraction comes from the optimizer's row estimate; a poor
-    estimate only makes ranges uneven, never results wrong. The sample is
-    capped, so the driver receives at most ``SAMPLE_CAP_PER_RANGE * n`` rows.
-    """
-    if n <= 1:
-        return [[] for _ in key_cols]
-    want = SAMPLE_PER_RANGE * n
-    fraction = min(1.0, 3.0 * want / _estimated_rows(keyed))
-    rows = []
-    for _ in range(4):
-        rows = keyed.select(*key_cols).sample(False, fraction, SAMPLE_SEED).limit(SAMPLE_CAP_PER_RANGE * n).collect()
-        if len(rows) >= want or fraction >= 1.0:
-            break
-        fraction = min(1.0, fraction * 10)
-    out = []
-    for i in range(len(key_cols)):
-        sample = sorted((r[i] for r in rows), key=_sort_key)
-        bounds = []
-        for j in range(1, n):
-            if not sample:
-                break
-            b = sample[min(len(sample) - 1, (j * len(sample)) // n)]
-            if not bounds or _sort_key(b) != _sort_key(bounds[-1]):
-                bounds.append(b)
-        out.append(bounds)
-    return out
-
-
-def _sort_key(row):
-    """Python ordering equal to Spark's ascending struct order (nulls first)."""
-    return tuple((v is not None, v) for v in row)
-
-
-def _range_index(keyed: DataFrame, key_col: str, bounds: list) -> Column:
-    """Number of bounds below the row's key: its range, 0..len(bounds)."""
-    if not bounds:
-        return F.lit(0)
-    fields = keyed.schema[key_col].dataType.fields
-    idx = F.lit(0)
-    for b in bounds:
-        lit = F.struct(*[F.lit(b[f.name]).cast(f.dataType).alias(f.name) for f in fields])
-        idx = idx + F.when(F.col(key_col) > lit, 1).otherwise(0)
-    return idx
-
-
-def _running_in_ranges(df, group_cols, order, value, how, name, range_col, n):
+def _running_in_ranges(df, group_cols, order, value, how, name, range_col="_range"):
     """Running ``how`` ("sum" or "max") of the ``value`` column expression,
     computed inside each range and completed with the totals of earlier
     ranges of the same group."""
-    ranged = df.repartition(n, range_col)
     agg = F.sum if how == "sum" else F.max
     local = Window.partitionBy(range_col, *group_cols).orderBy(*_sort_columns(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    numbered = ranged.withColumn("_local", agg(value).over(local))
-    # The hash over every column keeps this read of ``ranged`` identical to
-    # the one above (column pruning would otherwise narrow it), so Spark runs
-    # the shuffle once and reuses it instead of recomputing the input.
-    per_range = ranged.groupBy(range_col, *group_cols).agg(
-        agg(value).alias("_n"), F.max(F.xxhash64(*ranged.columns)).alias("_pin")
-    ).drop("_pin")
+    numbered = df.withColumn("_local", agg(value).over(local))
+    per_range = df.groupBy(range_col, *group_cols).agg(agg(value).alias("_n"))
     # At most (ranges + groups) rows: the offset window and join are tiny.
     earlier = Window.partitionBy(*group_cols).orderBy(range_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.withColumn("_offset", agg("_n").over(earlier)).drop("_n").select(
@@ -154,70 +71,37 @@ def _running_in_ranges(df, group_cols, order, value, how, name, range_col, n):
     return joined.withColumn(name, done).drop(range_col, "_local", "_offset")
 
 
-def _largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
-    """Row count of the largest group (one partially aggregated job)."""
-    return df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's checkpoint folder, so the sample
-    and every later read scan it instead of recomputing its lineage."""
+def _with_ranges(df: DataFrame, group_cols: Sequence[str], order, partitions: int | None) -> DataFrame:
+    """``df`` dealt out by (group, order), with each row's range in ``_range``,
+    written once to the session's checkpoint folder."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def _with_ranges(base: DataFrame, group_cols: Sequence[str], orders: list, n: int) -> DataFrame:
-    """Add ``_r{i}``, each row's range index under ``orders[i]``."""
-    keyed = base.withColumns({f"_k{i}": _key_struct(group_cols, o) for i, o in enumerate(orders)})
-    bounds = _range_bounds(keyed, [f"_k{i}" for i in range(len(orders))], n)
-    return keyed.withColumns(
-        {f"_r{i}": _range_index(keyed, f"_k{i}", bounds[i]) for i in range(len(orders))}
-    ).drop(*[f"_k{i}" for i in range(len(orders))])
+    dealt = df.repartitionByRange(_partitions(df, partitions), *[F.col(g) for g in group_cols], *_sort_columns(order))
+    return dealt.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _limit(small_group_rows: int | None) -> int:
-    return SMALL_GROUP_ROWS if small_group_rows is None else small_group_rows
-
-
-def _running_window(group_cols: Sequence[str], order) -> Window:
-    return Window.partitionBy(*group_cols).orderBy(*_sort_columns(order)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-
-
 def group_running_sums(
     df: DataFrame,
     group_cols: Sequence[str],
     orders: dict,
     weight: str | None = None,
     partitions: int | None = None,
-    small_group_rows: int | None = None,
 ) -> DataFrame:
     """For each ``name: order`` in ``orders``, add ``name`` = running sum of
     ``weight`` (1 per row when None) over the rows of each group up to and
     including this one.
 
-    When the largest group has at most ``small_group_rows`` rows, one task
-    per group is cheap and a plain window is used; otherwise the range
-    method above spreads every group over many tasks. With unique order keys inside a group this is an exact
+    With unique order keys inside a group this is an exact
     ROW_NUMBER (or a cumulative count); rows with equal keys share a range,
     so ties only need equal results, as for counts of equal values.
     """
-    n = _partitions(df, partitions)
-    names = list(orders)
     w = F.lit(1) if weight is None else F.col(weight)
-    if _largest_group(df, group_cols) <= _limit(small_group_rows):
-        return df.withColumns(
-            {nm: F.sum(w).over(_running_window(group_cols, orders[nm])).cast("bigint") for nm in names}
-        )
-    out = _with_ranges(_checkpointed(df), group_cols, [orders[nm] for nm in names], n)
-    for i, nm in enumerate(names):
-        out = _running_in_ranges(out, group_cols, orders[nm], w, "sum", nm, f"_r{i}", n)
-    return out
+    for name, order in orders.items():
+        df = _running_in_ranges(_with_ranges(df, group_cols, order, partitions), group_cols, order, w, "sum", name)
+    return df
 
 
 def group_running_max(
@@ -227,7 +111,6 @@ def group_running_max(
     value: Column,
     name: str,
     partitions: int | None = None,
-    small_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = max of ``value`` over the rows of each group up to and
     including this one in ``order`` (nulls skipped): a running
@@ -235,11 +118,7 @@ def group_running_max(
     group holds a large share of the rows. Rows tied on the whole order must
     not change the running max between them for the result to be exact.
     """
-    n = _partitions(df, partitions)
-    if _largest_group(df, group_cols) <= _limit(small_group_rows):
-        return df.withColumn(name, F.max(value).over(_running_window(group_cols, order)))
-    out = _with_ranges(_checkpointed(df), group_cols, [order], n)
-    return _running_in_ranges(out, group_cols, order, value, "max", name, "_r0", n)
+    return _running_in_ranges(_with_ranges(df, group_cols, order, partitions), group_cols, order, value, "max", name)
 
 
 def group_previous(
@@ -249,7 +128,6 @@ def group_previous(
     cols: Sequence[str],
     prefix: str = "prev_",
     partitions: int | None = None,
-    small_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` = value of ``c`` on the previous row of the group
     in ``order`` (null on a group's first row), as ``lag(c)`` over a window.
@@ -259,12 +137,8 @@ def group_previous(
     all distinct, so no task holds a whole group. Rows tied on the whole
     order must agree on ``cols`` for the result to be deterministic.
     """
-    n = _partitions(df, partitions)
-    if _largest_group(df, group_cols) <= _limit(small_group_rows):
-        w = Window.partitionBy(*group_cols).orderBy(*_sort_columns(order))
-        return df.withColumns({prefix + c: F.lag(c).over(w) for c in cols})
-    ranged = _with_ranges(_checkpointed(df), group_cols, [order], n)
-    numbered = _running_in_ranges(ranged, group_cols, order, F.lit(1), "sum", "_pos", "_r0", n)
+    ranged = _with_ranges(df, group_cols, order, partitions)
+    numbered = _running_in_ranges(ranged, group_cols, order, F.lit(1), "sum", "_pos")
     prev = numbered.select(
         *[F.col(g).alias(f"_pg{i}") for i, g in enumerate(group_cols)],
         (F.col("_pos") + 1).alias("_ppos"),
@@ -275,19 +149,18 @@ def group_previous(
     return joined.drop("_pos", "_ppos", *[f"_pg{i}" for i in range(len(group_cols))])
 
 
-def group_running_sum(df, group_cols, order, weight, name, partitions=None, small_group_rows=None) -> DataFrame:
+def group_running_sum(df, group_cols, order, weight, name, partitions=None) -> DataFrame:
     """Running sum of ``weight`` in ``order`` within each group (see above)."""
-    return group_running_sums(df, group_cols, {name: order}, weight, partitions, small_group_rows)
+    return group_running_sums(df, group_cols, {name: order}, weight, partitions)
 
 
-def group_row_number(df: DataFrame, group_cols: Sequence[str], order, name: str, partitions: int | None = None,
-                     small_group_rows: int | None = None) -> DataFrame:
+def group_row_number(df: DataFrame, group_cols: Sequence[str], order, name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row within its group.
 
     ``order`` must be a total order within a group (end it with a unique
     column) for the numbering to be deterministic.
     """
-    return group_running_sums(df, group_cols, {name: order}, None, partitions, small_group_rows)
+    return group_running_sums(df, group_cols, {name: order}, None, partitions)
 
 
 def window_row_number(df: DataFrame, group_cols: Sequence[str], order, name: str) -> DataFrame:

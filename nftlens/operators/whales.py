@@ -281,7 +281,7 @@ def whale_counterparties(trades: DataFrame, whales: DataFrame, k: int = 5) -> Da
             )
         ),
     )
-    w = F.broadcast(whales.select("date", F.col("address").alias("whale")).distinct())
+    w = whales.select("date", F.col("address").alias("whale")).distinct()
     pairs = legs.join(w, ["date", "whale"], "left_semi").groupBy("date", "whale", "counterparty").agg(
         F.sum("usd").cast(USD_SUM).alias("usd"), F.count(F.lit(1)).alias("trades")
     )

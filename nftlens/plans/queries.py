@@ -184,7 +184,7 @@ def wallet_daily_ranks(spark, root):
 def top_trader_lists(spark, root, since: dt.date = params.SINCE):
     """Top-seller and top-buyer lists since a day, duplicates kept."""
     t = _t(spark, root)
-    return WH.top_trader_lists(WH.daily_whales(t.nft_trades, t.blacklist), since)
+    return WH.top_trader_lists(WH.daily_whales(WH.trades_since(t.nft_trades, since), t.blacklist), since)
 
 
 def whale_streaks(spark, root):

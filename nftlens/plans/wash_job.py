@@ -15,7 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nftlens.functions.columns import utc_date
 from nftlens.operators.wash import merge_blacklist, wash_pairs
+from nftlens.session import checkpoint_dir
 from nftlens.sources.sinks import replace_partitions
 
 
@@ -25,13 +27,15 @@ def run_monthly_wash_trades(spark: SparkSession, trades: DataFrame, blacklist: D
     merged blacklist ``<warehouse>/blacklist/snapshot=<snapshot>``; returns
     the merged blacklist as written. ``month=None`` backfills every month:
     new wallets then take their earliest month."""
-    pairs = wash_pairs(trades, month, min_trades)
+    checkpoint_dir(spark)
+    pairs = wash_pairs(trades, month, min_trades).checkpoint()
     loc = os.path.join(warehouse, "wash_pairs")
-    months = None
+    # Months that have no pairs any more are cleared, too.
+    months = trades.select(F.trunc(utc_date("block_time"), "month").alias("start_date")).distinct()
     if month is not None:
         months = spark.createDataFrame([(month,)], "start_date date")
     replace_partitions(spark, pairs.withColumn("start_date", F.col("start_date").cast("string")), loc, "start_date",
-                       replaced=None if months is None else months.select(F.col("start_date").cast("string")))
+                       replaced=months.select(F.col("start_date").cast("string")))
     merged = merge_blacklist(blacklist, pairs)
     out = os.path.join(warehouse, "blacklist")
     replace_partitions(spark, merged.withColumn("snapshot", F.lit(snapshot)), out, "snapshot")

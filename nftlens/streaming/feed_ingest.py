@@ -8,7 +8,8 @@ higher attempt arrived first. When the choice is readable the batch's typed
 complete rows replace its rows in the load table, and its charge replaces
 its row in the charge table, so each batch is charged once, for the
 response finally loaded. Batches whose chosen response is unreadable load
-nothing and keep their old warehouse rows.
+nothing and keep their old warehouse rows; what a response that was chosen
+before had loaded and charged is taken back.
 """
 
 from __future__ import annotations
@@ -42,11 +43,11 @@ def _on_batch(spark: SparkSession, out: str):
         touched = log.where(F.col("_batch") == batch_id).select("batch_id").distinct()
         responses = log.drop("_batch").join(touched, "batch_id", "left_semi")
         rows, loaded = loaded_batch_rows(responses)
-        replace_partitions(spark, rows, loads_loc, "batch_id", replaced=loaded)
+        replace_partitions(spark, rows, loads_loc, "batch_id", replaced=touched)
         charges = FD.batch_charges(responses)
-        replace_partitions(spark, charges.select("account", "credits", "batch_id"), charges_loc, "batch_id")
+        replace_partitions(spark, charges.select("account", "credits", "batch_id"), charges_loc, "batch_id", replaced=touched)
         # Mark every loaded batch, also those loaded with no rows.
-        replace_partitions(spark, loaded.withColumn("loaded", F.lit(True)), os.path.join(out, "loaded"), "batch_id")
+        replace_partitions(spark, loaded.withColumn("loaded", F.lit(True)), os.path.join(out, "loaded"), "batch_id", replaced=touched)
 
     return handle
 

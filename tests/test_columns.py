@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from nftlens.functions.columns import coerce_numeric, credits_half_even, json_number_text, utc_date
+from nftlens.functions.columns import coerce_numeric, credits_half_even, utc_date
 
 
 def test_coerce_numeric(spark):
@@ -19,14 +19,6 @@ def test_credits_round_half_to_even(spark):
     assert [r[0] for r in df.select(credits_half_even("v")).collect()] == [0, 0, 2, 2, 3, 0]
 
 
-def test_json_number_text(spark):
-    df = spark.createDataFrame([(v,) for v in ["2.44780952E-4", "65.575884", "1.0E7", "12345678901234567890123456789012345678901234567890123456789012345678901234567", "x"]], "v string")
-    assert [r[0] for r in df.select(json_number_text("v")).collect()] == [
-        "0.000244780952", "65.575884", "10000000.0",
-        "12345678901234567890123456789012345678901234567890123456789012345678901234567", "x",
-    ]
-
-
 def test_utc_date_ignores_session_zone(spark):
     t = dt.datetime(2024, 1, 31, 23, 30, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(t,)], "t timestamp")

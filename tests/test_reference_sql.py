@@ -23,16 +23,13 @@ def test_query_matches_reference_sql(spark, data_dir, name, scale):
     assert norm_rows(df.collect()) == norm_rows(expected)
 
 
-# Queries whose ordering work is spread by range over many tasks once a group
-# is large; here every group counts as large, so the spread form is checked.
+# Queries whose ordering work is spread by range over many tasks, on rows with
+# nulls, repeated rows and repeated keys.
 SPREAD = ["round_trip_trades", "token_flip_profit", "trade_lineage_graph", "wallet_daily_ranks"]
 
 
 @pytest.mark.parametrize("name", [n for n in SPREAD if n in SQL])
-def test_spread_form_matches_reference_sql(spark, data_dir, name, monkeypatch):
-    from nftlens.operators import ranking
-
-    monkeypatch.setattr(ranking, "SMALL_GROUP_ROWS", 0)
+def test_spread_form_matches_reference_sql(spark, data_dir, name):
     root = os.path.join(data_dir, "odd")
     df = getattr(Q, name)(spark, root)
     cols, expected = duck_rows(root, SQL[name])
