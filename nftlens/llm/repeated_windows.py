@@ -9,7 +9,9 @@ After each pass, suffixes that are alone with their digits drop out:
    so one row stands for about 85 suffixes.
 2. The anchor's whole surroundings, that is, all windows that share it. If they
    occur twice, so do all windows in them.
-3. The window itself, for surroundings that differ somewhere.
+3. For surroundings that differ somewhere, parts of eight windows: first what all
+   eight share, then the whole part.
+4. The window itself, for parts that differ.
 
 Groups that are left after the last pass are exactly the repeated windows. Each
 pass is a count by hash, so a passage that millions of texts share costs each
@@ -27,7 +29,7 @@ from nftlens.functions.workers import ship_by_value
 from nftlens.llm.common import stored
 from nftlens.llm.encoding import slices
 
-WINDOW, ANCHOR = 200, 32
+WINDOW, ANCHOR, PART = 200, 32, 8
 PLACE_BITS = 30
 DIGITS = np.random.default_rng(200).integers(1, 1 << 63, 256, np.uint64)
 
@@ -39,20 +41,27 @@ def joined_hash(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all anchors and all windows of ``data``, by their start."""
+def string_hashes(data: np.ndarray) -> dict[int, np.ndarray]:
+    """Hashes of all strings of 2, 4, .. 128 bytes in ``data``, and of all windows, by their start."""
     h, size, kept = DIGITS[data], 1, {}
     while size < 128:
         h, size = joined_hash(h[:-size], h[size:]), size * 2
         kept[size] = h
     n = len(data) - WINDOW + 1
-    return kept[ANCHOR], joined_hash(joined_hash(h[:n], kept[64][128 : 128 + n]), kept[8][192 : 192 + n])
+    kept[WINDOW] = joined_hash(joined_hash(h[:n], kept[64][128 : 128 + n]), kept[8][192 : 192 + n])
+    return kept
+
+
+def stretch_hash(whole: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of all text in the windows from ``first`` to ``last``, which touch or overlap."""
+    return joined_hash(whole[first], whole[last] + (last - first).astype(np.uint64)).view(np.int64)
 
 
 def anchors(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     """Stretches of windows with one anchor, of texts that end at ``ends``:
-    first window, number of windows, hash of the anchor and of them all."""
-    small, whole = window_hashes(data)
+    first window, number of windows, place and hash of the anchor, hash of all."""
+    hashes = string_hashes(data)
+    small, whole = hashes[ANCHOR], hashes[WINDOW]
     span = WINDOW - ANCHOR + 1
     order = (small >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | np.arange(len(small), dtype=np.uint64)
     blocks = np.append(order, np.full(-len(order) % span, ~np.uint64(0))).reshape(-1, span)
@@ -65,8 +74,45 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     new = inside & np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1]))
     first = np.flatnonzero(new)
     last = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True))
-    return {"first": first, "n": last - first + 1, "anchor": small[place[first]].view(np.int64),
-            "around": joined_hash(whole[first], whole[last] + (last - first).astype(np.uint64)).view(np.int64)}
+    return {"first": first, "n": last - first + 1, "place": place[first], "core": small[place[first]].view(np.int64),
+            "around": stretch_hash(whole, first, last)}
+
+
+def parts(data: np.ndarray, first: np.ndarray, n: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
+    """The stretches cut into parts of up to PART windows, at fixed distances
+    from their anchors, so that equal windows lie in parts with equal cores."""
+    shift = (first - place) % PART
+    counts = (shift + n + PART - 1) // PART
+    of = np.repeat(np.arange(len(first)), counts)
+    start = (first - shift)[of] + PART * (np.arange(len(of)) - (np.cumsum(counts) - counts)[of])
+    a, b = np.maximum(start, first[of]), np.minimum(start + PART, (first + n)[of]) - 1
+    hashes = string_hashes(data)
+    # The bytes that all windows of a full part share, by two strings that overlap.
+    core = joined_hash(hashes[128][start + PART - 1], hashes[128][start + WINDOW - 128])
+    return {"first": a, "n": b - a + 1, "place": a, "core": core.view(np.int64), "around": stretch_hash(hashes[WINDOW], a, b)}
+
+
+def windows(data: np.ndarray, first: np.ndarray, n: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
+    """Every window of the stretches by itself."""
+    at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+    window = string_hashes(data)[WINDOW][at].view(np.int64)
+    return {"first": at, "n": np.ones_like(at), "place": at, "core": window, "around": window}
+
+
+STRETCHES = "row long, first long, n long, place long, core long, around long"
+
+
+def one_pass(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of STRETCHES: those that occur again as a whole, and one place of each
+    kind of those that share only their core, gathered by row."""
+    found = stored(found)
+    shared = found.groupBy("core").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("core")
+    kinds = stored(found.join(shared, "core").groupBy("core", "around").agg(
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "first", "n", "place")).alias("one")))
+    whole = found.join(kinds.where("times > 1").select("core", "around"), ["core", "around"], "left_semi").select("row", "first", "n")
+    mixed = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("core")
+    return whole, kinds.join(mixed, "core", "left_semi").select("one.*").groupBy("row").agg(
+        F.collect_list(F.struct("first", "n", "place")).alias("open"))
 
 
 def repeated_starts(rows: DataFrame) -> DataFrame:
@@ -82,28 +128,25 @@ def repeated_starts(rows: DataFrame) -> DataFrame:
                     ends = np.cumsum(sizes)
                     found = anchors(np.frombuffer(b"".join(texts[a:b]), np.uint8), ends)
                     text = np.searchsorted(ends, found["first"], side="right")
-                    found["first"] = found["first"] - (ends - sizes)[text]
+                    for k in ("first", "place"):
+                        found[k] = found[k] - (ends - sizes)[text]
                     yield pd.DataFrame({"row": batch["row"].to_numpy()[a + text], **found})
 
-    found = stored(rows.select("row", "text").mapInPandas(find, "row long, first long, n long, anchor long, around long"))
-    shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
-    groups = stored(found.join(shared, "anchor").groupBy("anchor", "around").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "first", "n")).alias("one")))
-    whole = found.join(groups.where("times > 1").select("anchor", "around"), ["anchor", "around"]).select("row", "first", "n")
-    mixed = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    # One place of each surroundings stands for the others.
-    open_ = groups.join(mixed, "anchor").select("one.*").groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("open"))
-
-    def hashes(batches):
-        for batch in batches:
-            for row, text, open_ in zip(batch["row"], batch["text"], batch["open"]):
-                whole = window_hashes(np.frombuffer(text.encode(), np.uint8))[1]
-                at = np.concatenate([np.arange(o["first"], o["first"] + o["n"]) for o in open_])
-                yield pd.DataFrame({"row": row, "first": at, "window": whole[at].view(np.int64)})
-
-    windows = stored(rows.select("row", "text").join(open_, "row").mapInPandas(hashes, "row long, first long, window long"))
-    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("window")
-    return whole.unionByName(windows.join(again, "window").select("row", "first", F.lit(1).cast("long").alias("n")))
+    def finer(cut):
+        def run(batches):
+            for batch in batches:
+                for row, text, open_ in zip(batch["row"], batch["text"], batch["open"]):
+                    columns = (np.fromiter((o[k] for o in open_), np.int64, len(open_)) for k in ("first", "n", "place"))
+                    yield pd.DataFrame({"row": row, **cut(np.frombuffer(text.encode(), np.uint8), *columns)})
+
+        return run
+
+    texts = rows.select("row", "text")
+    whole, open_ = one_pass(texts.mapInPandas(find, STRETCHES))
+    for cut in (parts, windows):
+        more, open_ = one_pass(texts.join(open_, "row").mapInPandas(finer(cut), STRETCHES))
+        whole = whole.unionByName(more)
+    return whole
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
