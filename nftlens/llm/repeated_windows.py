@@ -78,7 +78,7 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
             "around": stretch_hash(whole, first, last)}
 
 
-def parts(data: np.ndarray, first: np.ndarray, n: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
+def parts(data: np.ndarray, ends: np.ndarray, first: np.ndarray, n: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
     """The stretches cut into parts of up to PART windows, at fixed distances
     from their anchors, so that equal windows lie in parts with equal cores."""
     shift = (first - place) % PART
@@ -92,7 +92,7 @@ def parts(data: np.ndarray, first: np.ndarray, n: np.ndarray, place: np.ndarray)
     return {"first": a, "n": b - a + 1, "place": a, "core": core.view(np.int64), "around": stretch_hash(hashes[WINDOW], a, b)}
 
 
-def windows(data: np.ndarray, first: np.ndarray, n: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
+def windows(data: np.ndarray, ends: np.ndarray, first: np.ndarray, n: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
     """Every window of the stretches by itself."""
     at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
     window = string_hashes(data)[WINDOW][at].view(np.int64)
@@ -104,47 +104,58 @@ STRETCHES = "row long, first long, n long, place long, core long, around long"
 
 def one_pass(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Of STRETCHES: those that occur again as a whole, and one place of each
-    kind of those that share only their core, gathered by row."""
+    kind of those that share only their core, gathered by row.
+
+    No grouping follows a join by core, so Spark may split a core that very
+    many texts share among tasks.
+    """
     found = stored(found)
-    shared = found.groupBy("core").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("core")
-    kinds = stored(found.join(shared, "core").groupBy("core", "around").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "first", "n", "place")).alias("one")))
-    whole = found.join(kinds.where("times > 1").select("core", "around"), ["core", "around"], "left_semi").select("row", "first", "n")
+    # All four values come from the same place, whichever is seen first.
+    kinds = stored(found.groupBy("core", "around").agg(
+        F.count(F.lit(1)).alias("times"), *[F.first(c).alias(c) for c in ("row", "first", "n", "place")]))
+    again = kinds.where("times > 1").select("core", "around")
     mixed = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("core")
-    return whole, kinds.join(mixed, "core", "left_semi").select("one.*").groupBy("row").agg(
-        F.collect_list(F.struct("first", "n", "place")).alias("open"))
+    return (found.join(again, ["core", "around"], "left_semi").select("row", "first", "n"),
+            by_row(kinds.join(mixed, "core", "left_semi"), "first", "n", "place"))
+
+
+def by_row(stretches: DataFrame, *columns: str) -> DataFrame:
+    """Each row's values as one array per column, in the same order."""
+    all_ = stretches.groupBy("row").agg(F.collect_list(F.struct(*columns)).alias("all"))
+    return all_.select("row", *[F.col("all")[c].alias(c) for c in columns])
 
 
 def repeated_starts(rows: DataFrame) -> DataFrame:
     """(row, first, n): stretches of windows in ``rows(row, text)`` that occur
     elsewhere, too."""
 
-    def find(batches):
-        for batch in batches:
-            texts = [("" if t is None else t).encode() for t in batch["text"]]
-            for a, b in slices(texts):
-                sizes = np.fromiter(map(len, texts[a:b]), np.int64, b - a)
-                if sizes.sum() >= WINDOW:
+    def cut_by(cut):
+        """Run ``cut(bytes, ends, stretches)`` on the joined texts of a slice; places count from each text's start."""
+        def run(batches):
+            for batch in batches:
+                texts = [("" if t is None else t).encode() for t in batch["text"]]
+                row = batch["row"].to_numpy()
+                for a, b in slices(texts):
+                    sizes = np.fromiter(map(len, texts[a:b]), np.int64, b - a)
+                    if sizes.sum() < WINDOW:
+                        continue
                     ends = np.cumsum(sizes)
-                    found = anchors(np.frombuffer(b"".join(texts[a:b]), np.uint8), ends)
+                    given = {}
+                    if "first" in batch:
+                        begins = np.repeat(ends - sizes, [len(x) for x in batch["first"].iloc[a:b]])
+                        given = {k: np.concatenate(batch[k].iloc[a:b].to_list()) + (begins if k != "n" else 0) for k in ("first", "n", "place")}
+                    found = cut(np.frombuffer(b"".join(texts[a:b]), np.uint8), ends, **given)
                     text = np.searchsorted(ends, found["first"], side="right")
                     for k in ("first", "place"):
                         found[k] = found[k] - (ends - sizes)[text]
-                    yield pd.DataFrame({"row": batch["row"].to_numpy()[a + text], **found})
-
-    def finer(cut):
-        def run(batches):
-            for batch in batches:
-                for row, text, open_ in zip(batch["row"], batch["text"], batch["open"]):
-                    columns = (np.fromiter((o[k] for o in open_), np.int64, len(open_)) for k in ("first", "n", "place"))
-                    yield pd.DataFrame({"row": row, **cut(np.frombuffer(text.encode(), np.uint8), *columns)})
+                    yield pd.DataFrame({"row": row[a + text], **found})
 
         return run
 
     texts = rows.select("row", "text")
-    whole, open_ = one_pass(texts.mapInPandas(find, STRETCHES))
+    whole, open_ = one_pass(texts.mapInPandas(cut_by(anchors), STRETCHES))
     for cut in (parts, windows):
-        more, open_ = one_pass(texts.join(open_, "row").mapInPandas(finer(cut), STRETCHES))
+        more, open_ = one_pass(texts.join(open_, "row").mapInPandas(cut_by(cut), STRETCHES))
         whole = whole.unionByName(more)
     return whole
 
@@ -158,24 +169,24 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = stored(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")))
-    starts = repeated_starts(rows).groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("found"))
+    starts = by_row(repeated_starts(rows), "first", "n")
 
     def cut(batches):
         for batch in batches:
             out = []
-            for doc_id, text, found in zip(batch["doc_id"].astype(object), batch["text"], batch["found"]):
+            for doc_id, text, first, n in zip(batch["doc_id"].astype(object), batch["text"], batch["first"], batch["n"]):
                 data = np.frombuffer((text or "").encode(), np.uint8)
                 change = np.zeros(len(data) + 2, np.int64)
-                for f in found if found is not None else ():
-                    change[f["first"] + 1] += 1
-                    change[f["first"] + f["n"] + WINDOW] -= 1
+                if first is not None:
+                    np.add.at(change, first + 1, 1)
+                    np.add.at(change, first + n + WINDOW, -1)
                 gone = np.cumsum(change) > 0
                 edges = np.flatnonzero(gone[1:] != gone[:-1])
                 out.append((None if pd.isna(doc_id) else doc_id, len(data), list(zip(edges[::2].tolist(), edges[1::2].tolist())),
                             data[~gone[1:-1]].tobytes()))
             yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "spans", "kept"]).astype({"doc_id": object})
 
-    return rows.join(starts, "row", "left").select("doc_id", "text", "found").mapInPandas(
+    return rows.join(starts, "row", "left").select("doc_id", "text", "first", "n").mapInPandas(
         cut, f"doc_id {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
