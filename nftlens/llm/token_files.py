@@ -41,24 +41,27 @@ def compress(ids: np.ndarray, lengths: np.ndarray, frequent: int = FREQUENT) ->
     first = symbol = int(seq.max(initial=0)) + 1
     sizes = np.ones(0, np.int64)
     levels, lefts, rights = [], [], []
-    while len(seq) > 1:
-        codes = seq[:-1] << 32 | seq[1:]
-        codes[last[:-1]] = -1
+    # Places whose pair may be frequent: at first all; later those beside a new
+    # symbol or left over, since any other pair only gets rarer.
+    open_ = np.flatnonzero(~last)
+    while len(open_):
+        codes = seq[open_] << 32 | seq[open_ + 1]
         ordered = np.sort(codes)
-        starts = np.flatnonzero(np.diff(ordered, prepend=-2))
-        pairs = ordered[starts][(np.diff(np.append(starts, len(ordered))) >= frequent) & (ordered[starts] >= 0)]
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        pairs = ordered[starts][np.diff(np.append(starts, len(ordered))) >= frequent]
         if not len(pairs):
             break
         which = np.minimum(np.searchsorted(pairs, codes), len(pairs) - 1)
-        at = np.flatnonzero(pairs[which] == codes)
+        found = pairs[which] == codes
+        left_over, which = open_[found], which[found]
         # Of neighbouring pairs that overlap, every other one is replaced.
-        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run) % 2 == 0]
-        used = np.bincount(which[at], minlength=len(pairs))
-        at = at[used[which[at]] >= frequent // 2]
+        run = np.maximum.accumulate(np.where(np.diff(left_over, prepend=-2) > 1, np.arange(len(left_over)), 0))
+        take = (np.arange(len(left_over)) - run) % 2 == 0
+        take &= np.bincount(which[take], minlength=len(pairs))[which] >= frequent // 2
+        at = left_over[take]
         if not len(at):
             break
-        rules, rule = np.unique(which[at], return_inverse=True)
+        rules, rule = np.unique(which[take], return_inverse=True)
         left, right = pairs[rules] >> 32, pairs[rules] & 0xFFFFFFFF
         size = lambda s: np.where(s < first, 1, np.append(sizes, 1)[np.maximum(s - first, 0).clip(max=len(sizes))])
         sizes = np.concatenate((sizes, size(left) + size(right)))
@@ -68,9 +71,12 @@ def compress(ids: np.ndarray, lengths: np.ndarray, frequent: int = FREQUENT) ->
         seq[at] = symbol + rule
         symbol += len(rules)
         last[at] = last[at + 1]
-        keep = np.ones(len(seq), bool)
+        keep, near = np.ones(len(seq), bool), np.zeros(len(seq), bool)
         keep[at + 1] = False
-        seq, last = seq[keep], last[keep]
+        near[left_over] = True
+        seq, last, near = seq[keep], last[keep], near[keep]
+        near[:-1] |= seq[1:] >= symbol - len(rules)
+        open_ = np.flatnonzero(near & ~last)
     ends = np.flatnonzero(last) + 1
     counts = np.zeros(len(lengths), np.int64)
     counts[lengths > 0] = np.diff(ends, prepend=0)
