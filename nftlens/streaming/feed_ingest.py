@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from nftlens.operators.metering import usage_update
 from nftlens.plans.ingest import TRADE_TABLE_COLUMNS, loaded_batch_rows
-from nftlens.schemas import FEED_RESPONSES
+from nftlens.schemas import FEED_RESPONSES, NFT_TRADES
 from nftlens.sources import feed as FD
 from nftlens.sources import paths
 from nftlens.sources.sinks import replace_partitions
@@ -69,19 +69,20 @@ def warehouse_view(spark: SparkSession, trades: DataFrame, out: str) -> DataFram
     loaded_loc = os.path.join(out, "loaded")
     if not paths.exists(spark, loaded_loc):
         return trades.select(*TRADE_TABLE_COLUMNS)
-    loaded = spark.read.parquet(loaded_loc).select("batch_id")
+    # Schemas are given: every partition may have been cleared.
+    loaded = spark.read.schema("loaded boolean, batch_id string").parquet(loaded_loc).select("batch_id")
     kept = trades.join(loaded, "batch_id", "left_anti").select(*TRADE_TABLE_COLUMNS)
     loads_loc = os.path.join(out, "loads")
     if not paths.exists(spark, loads_loc):
         return kept
-    return kept.unionByName(spark.read.parquet(loads_loc).select(*TRADE_TABLE_COLUMNS))
+    return kept.unionByName(spark.read.schema(NFT_TRADES).parquet(loads_loc).select(*TRADE_TABLE_COLUMNS))
 
 
 def ledger_view(spark: SparkSession, ledger: DataFrame, out: str) -> DataFrame:
     loc = os.path.join(out, "charges")
     if not paths.exists(spark, loc):
         return ledger
-    return usage_update(ledger, spark.read.parquet(loc))
+    return usage_update(ledger, spark.read.schema("account string, credits bigint, batch_id string").parquet(loc))
 
 
 def run_to_end(spark: SparkSession, source: str, trades: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams over out-of-order files, stopped and resumed, equal the batch results."""
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -84,3 +86,27 @@ def test_feed_stream_prefers_lowest_attempt(spark, data_dir):
     feed_ingest.start(spark, src, out, out + "-ck", files_per_trigger=1).awaitTermination()
     got = feed_ingest.warehouse_view(spark, t.nft_trades, out)
     assert same(got, ingested_trades(t.nft_trades, spark.read.schema(FEED_RESPONSES).parquet(src)))
+
+
+def test_feed_stream_takes_back_a_batch_that_became_unreadable(spark):
+    """Attempt 2 lands readable; after a stop, attempt 1 lands unreadable (both made up for the test)."""
+    root = tempfile.mkdtemp(prefix="nftlens-feedstream-")
+    src, out = os.path.join(root, "src"), os.path.join(root, "out")
+    row = {"block_time": "2024-03-28 01:00:00.000 UTC", "number_of_items": 1, "amount_original": 0.5, "amount_usd": 9, "token_id": "1",
+           "buyer": "a", "seller": "b", "market": "m", "trade_category": "Buy", "trade_type": "Single Item Trade", "blockchain": "ethereum",
+           "currency_symbol": "ETH", "nft_contract_address": "c"}
+    body = json.dumps({"result": {"rows": [row], "metadata": {"datapoint_count": 2000}}})
+    ledger = spark.createDataFrame([("k1", "o", 10), ("k2", "o", 20)], "address string, owner string, usage bigint")
+    old = spark.createDataFrame([], NFT_TRADES)
+
+    def land(attempt, text):
+        at = dt.datetime(2024, 3, 28, 5, attempt, tzinfo=dt.timezone.utc)
+        values = {"batch_id": "2024-03-28/s0000", "attempt": attempt, "account": f"k{attempt}", "status": 200, "fetched_at": at, "body": text}
+        spark.createDataFrame([tuple(values[f.name] for f in FEED_RESPONSES)], FEED_RESPONSES).coalesce(1).write.mode("append").parquet(src)
+        feed_ingest.start(spark, src, out, out + "-ck").awaitTermination()
+        return (feed_ingest.warehouse_view(spark, old, out).count(),
+                {r.address: r.usage for r in feed_ingest.ledger_view(spark, ledger, out).collect()})
+
+    loaded, usage = land(2, body)
+    assert loaded == 1 and usage["k2"] > 20 and usage["k1"] == 10
+    assert land(1, "<html>") == (0, {"k1": 10, "k2": 20})
