@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nftlens.functions.columns import coerce_numeric
+from nftlens.functions.columns import coerce_numeric, utc_date
 from nftlens.sources.pages import cursor_chains, reached_pages, runs_only
 
 ITEMS_SCHEMA = "struct<collections: array<map<string,string>>>"
@@ -145,7 +145,8 @@ def contract_owner_snapshot(owner_pages: DataFrame, run: dt.date, run_time: dt.d
 
 
 def collection_owner_counts(owner_pages: DataFrame) -> DataFrame:
-    """Per contract and run: reached pages, listed and distinct owners, completeness."""
+    """Per contract and run: reached pages, listed and distinct owners,
+    completeness. A fetch without a first page has zeros."""
     pages = reached_pages(owner_pages, "contract", "owners")
     listed = pages.select(
         "run_date", "key", "page_no", "stop_reason",
@@ -162,11 +163,13 @@ def collection_owner_counts(owner_pages: DataFrame) -> DataFrame:
         .groupBy("run_date", "key")
         .agg(F.count_distinct("o").alias("owners"))
     )
-    return per_fetch.join(distinct_owners, ["run_date", "key"], "left").select(
+    fetches = owner_pages.select(utc_date("fetched_at").alias("run_date"), F.col("contract").alias("key")).distinct()
+    counted = fetches.join(per_fetch, ["run_date", "key"], "left").join(distinct_owners, ["run_date", "key"], "left")
+    return counted.select(
         "run_date",
         F.col("key").alias("contract"),
-        "pages",
-        "listed",
+        F.coalesce("pages", F.lit(0)).alias("pages"),
+        F.coalesce("listed", F.lit(0).cast("bigint")).alias("listed"),
         F.coalesce("owners", F.lit(0)).cast("bigint").alias("owners"),
         F.coalesce("complete", F.lit(False)).alias("complete"),
     )

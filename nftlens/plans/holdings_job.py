@@ -2,9 +2,11 @@
 
 Top sellers and top buyers since a day are read from the whale table; each
 wallet is fetched once per run, even when listed on several days or on
-both sides. The collections on its reached pages are parsed and written to
-the seller and buyer holdings tables, tagged with a snapshot time of the
-run time minus one day.
+both sides. With a transport, the job fetches the wallets itself and lands
+their pages, whatever their status, before it parses them. The collections on
+the reached pages are written to the seller and buyer holdings tables, tagged
+with a snapshot time of the run time minus one day. A rerun replaces the run's
+own partitions.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 from nftlens.operators import holdings as H
 from nftlens.operators.whales import top_buyers, top_sellers
 from nftlens.session import checkpoint_dir
+from nftlens.sources.fetch import Transport, paged_fetch
 from nftlens.sources.pages import fetch_failure_report, runs_only
-from nftlens.sources.sinks import append_json_columns
+from nftlens.sources.sinks import json_columns, replace_partitions
 
 SNAPSHOT_LAG = dt.timedelta(days=1)
 JSON_COLUMNS = ["opensea_floor_price", "contract", "display_nft", "image"]
@@ -48,14 +51,44 @@ def whale_holdings_snapshot(whales: DataFrame, holding_pages: DataFrame, since:
     return H.stamp_snapshot(rows, run_time, SNAPSHOT_LAG)
 
 
-def run_whale_holdings(spark: SparkSession, whales: DataFrame, holding_pages: DataFrame, since: dt.date,
-                       run: dt.date, run_time: dt.datetime, warehouse: str, k: int = 100) -> DataFrame:
-    """Append seller rows to ``seller_holdings`` and buyer rows to
-    ``buyer_holdings``; returns the failed fetches of the run."""
-    snap = whale_holdings_snapshot(whales, holding_pages, since, run, run_time, k, full=True)
+def land_holding_pages(spark: SparkSession, wallets: DataFrame, transport: Transport, run_time: dt.datetime,
+                       warehouse: str) -> DataFrame:
+    """Fetch every one of ``wallets(owner_address)`` and write all pages to
+    ``<warehouse>/holding_pages``; returns the run's pages as written.
+
+    Pages carry the run's time, so a fetch that lasts past midnight stays one run.
+    """
+    loc = os.path.join(warehouse, "holding_pages")
+    run = str(run_time.astimezone(dt.timezone.utc).date())
+    pages = paged_fetch(wallets, transport, "owner_address").select(
+        F.col("key").alias("owner_address"), "request_cursor", "status", F.lit(run_time).alias("fetched_at"), "body", F.lit(run).alias("run"))
+    replace_partitions(spark, pages, loc, "run")
+    return spark.read.schema(pages.schema).parquet(loc).where(F.col("run") == run).drop("run")
+
+
+def run_whale_holdings(spark: SparkSession, whales: DataFrame, holding_pages: DataFrame | None, since: dt.date,
+                       run: dt.date, run_time: dt.datetime, warehouse: str, k: int = 100,
+                       transport: Transport | None = None) -> DataFrame:
+    """Replace run ``run`` in ``seller_holdings`` and ``buyer_holdings``;
+    returns the listed wallets whose fetch failed or is absent.
+
+    Pages come from ``holding_pages`` or, with a ``transport``, from a fetch of
+    the listed wallets at ``run_time``, whose UTC date must then be ``run``.
+    """
+    checkpoint_dir(spark)
+    wallets = listed_wallets(whales, since, k).select(F.col("address").alias("owner_address")).distinct().checkpoint()
+    if transport is not None:
+        if run_time.astimezone(dt.timezone.utc).date() != run:
+            raise ValueError("a fetching run is named by the UTC date of its run_time")
+        holding_pages = land_holding_pages(spark, wallets, transport, run_time, warehouse)
+    snap = whale_holdings_snapshot(whales, holding_pages, since, run, run_time, k, full=True).checkpoint()
+    this_run = spark.createDataFrame([(str(run),)], "run string")
     for side in ("seller", "buyer"):
-        rows = snap.where(F.col("side") == side).drop("side")
-        append_json_columns(rows, os.path.join(warehouse, f"{side}_holdings"), JSON_COLUMNS + ["extra"])
-    scoped = runs_only(holding_pages, [run])
-    empty_owner_pages = scoped.limit(0).withColumnRenamed("owner_address", "contract")
-    return fetch_failure_report(scoped, empty_owner_pages)
+        rows = json_columns(snap.where(F.col("side") == side).drop("side"), JSON_COLUMNS + ["extra"])
+        replace_partitions(spark, rows.withColumn("run", F.lit(str(run))), os.path.join(warehouse, f"{side}_holdings"), "run", replaced=this_run)
+    scoped = runs_only(holding_pages, [run]).join(wallets, "owner_address", "left_semi")
+    failed = fetch_failure_report(scoped, scoped.limit(0).withColumnRenamed("owner_address", "contract"))
+    absent = wallets.join(scoped, "owner_address", "left_anti").select(
+        F.lit("holdings").alias("source"), F.lit(run).alias("run_date"), F.col("owner_address").alias("key"), F.lit(0).alias("pages"),
+        F.lit(None).cast("int").alias("last_status"), F.lit("no_first_page").alias("stop_reason"))
+    return failed.unionByName(absent)

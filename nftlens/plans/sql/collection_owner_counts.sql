@@ -41,6 +41,8 @@ listed AS (
 ),
 pc AS (SELECT run_date, key, COUNT(*) AS pages, bool_or(stop_reason = 'end') AS complete FROM chain GROUP BY ALL),
 lc AS (SELECT run_date, contract AS key, COUNT(owner_address) AS listed, COUNT(DISTINCT owner_address) AS owners FROM listed GROUP BY ALL)
-SELECT pc.run_date, pc.key AS contract, CAST(pc.pages AS INTEGER) AS pages, COALESCE(lc.listed, 0) AS listed,
-       COALESCE(lc.owners, 0) AS owners, pc.complete
-FROM pc LEFT JOIN lc ON pc.run_date = lc.run_date AND pc.key = lc.key
+SELECT f.run_date, f.key AS contract, CAST(COALESCE(pc.pages, 0) AS INTEGER) AS pages, COALESCE(lc.listed, 0) AS listed,
+       COALESCE(lc.owners, 0) AS owners, COALESCE(pc.complete, false) AS complete
+FROM (SELECT DISTINCT run_date, key FROM req) f
+LEFT JOIN pc ON pc.run_date = f.run_date AND pc.key = f.key
+LEFT JOIN lc ON lc.run_date = f.run_date AND lc.key = f.key

@@ -44,24 +44,17 @@ def next_cursor(body: str) -> str | None:
     return cursor if isinstance(cursor, str) and cursor else None
 
 
-def fetch_pages(key: str, transport: Transport, max_pages: int | None = None) -> list[tuple]:
+def fetch_pages(key: str, transport: Transport) -> Iterator[tuple]:
     """Every page of one key, following cursors until they end or repeat."""
-    out = []
     sent = set()
     cursor = None
-    page_no = 0
-    while max_pages is None or page_no < max_pages:
+    while True:
         status, body = transport(key, cursor)
-        out.append((key, page_no, cursor, int(status), dt.datetime.now(dt.timezone.utc), body))
+        yield key, len(sent), cursor, int(status), dt.datetime.now(dt.timezone.utc), body
         sent.add(cursor)
-        if status != 200:
-            break
-        nxt = next_cursor(body)
-        if nxt is None or nxt in sent:
-            break
-        cursor = nxt
-        page_no += 1
-    return out
+        cursor = next_cursor(body) if status == 200 else None
+        if cursor is None or cursor in sent:
+            return
 
 
 def paged_fetch(keys: DataFrame, transport: Transport, key_col: str = "key", partitions: int | None = None) -> DataFrame:
@@ -72,10 +65,8 @@ def paged_fetch(keys: DataFrame, transport: Transport, key_col: str = "key", par
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for key in pdf[key_col]:
-                rows.extend(fetch_pages(key, transport))
-            yield pd.DataFrame(rows, columns=["key", "page_no", "request_cursor", "status", "fetched_at", "body"])
+                yield pd.DataFrame(fetch_pages(key, transport), columns=["key", "page_no", "request_cursor", "status", "fetched_at", "body"])
 
     return distinct.mapInPandas(run, PAGE_SCHEMA)
 
