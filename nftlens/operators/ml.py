@@ -9,6 +9,8 @@ partition and aggregates centroids.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from nftlens.functions.columns import canonical_pair, month_start, utc_date
 from nftlens.operators.market import token_flip_profit
 from nftlens.operators.wash import merge_blacklist, wash_pairs
+from nftlens.operators.whales import trades_before
 from nftlens.session import checkpoint_dir
 
 FEATURES = [
@@ -36,7 +39,6 @@ FEATURES = [
     "log_usd",
     "flip_share",
 ]
-TEST_SHARE = 0.2  # wallets whose address hash falls in the last 20% are held out
 SEED = 7
 
 
@@ -82,55 +84,88 @@ def wallet_features(trades: DataFrame) -> DataFrame:
     return out
 
 
-def _split(address_col: str = "address"):
-    bucket = F.pmod(F.xxhash64(F.col(address_col)), F.lit(100))
-    return F.when(bucket >= int(100 * (1 - TEST_SHARE)), F.lit("test")).otherwise(F.lit("train"))
+RISK_FEATURES = ["trades", "partners", "tokens", "days", "usd", "repeated_tokens", "repeated_partners", "buy_share"]
 
 
-def wash_wallet_classifier(trades: DataFrame, blacklist: DataFrame) -> tuple[DataFrame, float]:
-    """Train a logistic-regression risk model on wallets labelled by whether
-    they end up blacklisted, and score every wallet.
+def risk_features(trades: DataFrame, until: dt.date) -> DataFrame:
+    """One row per wallet with ``RISK_FEATURES`` of its trades before ``until``.
 
-    The label is membership of the blacklist as it stands after merging the
-    wash pairs of every month of the history into it. Returns (scores,
-    held-out area under ROC). Scores: address, label, split ('train' or
-    'test'), risk (probability of ending up blacklisted) and the features.
+    Counts are per month of the history, on a log scale, so a model fitted to
+    a shorter history holds for a longer one.
+    """
+    past = trades_before(trades, until)
+    first = past.agg(F.min(month_start("block_time"))).first()[0]
+    months = max(1, (until.year - first.year) * 12 + until.month - first.month) if first else 1
+    legs = past.select("block_time", "amount_usd", "nft_contract_address", "token_id", F.inline(F.array(
+        F.struct(F.col("buyer").alias("address"), F.col("seller").alias("other"), F.lit(1).alias("is_buy")),
+        F.struct(F.col("seller").alias("address"), F.col("buyer").alias("other"), F.lit(0).alias("is_buy")))))
+    sums = legs.groupBy("address").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("other").alias("partners"),
+        F.count_distinct("nft_contract_address", "token_id").alias("tokens"),
+        F.count_distinct(utc_date("block_time")).alias("days"),
+        F.sum(F.col("amount_usd").cast("double")).alias("usd"), F.avg("is_buy").alias("buy_share"))
+    rate = lambda c: F.log1p(c / months)
+    return sums.select(
+        "address", rate(F.col("n")).alias("trades"), *[rate(F.col(c)).alias(c) for c in ("partners", "tokens", "days", "usd")],
+        rate(F.col("n") - F.col("tokens")).alias("repeated_tokens"), rate(F.col("n") - F.col("partners")).alias("repeated_partners"), "buy_share")
+
+
+def wash_wallet_classifier(trades: DataFrame, blacklist: DataFrame, month: dt.date) -> tuple[DataFrame, float | None]:
+    """Risk of every wallet to be blacklisted from ``month`` (a first day) on.
+
+    The model learns from the month before: the trades up to it, of wallets not
+    blacklisted by then, against who was blacklisted in it. It then scores the
+    trades before ``month``. Later trades and flags change no risk; wallets
+    without an earlier trade share the average risk.
+
+    Returns (address, flagged_before, flagged_later, risk), where flags come
+    from the blacklist merged with every month's wash pairs, and the area under
+    ROC of ``risk`` for later flags among wallets that had traded and weren't
+    flagged before; None if they are all alike.
     """
     checkpoint_dir(trades.sparkSession)
-    feats = wallet_features(trades).checkpoint(eager=True)
-    final = merge_blacklist(blacklist, wash_pairs(trades, None))
-    bl = final.select(F.col("participant").alias("address")).distinct().withColumn("_bl", F.lit(1))
-    data = (
-        feats.join(bl, "address", "left")
-        .withColumn("label", F.coalesce("_bl", F.lit(0)).cast("double"))
-        .drop("_bl")
-        .withColumn("split", _split())
-        # Labels come from the wash pairs of the whole history: materialise
-        # them once for the class balance, the fit, the scoring and the AUC.
-        .checkpoint(eager=True)
+    earlier = (month - dt.timedelta(days=1)).replace(day=1)
+    flags = lambda t, b: merge_blacklist(b, wash_pairs(t, None)).groupBy(F.col("participant").alias("address")) \
+        .agg(F.min("written_date").alias("flagged"))
+    known = flags(trades_before(trades, month), blacklist.where(F.col("written_date") < F.lit(month)))
+    train = (
+        risk_features(trades, earlier).join(known, "address", "left")
+        .where(F.col("flagged").isNull() | (F.col("flagged") >= F.lit(earlier)))
+        .withColumn("label", F.col("flagged").isNotNull().cast("double")).checkpoint()
     )
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, weightCol="w")
-    train = data.where(F.col("split") == "train")
-    pos = train.agg(F.avg("label")).first()[0] or 0.0
-    # Balance the classes: blacklisted wallets are a small minority.
-    weight = F.when(F.col("label") == 1, F.lit(0.5 / max(pos, 1e-9))).otherwise(F.lit(0.5 / max(1 - pos, 1e-9)))
-    model = Pipeline(stages=[assembler, scaler, lr]).fit(train.withColumn("w", weight))
-    scored = model.transform(data.withColumn("w", F.lit(1.0)))
-    scored = scored.withColumn("risk", vector_to_array("probability")[1])
-    test = scored.where(F.col("split") == "test")
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(test)
-    return scored.select("address", F.col("label").cast("int").alias("label"), "split", "risk", *FEATURES), auc
-
-
-# Behaviour each named cluster stands out on, in naming order.
+    average = train.agg(F.avg("label")).first()[0] or 0.0
+    seen = risk_features(trades, month)
+    if 0 < average < 1:
+        model = Pipeline(stages=[
+            VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
+        ]).fit(train)
+        seen = model.transform(seen).select("address", vector_to_array("probability")[1].alias("estimate"))
+    else:
+        seen = seen.select("address", F.lit(average).alias("estimate"))
+    wallets = trades.select(F.explode(F.array("buyer", "seller")).alias("address")).distinct()
+    scored = (
+        wallets.join(seen, "address", "left").join(flags(trades, blacklist), "address", "left")
+        .select("address", F.coalesce(F.col("flagged") < F.lit(month), F.lit(False)).alias("flagged_before"),
+                F.coalesce(F.col("flagged") >= F.lit(month), F.lit(False)).alias("flagged_later"),
+                F.coalesce("estimate", F.lit(average)).alias("risk"), F.col("estimate").isNotNull().alias("traded"))
+        .checkpoint()
+    )
+    judged = scored.where("traded and not flagged_before").select("risk", F.col("flagged_later").cast("double").alias("label"))
+    alike = judged.select("label").distinct().count() < 2
+    auc = None if alike else BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(judged)
+    return scored.drop("traded"), auc
+
+
+# Behaviours a named cluster stands out on, in naming order.
 CLUSTER_TRAITS = [
-    ("washers", "repeat_pair_share"),
-    ("market_makers", "counterparties_per_trade"),
-    ("flippers", "flip_share"),
-    ("collectors", "buy_share"),
+    ("washers", ["repeat_pair_share", "self_trade_share"]),
+    ("market_makers", ["activity", "balance"]),
+    ("flippers", ["flip_share"]),
+    ("collectors", ["buy_share"]),
 ]
+CLUSTER_FEATURES = ["activity", "balance", "buy_share", "self_trade_share", "repeat_pair_share", "flip_share", "log_usd"]
 
 
 def wallet_behavior_clusters(trades: DataFrame, k: int = 4) -> DataFrame:
@@ -141,19 +176,21 @@ def wallet_behavior_clusters(trades: DataFrame, k: int = 4) -> DataFrame:
     """
     checkpoint_dir(trades.sparkSession)
     feats = wallet_features(trades).checkpoint(eager=True)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep")
+    # A log scale, so that a few very busy wallets don't stretch it; balance is 1 for as many sales as purchases.
+    feats = feats.withColumn("activity", F.log1p("trades")).withColumn("balance", 1 - F.abs(2 * F.col("buy_share") - 1))
+    assembler = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     km = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=SEED, maxIter=50)
     model = Pipeline(stages=[assembler, scaler, km]).fit(feats)
     centers = model.stages[-1].clusterCenters()
     # Greedy naming: each trait takes the unnamed cluster whose centre is
-    # highest on it (centres are in standardized units).
+    # highest on its traits together (centres are in standardized units).
     names = {}
-    for name, feature in CLUSTER_TRAITS[:k]:
-        j = FEATURES.index(feature)
+    for name, traits in CLUSTER_TRAITS[:k]:
+        at = [CLUSTER_FEATURES.index(x) for x in traits]
         free = [c for c in range(len(centers)) if c not in names]
         if free:
-            names[max(free, key=lambda c: centers[c][j])] = name
+            names[max(free, key=lambda c: sum(centers[c][at]))] = name
     spark = feats.sparkSession
     name_df = spark.createDataFrame([(int(c), n) for c, n in names.items()], "cluster int, cluster_name string")
     out = model.transform(feats).join(F.broadcast(name_df), "cluster", "left")

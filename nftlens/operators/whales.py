@@ -44,6 +44,11 @@ def trades_since(trades: DataFrame, first_day: dt.date) -> DataFrame:
     return trades.where(F.col("block_time") >= F.lit(lo))
 
 
+def trades_before(trades: DataFrame, day: dt.date) -> DataFrame:
+    """Trades before ``day`` (UTC), as a pushed scan filter."""
+    return trades.where(F.col("block_time") < F.lit(utc_day_bounds(day)[0]))
+
+
 def trade_legs(trades: DataFrame, grain: str = "day") -> DataFrame:
     """Buy and sell leg of every trade: (date, address, bought, sold).
 

@@ -414,13 +414,14 @@ def wash_ring_components(spark, root):
 
 # ---- models ----------------------------------------------------------------
 
-def wash_wallet_classifier(spark, root):
-    """Wash-trading risk of every wallet from a model trained on the blacklist."""
+def wash_wallet_classifier(spark, root, month: dt.date = params.RISK_MONTH):
+    """Risk of every wallet to be blacklisted from a month on. The metadata of
+    ``risk`` hold its area under ROC for the flags that followed."""
     from nftlens.operators.ml import wash_wallet_classifier as run
 
     t = _t(spark, root)
-    scores, _auc = run(t.nft_trades, t.blacklist)
-    return scores
+    scores, auc = run(t.nft_trades, t.blacklist, month)
+    return scores.withMetadata("risk", {} if auc is None else {"auc": auc})
 
 
 def wallet_behavior_clusters(spark, root):

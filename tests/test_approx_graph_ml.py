@@ -1,15 +1,18 @@
 """Approximate, graph and model queries against brute-force answers."""
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nftlens.operators import approx, graph, ml
 from nftlens.operators import holdings as H
 from nftlens.operators import wash as W
+from nftlens.operators import whales as WH
 from nftlens.sources.tables import Tables
 
 
@@ -137,10 +140,16 @@ def test_components_match_union_find(t):
     assert got == expect
 
 
-def test_classifier_held_out_auc(t):
-    scores, auc = ml.wash_wallet_classifier(t.nft_trades, t.blacklist)
-    assert auc > 0.8
-    assert scores.where("split = 'test'").count() > 0
+def test_risk_foresees_later_flags(t):
+    month = dt.date(2024, 3, 1)
+    scores, auc = ml.wash_wallet_classifier(t.nft_trades, t.blacklist, month)
+    assert auc > 0.6
+    assert scores.columns == ["address", "flagged_before", "flagged_later", "risk"]
+    # Without the later trades, the same wallets have the same risks.
+    past, none = ml.wash_wallet_classifier(WH.trades_before(t.nft_trades, month), t.blacklist, month)
+    assert none is None
+    risks = {r.address: r.risk for r in scores.collect()}
+    assert all(abs(risks[r.address] - r.risk) < 1e-9 for r in past.collect())
 
 
 def test_clusters_named(t):
@@ -148,3 +157,5 @@ def test_clusters_named(t):
     names = {r.cluster_name for r in c.select("cluster_name").distinct().collect()}
     assert names == {"washers", "market_makers", "flippers", "collectors"}
     assert c.count() == t.nft_trades.selectExpr("explode(array(buyer, seller)) AS a").distinct().count()
+    active = {r.cluster_name: r.m for r in c.groupBy("cluster_name").agg(F.median("trades").alias("m")).collect()}
+    assert active["market_makers"] == max(active[x] for x in ("market_makers", "flippers", "collectors"))
