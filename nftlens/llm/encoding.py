@@ -61,7 +61,7 @@ class TextEncoder:
         before it, which the key leaves out; the first has none, which the key
         shows by a space. A run of white space before a space isn't cut."""
         if not self.spaced:
-            return text.split(" ")
+            return text.replace("\n", " ").split(" ")
         text = " " + text
         if self.space_after_white.search(text, 1):
             return [text]
