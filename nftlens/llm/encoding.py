@@ -19,6 +19,8 @@ from nftlens.functions.workers import ship_by_value
 REMEMBERED = 400_000
 #: Characters of text worked on at a time.
 SLICE_CHARS = 1_000_000
+#: Stands between chunks that are encoded together; no other text has its id.
+MARK = "\0"
 
 
 def slices(texts: list, chars: int = SLICE_CHARS):
@@ -69,14 +71,27 @@ class TextEncoder:
         keys[0] = " " + keys[0]
         return keys
 
+    def marked(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their number for each chunk, encoded as one text with a
+        mark after each chunk: far cheaper than a call's result for each."""
+        (mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        ids = np.array(self.tokenizer.encode(f" {MARK} ".join([*chunks, ""]), add_special_tokens=False).ids, np.uint32)
+        ends = np.flatnonzero(ids == mark)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def learn(self, keys: list[str]) -> None:
         ids, lengths = [self.flat], [self.lengths]
         for at in range(0, len(keys), 5000):
             part = keys[at : at + 5000]
-            texts = [k[1:] if k[:1] == " " else " " + k for k in part] if self.spaced else part
-            found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter((i for f in found for i in f), np.uint32, int(lengths[-1].sum())))
+            if not self.spaced and not any(MARK in k for k in part):
+                flat, counts = self.marked(part)
+            else:
+                texts = [k[1:] if k[:1] == " " else " " + k for k in part] if self.spaced else part
+                found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+                counts = np.fromiter(map(len, found), np.int64, len(found))
+                flat = np.fromiter((i for f in found for i in f), np.uint32, int(counts.sum()))
+            ids.append(flat)
+            lengths.append(counts)
         self.known.update(zip(keys, range(len(self.known), len(self.known) + len(keys))))
         self.flat, self.lengths = np.concatenate(ids), np.concatenate(lengths)
         self.starts = np.cumsum(self.lengths) - self.lengths
