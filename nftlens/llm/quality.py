@@ -25,8 +25,9 @@ from nftlens.llm.common import WHITE, stored, words
 SYMBOLS, MARKS = "[#*$%&|<>]", r"""[!?=_~^@+/\\{}\[\]"]"""
 WINDOW_WORDS = 5
 LEAST_WORDS, REPEATED_PERCENT = 10, 20
-#: Bound of the labelled documents read, drawn by a hash of doc_id.
-LABELLED_ROWS = 40_000
+#: Cutoffs are multiples of 1 / STEPS, so however many documents are labelled,
+#: a stratum has few different values to sort.
+STEPS = 10_000
 RISK, DOUBT = 0.02, 0.05
 QUANTILES = (0.9, 0.95, 0.98, 0.99, 0.995, 0.998, 1.0)
 #: Share of symbols and of other marks in the words' characters, of repeated lines
@@ -83,24 +84,28 @@ def measured(docs: DataFrame, *keep: str) -> DataFrame:
 
 def binomial_tail(k: Column, n: Column, rate: float) -> Column:
     """P(X <= k) for X ~ Binomial(n, rate), exactly, if k is at most n * rate;
-    else 1, which no test passes. ``n`` is bounded by LABELLED_ROWS, so the
-    first term doesn't underflow for rates up to 1 %."""
-    first = F.pow(F.lit(1 - rate), n)
-    step = lambda a, i: F.struct((a["t"] * (n - i + 1) / i * (rate / (1 - rate))).alias("t"),
-                                 (a["sum"] + a["t"] * (n - i + 1) / i * (rate / (1 - rate))).alias("sum"))
+    else 1, which no test passes. Terms are carried on as logarithms, so the
+    first ones may underflow for a large ``n`` without those after them."""
+    first = n * F.log1p(F.lit(-rate))
+    term = lambda a, i: a["log"] + F.log((n - i + 1) / i * (rate / (1 - rate)))
+    step = lambda a, i: F.struct(term(a, i).alias("log"), (a["sum"] + F.exp(term(a, i))).alias("sum"))
     total = F.aggregate(F.when(k > 0, F.sequence(F.lit(1), k.cast("int"))).otherwise(F.array().cast("array<int>")),
-                        F.struct(first.alias("t"), first.alias("sum")), step)
+                        F.struct(first.alias("log"), F.exp(first).alias("sum")), step)
     return F.when(k <= n * rate, total["sum"]).otherwise(1.0)
 
 
-def cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = RISK, doubt: float = DOUBT) -> DataFrame:
-    """(stratum, measure, cutoff) that hold, from ``labels(doc_id, quality)``."""
+def _stepped(measure: str) -> Column:
+    """The measure, rounded up to the next possible cutoff."""
+    return F.ceil(F.col(measure) * STEPS) / F.lit(float(STEPS))
+
+
+def cutoffs(rows: DataFrame, labels: DataFrame, risk: float = RISK, doubt: float = DOUBT) -> DataFrame:
+    """(stratum, measure, cutoff) that hold, from the measured documents with
+    their ``doc_id`` and ``stratum``, and all of ``labels(doc_id, quality)``."""
     clean = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    clean = clean.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "doc_id").limit(LABELLED_ROWS)
-    drawn = docs.select("doc_id", "text", F.col(f"`{stratum}`").cast("string").alias("stratum")).join(F.broadcast(clean), "doc_id")
-    rows = measured(drawn, "stratum", "draw").select(
-        "stratum", "base_failed", (F.pmod("draw", F.lit(2)) == 0).alias("proposes"),
-        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])).alias("m")) \
+    rows = rows.join(clean, "doc_id").select(
+        "stratum", "base_failed", (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("proposes"),
+        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), _stepped(m).alias("value")) for m in MEASURES])).alias("m")) \
         .select("stratum", "base_failed", "proposes", "m.*")
     # Equal values once: few rows, however many documents.
     rows = stored(rows.groupBy("stratum", "measure", "value").agg(
@@ -122,14 +127,14 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float
     """Counts, ``base_failed`` and ``kept`` of every document.
 
     Repeated rows are judged each; a null stratum is one of its own. Without
-    enough labels (about 1,900 clean ones a stratum) only the base rules reject.
+    enough labels (about 2,500 clean ones, more with more strata) only the base rules reject.
     """
-    held = cutoffs(docs, labels, stratum, risk, doubt).groupBy(F.col("stratum").alias("_stratum")).agg(
+    rows = stored(measured(docs.select("doc_id", "text", F.col(f"`{stratum}`").cast("string").alias("stratum")), "doc_id", "stratum"))
+    held = cutoffs(rows, labels, risk, doubt).groupBy(F.col("stratum").alias("_stratum")).agg(
         F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("_cutoffs"))
-    rows = measured(docs.select("doc_id", "text", F.col(f"`{stratum}`").cast("string").alias("_of")), "doc_id", "_of")
-    # Only strata with hundreds of drawn labels have cutoffs: a few rows.
-    rows = rows.join(F.broadcast(held), F.col("_of").eqNullSafe(F.col("_stratum")), "left")
+    # Only strata with thousands of labels have cutoffs: a few rows.
+    rows = rows.join(F.broadcast(held), F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
     exceeds = F.lit(False)
     for m in MEASURES:
-        exceeds = exceeds | F.coalesce(F.col(m) > F.try_element_at("_cutoffs", F.lit(m)), F.lit(False))
-    return rows.withColumn("kept", ~F.col("base_failed") & ~exceeds).drop("_of", "_stratum", "_cutoffs")
+        exceeds = exceeds | F.coalesce(_stepped(m) > F.try_element_at("_cutoffs", F.lit(m)), F.lit(False))
+    return rows.withColumn("kept", ~F.col("base_failed") & ~exceeds).drop("stratum", "_stratum", "_cutoffs")

@@ -36,6 +36,24 @@ def test_binomial_tail_is_exact(spark):
         assert abs(r.p - want) < 1e-9
 
 
+def test_binomial_tail_does_not_underflow(spark):
+    k, n, rate = 960, 200_000, 0.005
+    log = lambda i: math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(rate) + (n - i) * math.log(1 - rate)
+    F = quality.F
+    got = spark.range(1).select(quality.binomial_tail(F.lit(k), F.lit(n), rate).alias("p")).first().p
+    assert got > 0.05 and abs(got - sum(math.exp(log(i)) for i in range(k + 1))) < 1e-8
+
+
+def test_small_stratum_among_many_labels_gets_cutoffs(spark):
+    F = quality.F
+    ids = spark.range(100_000)
+    rows = ids.select(F.col("id").alias("doc_id"), F.when(F.col("id") % 20 == 0, "small").otherwise("large").alias("stratum"),
+                      F.lit(False).alias("base_failed"), *[F.lit(0.01).alias(m) for m in quality.MEASURES])
+    labels = ids.select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    found = {(r.stratum, r.measure) for r in quality.cutoffs(rows, labels).collect()}
+    assert found == {(s, m) for s in ("small", "large") for m in quality.MEASURES}
+
+
 def test_cutoffs_spare_clean_documents(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
