@@ -102,11 +102,24 @@ def _once(value: Column, use) -> Column:
 
 
 def _payment(v: Column, key: str) -> Column:
-    def renumbered(digits):
-        body = permuted_text(F.substring(digits, F.lit(1), F.length(digits) - 1), f"{key}|payment")
-        return _once(body, lambda b: _in_format(v, F.concat(b, F.pmod(10 - _luhn(F.concat(b, F.lit("0"))), F.lit(10)).cast("string"))))
-
-    return _once(F.regexp_replace(v, "[ -]", ""), lambda d: F.when(_luhn(d) == 0, renumbered(d)).otherwise(v))
+    """The whole run of digits, or else its first part between separators that
+    is a payment number: an expiry date or a code may stand beside it."""
+    digits = lambda part: F.regexp_replace(part, "[ -]", "")
+
+    def renumbered(part):
+        body = _once(digits(part), lambda d: permuted_text(F.substring(d, F.lit(1), F.length(d) - 1), f"{key}|payment"))
+        return _once(body, lambda b: _in_format(part, F.concat(b, F.pmod(10 - _luhn(F.concat(b, F.lit("0"))), F.lit(10)).cast("string"))))
+
+    def part(groups):
+        n = F.size(groups)
+        text = lambda start, length: F.array_join(F.slice(groups, start, length), "")
+        parts = F.flatten(F.transform(F.sequence(F.lit(1), n), lambda i: F.transform(F.sequence(n, i, F.lit(-1)), lambda j: F.struct(
+            text(F.lit(1), i - 1).alias("before"), text(i, j - i + 1).alias("number"), text(j + 1, n - j).alias("after")))))
+        return F.get(F.filter(parts, lambda p: _once(digits(p["number"]), lambda d: (F.length(d) >= 13) & (_luhn(d) == 0))), F.lit(0))
+
+    whole = F.when(_luhn(digits(v)) == 0, F.struct(F.lit("").alias("before"), v.alias("number"), F.lit("").alias("after")))
+    found = F.coalesce(whole, _once(F.regexp_extract_all(v, F.lit(r"[ -]?\d+"), 0), part))
+    return _once(found, lambda p: F.when(p.isNull(), v).otherwise(F.concat(p["before"], renumbered(p["number"]), p["after"])))
 
 
 def _date(v: Column, key: str) -> Column:

@@ -44,6 +44,14 @@ def test_pseudonyms_keep_format_and_link(spark):
     assert other != got[0]
 
 
+def test_payment_number_beside_other_digits(spark):
+    card, key = VALUES["card"], "k1"
+    texts = [card, f"{card} 05/27", f"{card} 124", f"2 {card}", f"{card}-05-2", "1234 5678 9012 3456 78"]
+    got = {r.doc_id: r.text for r in pii.pseudonymise(documents(spark, texts), key).collect()}
+    assert got[0] != card and luhn(got[0])
+    assert [got[i] for i in range(1, 6)] == [t.replace(card, got[0]) for t in texts[1:]]
+
+
 def test_number_permutation_is_one_to_one(spark):
     df = spark.range(21 * 13).select(pii.permuted_number(pii.F.col("id"), (21, 13), "k").alias("n"))
     assert sorted(r.n for r in df.collect()) == list(range(21 * 13))
