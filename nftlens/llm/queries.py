@@ -1,5 +1,5 @@
-"""Text jobs over the tables of a folder: ``documents``, ``labels`` and
-``benchmark`` as ``<root>/<table>.parquet``.
+"""Jobs over the tables of a folder: ``documents``, ``labels``, ``benchmark``
+and ``embeddings`` as ``<root>/<table>.parquet``.
 
 Tokenizer files come from ``tokenizers``, by default the folder that the
 environment variable TOKENIZER_DIR names. The key of the pseudonyms comes from
@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nftlens.llm import decontaminate, line_dedup, packing, pii, quality, repeated_windows, simhash, token_counts, token_files, toxicity
+from nftlens.llm import decontaminate, line_dedup, packing, pii, quality, repeated_windows, resampling, simhash, token_counts, token_files, top_products, toxicity
 from nftlens.session import checkpoint_dir
 from nftlens.sources.tables import read_table
 
@@ -94,3 +94,14 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return rows.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's weight for reading like the benchmark, and its rank if it is among the tenth drawn."""
+    rows = resampling.draw(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return rows.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    return top_products.top_products(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
