@@ -112,7 +112,7 @@ def token_flip_profit(trades: DataFrame) -> DataFrame:
 
 
 def nearest_rank_values(
-    df: DataFrame, group_cols: Sequence[str], value: str, quantiles: dict[str, float]
+    df: DataFrame, group_cols: Sequence[str], value: str, quantiles: dict[str, float], copies: str | None = None
 ) -> DataFrame:
     """Exact nearest-rank quantiles per group, plus n, min and max.
 
@@ -120,9 +120,10 @@ def nearest_rank_values(
     sorted group. Rows first collapse to (group, value, copies), so repeated
     prices cost one row; a distributed running sum of copies then gives the
     position range [cum - copies + 1, cum] each value covers. Even a group
-    holding a large share of the rows is spread over many tasks.
+    holding a large share of the rows is spread over many tasks. A row counts
+    once, or as often as its column ``copies`` says.
     """
-    counts = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = df.groupBy(*group_cols, value).agg((F.sum(copies) if copies else F.count(F.lit(1))).alias("_c"))
     cum = group_running_sum(counts, group_cols, [value], "_c", "_cum")
     stats = counts.groupBy(*group_cols).agg(
         F.sum("_c").cast("bigint").alias("n"), F.min(value).alias("_min"), F.max(value).alias("_max")

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from nftlens.operators import holdings as H
 from nftlens.operators.whales import top_buyers, top_sellers
+from nftlens.plans.fetch_job import land_pages
 from nftlens.session import checkpoint_dir
-from nftlens.sources.fetch import Transport, paged_fetch
+from nftlens.sources.fetch import Transport
 from nftlens.sources.pages import fetch_failure_report, runs_only
 from nftlens.sources.sinks import json_columns, replace_partitions
 
@@ -51,21 +52,6 @@ def whale_holdings_snapshot(whales: DataFrame, holding_pages: DataFrame, since:
     return H.stamp_snapshot(rows, run_time, SNAPSHOT_LAG)
 
 
-def land_holding_pages(spark: SparkSession, wallets: DataFrame, transport: Transport, run_time: dt.datetime,
-                       warehouse: str) -> DataFrame:
-    """Fetch every one of ``wallets(owner_address)`` and write all pages to
-    ``<warehouse>/holding_pages``; returns the run's pages as written.
-
-    Pages carry the run's time, so a fetch that lasts past midnight stays one run.
-    """
-    loc = os.path.join(warehouse, "holding_pages")
-    run = str(run_time.astimezone(dt.timezone.utc).date())
-    pages = paged_fetch(wallets, transport, "owner_address").select(
-        F.col("key").alias("owner_address"), "request_cursor", "status", F.lit(run_time).alias("fetched_at"), "body", F.lit(run).alias("run"))
-    replace_partitions(spark, pages, loc, "run")
-    return spark.read.schema(pages.schema).parquet(loc).where(F.col("run") == run).drop("run")
-
-
 def run_whale_holdings(spark: SparkSession, whales: DataFrame, holding_pages: DataFrame | None, since: dt.date,
                        run: dt.date, run_time: dt.datetime, warehouse: str, k: int = 100,
                        transport: Transport | None = None) -> DataFrame:
@@ -80,7 +66,7 @@ def run_whale_holdings(spark: SparkSession, whales: DataFrame, holding_pages: Da
     if transport is not None:
         if run_time.astimezone(dt.timezone.utc).date() != run:
             raise ValueError("a fetching run is named by the UTC date of its run_time")
-        holding_pages = land_holding_pages(spark, wallets, transport, run_time, warehouse)
+        holding_pages = land_pages(spark, wallets, "owner_address", transport, run_time, os.path.join(warehouse, "holding_pages"))
     snap = whale_holdings_snapshot(whales, holding_pages, since, run, run_time, k, full=True).checkpoint()
     this_run = spark.createDataFrame([(str(run),)], "run string")
     for side in ("seller", "buyer"):

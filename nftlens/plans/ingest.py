@@ -33,12 +33,16 @@ def loaded_batch_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.select(*TRADE_TABLE_COLUMNS), loaded
 
 
+def with_loaded(trades: DataFrame, new_rows: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Old rows of batches not in ``loaded``, plus the new rows."""
+    kept_old = trades.join(loaded, "batch_id", "left_anti").select(*TRADE_TABLE_COLUMNS)
+    return kept_old.unionByName(new_rows)
+
+
 def ingested_trades(trades: DataFrame, responses: DataFrame) -> DataFrame:
     """The trade table after the load: old rows of batches not loaded now,
     plus the kept rows of every loaded batch."""
-    new_rows, loaded = loaded_batch_rows(responses)
-    kept_old = trades.join(loaded, "batch_id", "left_anti").select(*TRADE_TABLE_COLUMNS)
-    return kept_old.unionByName(new_rows)
+    return with_loaded(trades, *loaded_batch_rows(responses))
 
 
 @dataclass

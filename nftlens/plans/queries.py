@@ -85,6 +85,21 @@ def ingest_trade_feed(spark, root):
     return ingested_trades(t.nft_trades, t.feed_responses)
 
 
+def refresh_marts_after_ingest(spark, root):
+    """Whale rows that change when the landed feed is loaded and wash pairs, blacklist and whales follow."""
+    from nftlens.plans.refresh_job import refreshed_whale_changes
+
+    t = _t(spark, root)
+    return refreshed_whale_changes(t.nft_trades, t.feed_responses, t.blacklist)
+
+
+def undo_repeated_loads(spark, root):
+    """The trade table with one load of every batch."""
+    from nftlens.operators.repeats import undo_repeated_loads as run
+
+    return run(_t(spark, root).nft_trades)
+
+
 # ---- wash trades -----------------------------------------------------------
 
 def month_window(spark, root):
@@ -281,6 +296,21 @@ def trade_lineage_graph(spark, root):
     return M.trade_lineage_graph(_t(spark, root).nft_trades)
 
 
+def market_price_index(spark, root):
+    """Weekly price index from repeat sales of the same tokens."""
+    from nftlens.operators.price_index import market_price_index as run
+
+    return run(_t(spark, root).nft_trades)
+
+
+def whale_buy_impact(spark, root):
+    """Price and trading of a collection before and after whales bought it."""
+    from nftlens.operators.impact import whale_buy_impact as run
+
+    t = _t(spark, root)
+    return run(t.nft_trades, WH.daily_whales(t.nft_trades, t.blacklist))
+
+
 # ---- holdings --------------------------------------------------------------
 
 def paged_fetch_chains(spark, root):
@@ -288,6 +318,21 @@ def paged_fetch_chains(spark, root):
     return PG.paged_fetch_chains(_t(spark, root).holding_pages)
 
 
+def fetch_provider_pages(spark, root, since: dt.date = params.SINCE, run: dt.date = params.RUN):
+    """Every request of a fetch of recent whales' holdings and traded
+    contracts' owners, answered as the provider did on the run's day."""
+    from nftlens.plans.fetch_job import fetch_keys
+    from nftlens.sources.fetch import replayed_fetch
+
+    t = _t(spark, root)
+    recent = WH.trades_since(t.nft_trades, since)
+    wallets, contracts = fetch_keys(WH.daily_whales(recent, t.blacklist), recent, since)
+    holdings = replayed_fetch(wallets, t.holding_pages, "owner_address", run)
+    owners = replayed_fetch(contracts, t.owner_pages, "contract", run)
+    rows = holdings.select(F.lit("holdings").alias("source"), "*").unionByName(owners.select(F.lit("owners").alias("source"), "*"))
+    return rows.select("source", "key", "page_no", "request_cursor", "attempts", "status", "body")
+
+
 def owner_collection_items(spark, root):
     """Every collection item on reached holdings pages."""
     return H.owner_collection_items(_t(spark, root).holding_pages).drop("display_nft", "contract", "image", "extra")

@@ -1,18 +1,11 @@
 -- Blacklist after merging the wallets of 2024-02's wash pairs.
-WITH anchors AS (
-    SELECT DISTINCT CAST(timezone('UTC', block_time) AS DATE) AS start_date
-    FROM nft_trades
-    WHERE timezone('UTC', block_time) = CAST(date_trunc('month', timezone('UTC', block_time)) AS TIMESTAMP)
-),
-win AS (SELECT start_date, CAST(start_date + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS end_date FROM anchors),
+WITH t AS (SELECT *, timezone('UTC', block_time) AS moment, date_trunc('month', moment) AS month FROM nft_trades),
+-- Wallet pairs with several trades of a token in one month that has a trade at its very first instant.
 pairs AS (
-    SELECT w.start_date, w.end_date, t.nft_contract_address, t.token_id,
-           LEAST(t.buyer, t.seller) AS participant1, GREATEST(t.buyer, t.seller) AS participant2,
-           COUNT(*) AS trade_count
-    FROM nft_trades t JOIN win w
-      ON CAST(timezone('UTC', t.block_time) AS DATE) BETWEEN w.start_date AND w.end_date
-    GROUP BY ALL
-    HAVING COUNT(*) >= 2
+    SELECT CAST(month AS DATE) AS start_date, last_day(month) AS end_date, nft_contract_address, token_id,
+           LEAST(buyer, seller) AS participant1, GREATEST(buyer, seller) AS participant2, COUNT(*) AS trade_count
+    FROM t WHERE month IN (SELECT moment FROM t)
+    GROUP BY ALL HAVING COUNT(*) > 1
 ),
 p AS (
     SELECT participant1 AS participant FROM pairs WHERE start_date = DATE '2024-02-01'

@@ -1,9 +1,5 @@
--- Wash-trade window of every calendar month with trades.
-WITH t AS (SELECT CAST(date_trunc('month', timezone('UTC', block_time)) AS DATE) AS month,
-                  timezone('UTC', block_time) AS ts FROM nft_trades),
-m AS (SELECT month, bool_or(ts = CAST(month AS TIMESTAMP)) AS has_anchor, COUNT(*) AS trades FROM t GROUP BY month)
-SELECT month, has_anchor,
-       CASE WHEN has_anchor THEN month END AS start_date,
-       CASE WHEN has_anchor THEN CAST(month + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) END AS end_date,
-       trades
-FROM m
+-- Wash-trade window of every calendar month with trades: the whole month, if a trade stands at its very first instant.
+SELECT CAST(date_trunc('month', timezone('UTC', block_time)) AS DATE) AS month,
+       MIN(timezone('UTC', block_time)) = CAST(month AS TIMESTAMP) AS has_anchor,
+       IF(has_anchor, month, NULL) AS start_date, IF(has_anchor, last_day(month), NULL) AS end_date, COUNT(*) AS trades
+FROM nft_trades GROUP BY month

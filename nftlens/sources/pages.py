@@ -5,17 +5,17 @@ one run (the UTC date of ``fetched_at``) is a linked list of requests: the
 first sends no cursor, each later one sends the cursor the previous page
 returned (``pageKey``, or ``page_key`` when that is absent or null).
 
-Bodies are parsed on the JVM into small per-request metadata (status,
+Bodies are parsed where they are read, into small per-request metadata (status,
 next cursor, item count), and chains are followed by pointer doubling:
 ``log2(pages)`` rounds of joins whose keys are single requests, so a fetch
-of any length is spread over many tasks and no task holds a whole fetch.
-Page bodies never leave the JVM; reached pages are joined back to them by
-cursor.
+of any length is spread over many tasks and no task holds a whole fetch. A
+fetch leaves the rounds once they have covered as many pages as it landed.
+Page bodies move once, to meet the reached requests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nftlens.functions.columns import utc_date
@@ -25,106 +25,91 @@ from nftlens.session import checkpoint_dir
 PAGE_META = "struct<pageKey: string, page_key: string, collections: array<string>, owners: array<string>>"
 
 
-def latest_landings(pages: DataFrame, key: str) -> DataFrame:
-    """One row per (run_date, key, request_cursor): its latest landing.
+FETCH = ["run_date", "key"]
 
-    Columns: run_date, key, request_cursor, status, fetched_at, body.
-    """
-    per_request = pages.groupBy(utc_date("fetched_at").alias("run_date"), F.col(key).alias("key"), "request_cursor").agg(
-        F.max(F.struct("fetched_at", "status", "body")).alias("_l")
-    )
-    return per_request.select(
-        "run_date", "key", "request_cursor", "_l.status", "_l.fetched_at", "_l.body"
-    )
 
+def request_id(cursor) -> Column:
+    """Names a request within its fetch: "" for the first one, which sends no cursor."""
+    return F.when(F.col(cursor).isNull(), "").otherwise(F.concat(F.lit("#"), cursor))
 
-def _page_metadata(landings: DataFrame, items_field: str) -> DataFrame:
+
+def landings(pages: DataFrame, key: str) -> DataFrame:
+    """Landed pages as (run_date, key, request_cursor, request, fetched_at, status, body)."""
+    return pages.select(utc_date("fetched_at").alias("run_date"), F.col(key).alias("key"), "request_cursor",
+                        request_id("request_cursor").alias("request"), "fetched_at", "status", "body")
+
+
+def latest_landings(pages: DataFrame, key: str) -> DataFrame:
+    """One row per (run_date, key, request): its latest landing."""
+    latest = F.max(F.struct("fetched_at", "status", "body", "request_cursor")).alias("l")
+    return landings(pages, key).groupBy(*FETCH, "request").agg(latest).select(*FETCH, "request", "l.*")
+
+
+def page_metadata(landed: DataFrame, items_field: str) -> DataFrame:
+    """``landed`` with small facts in place of the body: readable, next_cursor and items."""
     meta = F.from_json("body", PAGE_META)
     ok = F.col("status") == 200
     is_object = F.json_object_keys("body").isNotNull()
-    return landings.select(
-        "run_date",
-        "key",
-        "request_cursor",
-        "status",
+    return landed.select(
+        *[c for c in landed.columns if c != "body"],
         (ok & is_object).alias("readable"),
         F.when(ok, F.coalesce(meta["pageKey"], meta["page_key"])).alias("next_cursor"),
-        F.when(ok, F.coalesce(F.size(meta[items_field]), F.lit(0))).otherwise(0).cast("int").alias("items"),
-    ).withColumn("items", F.greatest(F.col("items"), F.lit(0)))
+        F.when(ok & meta[items_field].isNotNull(), F.size(meta[items_field])).otherwise(0).cast("int").alias("items"),
+    )
 
 
-def _chains_by_doubling(meta: DataFrame, longest: int) -> DataFrame:
-    """Reached pages of every fetch, by pointer doubling.
+def follow_chains(requests: DataFrame) -> DataFrame:
+    """Reached requests of every fetch, with ``page_no`` and, on the last one,
+    ``stop_reason``.
 
-    Each request is a node named by its cursor (the first request by "").
-    A node continues to the request its next cursor names when it is a
-    readable 200 page with a non-empty cursor that was requested; otherwise
-    it ends the chain with its reason. Round k extends the known path
-    positions [0, 2^k) by the 2^k-step jump of each of their nodes, then
-    squares the jump table, so ``longest.bit_length()`` rounds reach every
-    position up to the first repeated node. The chain ends at its first
-    node that ends or whose successor was already reached ("loop").
+    ``requests`` has one row per (run_date, key, request) with status, readable
+    and next_cursor; further columns are kept. A request continues to the one
+    its next cursor names if it is a readable 200 page with a non-empty cursor
+    that was requested; otherwise it ends the chain with its reason. Round k
+    extends the known positions [0, 2^k) by the 2^k-step jump of each of their
+    requests, then squares the jumps. A fetch of n requests repeats one by
+    position n at the latest, so it needs no later position or longer jump: many
+    short fetches beside a long one cost no more than their own pages. A chain
+    whose last new request leads back to an earlier one is a "loop".
     """
-    spark = meta.sparkSession
-    checkpoint_dir(spark)
-    g = ["run_date", "key"]
-    node = F.when(F.col("request_cursor").isNull(), F.lit("")).otherwise(F.concat(F.lit("#"), "request_cursor"))
-    nodes = meta.withColumn("id", node)
-    requested = nodes.where(F.col("request_cursor").isNotNull()).select(*g, F.col("request_cursor").alias("next_cursor"), F.lit(True).alias("_req"))
-    ok = (F.col("status") == 200) & F.col("readable")
+    checkpoint_dir(requests.sparkSession)
+    known = requests.select(*FETCH, F.col("request").alias("next"), F.lit(True).alias("known"))
     reason = (
-        F.when(~ok, "error")
+        F.when(~((F.col("status") == 200) & F.col("readable")), "error")
         .when(F.col("next_cursor").isNull() | (F.col("next_cursor") == ""), "end")
-        .when(F.col("_req").isNull(), "missing")
-    )
-    nodes = nodes.join(requested, [*g, "next_cursor"], "left").withColumn("reason", reason).drop("_req")
-    nodes = nodes.checkpoint(eager=True)
-    jump = nodes.where(F.col("reason").isNull()).select(*g, "id", F.concat(F.lit("#"), "next_cursor").alias("to"))
-    path = nodes.where(F.col("id") == "").select(*g, "id", F.lit(0).cast("int").alias("t"))
-    rounds = max(1, longest.bit_length())
-    for k in range(rounds):
-        step = 1 << k
-        ahead = path.join(jump, [*g, "id"]).select(*g, F.col("to").alias("id"), (F.col("t") + step).cast("int").alias("t"))
-        path = path.unionByName(ahead).checkpoint(eager=True)
-        if k == rounds - 1:
-            break
-        a, b = jump.alias("a"), jump.alias("b")
-        jump = (
-            a.join(b, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in g] + [F.col("a.to") == F.col("b.id")])
-            .select(*[F.col(f"a.{c}") for c in g], F.col("a.id"), F.col("b.to"))
-            .checkpoint(eager=True)
-        )
-    first_seen = path.groupBy(*g, "id").agg(F.min("t").alias("first"))
-    visits = path.join(first_seen, [*g, "id"]).join(nodes.select(*g, "id", "reason"), [*g, "id"])
-    # Last page: the first ending node, or the page before the first repeat.
-    last = visits.groupBy(*g).agg(
-        F.min(F.when(F.col("reason").isNotNull(), F.col("t"))).alias("_end_t"),
-        F.min(F.when(F.col("t") > F.col("first"), F.col("t") - 1)).alias("_loop_t"),
-    ).select(*g, F.least("_end_t", "_loop_t").alias("last_t"), "_loop_t")
-    reached = path.join(last, g).where(F.col("t") <= F.col("last_t"))
-    out = reached.join(nodes, [*g, "id"])
-    stop = F.when(F.col("t") == F.col("last_t"), F.coalesce(F.col("reason"), F.lit("loop")))
-    return out.select(
-        *g,
-        F.col("t").alias("page_no"),
-        "request_cursor",
-        F.col("status").cast("int").alias("status"),
-        F.col("items").cast("int").alias("items"),
-        stop.alias("stop_reason"),
+        .when(F.col("known").isNull(), "missing")
     )
+    sizes = requests.groupBy(*FETCH).agg(F.count(F.lit(1)).alias("n"))
+    nodes = requests.withColumn("next", F.concat(F.lit("#"), "next_cursor")).join(known, [*FETCH, "next"], "left") \
+        .withColumn("reason", reason).drop("known").join(sizes, FETCH).checkpoint()
+    longest = nodes.agg(F.max("n")).first()[0] or 0
+    jumps = nodes.where(F.col("reason").isNull()).select(*FETCH, "request", F.col("next").alias("to"), "n")
+    path = nodes.where(F.col("request") == "").select(*FETCH, "request", F.lit(0).alias("page_no"), "n")
+    step = 1
+    while step <= longest:
+        ahead = path.drop("n").join(jumps, [*FETCH, "request"]).select(*FETCH, F.col("to").alias("request"), (F.col("page_no") + step).alias("page_no"), "n")
+        path = path.unionByName(ahead.where(F.col("page_no") <= F.col("n"))).checkpoint()
+        step *= 2
+        if step <= longest:
+            jumps = jumps.where(F.col("n") >= step)
+            onward = jumps.select(*FETCH, F.col("request").alias("to"), F.col("to").alias("far"))
+            jumps = jumps.join(onward, [*FETCH, "to"]).select(*FETCH, "request", F.col("far").alias("to"), "n").checkpoint()
+    # Whatever a path holds is reached, first at its smallest position; the last of these positions ends the chain.
+    reached = path.groupBy(*FETCH, "request").agg(F.min("page_no").alias("page_no"))
+    last = reached.groupBy(*FETCH).agg(F.max("page_no").alias("last"))
+    stop = F.when(F.col("page_no") == F.col("last"), F.coalesce("reason", F.lit("loop")))
+    return reached.join(nodes.drop("n", "next"), [*FETCH, "request"]).join(last, FETCH).withColumn("stop_reason", stop).drop("reason", "last")
 
 
 def cursor_chains(pages: DataFrame, key: str, items_field: str) -> DataFrame:
     """Reached pages of every fetch, in chain order, with the stop reason on
     the last page: 'end', 'loop', 'missing' or 'error'.
 
-    Columns: run_date, key, page_no, request_cursor, status, items,
-    stop_reason. One aggregate over the request keys (bodies are pruned
-    from it) finds the longest fetch, which sets the number of rounds.
+    Columns: run_date, key, page_no, request_cursor, status, items, stop_reason.
     """
-    landings = latest_landings(pages, key)
-    longest = landings.groupBy("run_date", "key").count().agg(F.max("count")).first()[0] or 0
-    return _chains_by_doubling(_page_metadata(landings, items_field), longest)
+    facts = ["fetched_at", "status", "request_cursor", "readable", "next_cursor", "items"]
+    latest = page_metadata(landings(pages, key), items_field).groupBy(*FETCH, "request").agg(F.max(F.struct(*facts)).alias("l"))
+    return follow_chains(latest.select(*FETCH, "request", "l.*")).select(*FETCH, "page_no", "request_cursor", "status", "items", "stop_reason")
 
 
 def runs_only(pages: DataFrame, runs) -> DataFrame:
@@ -145,19 +130,13 @@ def reached_pages(pages: DataFrame, key: str, items_field: str, chains: DataFram
 
     Columns: run_date, key, page_no, request_cursor, status, items,
     stop_reason, body. ``chains`` may pass ``cursor_chains`` of the same
-    pages when the caller needs them too, so they are followed once. The
-    join on the cursor is null-safe because the first request carries a
-    NULL cursor.
+    pages when the caller needs them too, so they are followed once. Bodies
+    are dealt out by request once, for both the latest landing and the join.
     """
-    landings = latest_landings(pages, key).select("run_date", "key", "request_cursor", "body")
     if chains is None:
         chains = cursor_chains(pages, key, items_field)
-    cond = (
-        (chains["run_date"] == landings["run_date"])
-        & (chains["key"] == landings["key"])
-        & chains["request_cursor"].eqNullSafe(landings["request_cursor"])
-    )
-    return chains.join(landings, cond).select(chains["*"], landings["body"])
+    bodies = latest_landings(pages, key).select(*FETCH, "request", "body")
+    return chains.withColumn("request", request_id("request_cursor")).join(bodies, [*FETCH, "request"]).select(*chains.columns, "body")
 
 
 def paged_fetch_chains(holding_pages: DataFrame) -> DataFrame:

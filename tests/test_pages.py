@@ -98,7 +98,7 @@ def walk(meta_rows):
 
 
 def brute_force_chains(df, key, field):
-    return walk(pages._page_metadata(pages.latest_landings(df, key), field).collect())
+    return walk(pages.page_metadata(pages.latest_landings(df, key), field).collect())
 
 
 def test_long_chains_match_walk(spark):
