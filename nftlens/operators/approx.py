@@ -5,8 +5,7 @@
   per-day figure merges those sketches instead of re-reading trades.
 * Price quantiles use Spark's Greenwald-Khanna ``percentile_approx``, whose
   per-group state is bounded by its accuracy, not by the group's size.
-* Heavy hitters count wallet appearances in one aggregation with map-side
-  combining and keep the wallets above the reporting threshold.
+* Heavy hitters come from a frequent-items sketch per month, built in one pass.
 * Owner-set similarity uses MinHash signatures with LSH banding, so only
   contracts that collide in some band are compared, never all pairs.
 """
@@ -17,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nftlens.functions.columns import month_start, utc_date
-from nftlens.operators.ranking import top_rows
 
 HLL_LG_K = 13  # 2^13 registers: relative standard error about 1.2%
 QUANTILE_ACCURACY = 1000  # rank error at most n / 1000
+ITEMS_TRACKED = 10_000  # wallets a frequent-items sketch keeps: error below total / 2000
 MINHASH_PERMUTATIONS = 400
 MINHASH_BAND_ROWS = 4  # 100 bands of 4 rows: a pair with J = 0.6 collides with probability > 0.999999
 
@@ -64,20 +63,17 @@ def approx_price_quantiles(trades: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 
 def heavy_hitter_wallets(trades: DataFrame, share: float = 0.01, k: int = 100) -> DataFrame:
     """Per month, wallets appearing in more than ``share`` of the month's
-    trade sides (at most ``k``), with their appearance counts.
+    trade sides (at most ``k``), with their estimated appearances.
 
-    Counts are exact, so every reporting bound holds with no error; the
-    aggregation combines map-side, so a wallet in many trades ships one
-    partial count per task.
+    One pass over the trades fills a frequent-items sketch and the month's
+    total. An estimate is never below the true count and exceeds it by at most
+    4.7 / ITEMS_TRACKED of the total, so no wallet above the share is missed.
     """
-    legs = trades.select(
-        month_start("block_time").alias("month"),
-        F.explode(F.array("buyer", "seller")).alias("wallet"),
-    )
-    counts = legs.groupBy("month", "wallet").agg(F.count(F.lit(1)).alias("est_trades"))
-    sides = legs.groupBy("month").agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.join(sides, "month").where(F.col("est_trades") > F.col("_n") * F.lit(share))
-    return top_rows(hot, ["month"], [("est_trades", False), "wallet"], "_r", k).select("month", "wallet", "est_trades")
+    legs = trades.select(month_start("block_time").alias("month"), F.explode(F.array("buyer", "seller")).alias("wallet"))
+    top = F.expr(f"approx_top_k(wallet, {k}, {ITEMS_TRACKED})")
+    months = legs.groupBy("month").agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    listed = months.select("month", "n", F.inline("top")).where(F.col("count") > F.col("n") * F.lit(share))
+    return listed.select("month", F.col("item").alias("wallet"), F.col("count").alias("est_trades"))
 
 
 def minhash_signatures(members: DataFrame, set_col: str, item_col: str, permutations: int = MINHASH_PERMUTATIONS) -> DataFrame:

@@ -20,6 +20,8 @@ from nftlens.session import checkpoint_dir
 DAMPING = 0.85
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 1000
+#: Links of one wallet that a task holds at most, about.
+LINKS_PER_PART = 50_000
 CHECKPOINT_EVERY = 10
 
 
@@ -44,14 +46,17 @@ def _materialise(df: DataFrame, step: int) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
-             max_iter: int = MAX_ITERATIONS) -> DataFrame:
+             max_iter: int = MAX_ITERATIONS, links_per_part: int = LINKS_PER_PART) -> DataFrame:
     """PageRank with weighted out-edges and uniform redistribution of the
     rank held by nodes without out-edges. Returns (node, pagerank).
 
     Iterates until the total absolute change is below ``tol``. Each node
     also gets a zero-weight self edge, so one join and one aggregation per
-    step yield the new rank, the old rank and the out-edge flag together;
-    the previous step's state is read once, keeping the plan linear.
+    step yield the new rank, the old rank and the number of its link parts
+    together; the previous step's state is read once, keeping the plan linear.
+
+    A busy node's links are dealt into parts of about ``links_per_part``; its
+    rank is copied to each part, so no task holds all links of one node.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -61,48 +66,50 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select(F.col("node"), F.lit(0.0).alias("pagerank"))
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("_out")).checkpoint(eager=True)
-    real = edges.join(out_w, "src").select(
-        "src", "dst", (F.col("w").cast("double") / F.col("_out").cast("double")).alias("p"), F.lit(False).alias("self")
+    out = edges.groupBy("src").agg(
+        F.sum("w").alias("_out"), (1 + F.floor(F.count(F.lit(1)) / links_per_part)).cast("int").alias("_parts")
+    ).checkpoint(eager=True)
+    real = edges.join(out, "src").select(
+        "src", F.pmod(F.hash("dst"), "_parts").alias("part"), "dst",
+        (F.col("w").cast("double") / F.col("_out").cast("double")).alias("p"), F.lit(False).alias("self")
     )
-    selfs = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
-    has_out = out_w.select(F.col("src").alias("dst"), F.lit(True).alias("dst_has_out"))
-    # Links are hash-partitioned by source once; the checkpoint keeps that
-    # partitioning, so each step shuffles only the rank vector to meet them.
+    selfs = nodes.select(F.col("node").alias("src"), F.lit(0).alias("part"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
+    out_parts = out.select(F.col("src").alias("dst"), F.col("_parts").alias("dst_parts"))
+    # Links are hash-partitioned by source and part once; the checkpoint keeps
+    # that partitioning, so each step shuffles only the rank vector to meet them.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = (
         real.unionByName(selfs)
-        .join(has_out, "dst", "left")
-        .withColumn("dst_has_out", F.coalesce("dst_has_out", F.lit(False)))
-        .repartition(parts, "src")
+        .join(out_parts, "dst", "left")
+        .withColumn("dst_parts", F.coalesce("dst_parts", F.lit(0)))
+        .repartition(parts, "src", "part")
         .checkpoint(eager=True)
     )
-    pr = nodes.select("node", F.lit(1.0 / n_nodes).alias("pr"))
-    dangling = (
-        nodes.join(has_out.withColumnRenamed("dst", "node"), "node", "left_anti").count() / n_nodes
-    )
+    pr = nodes.join(out_parts.withColumnRenamed("dst", "node"), "node", "left").select(
+        "node", F.coalesce("dst_parts", F.lit(0)).alias("_parts"), F.lit(1.0 / n_nodes).alias("pr"))
+    dangling = pr.where(F.col("_parts") == 0).count() / n_nodes
     previous = []
     for step in range(1, max_iter + 1):
         teleport = (1.0 - damping) / n_nodes + damping * dangling / n_nodes
         nxt = (
-            links.join(pr.select(F.col("node").alias("src"), "pr"), "src")
+            links.join(pr.select(F.col("node").alias("src"), F.explode(F.sequence(F.lit(0), F.greatest("_parts", F.lit(1)) - 1)).alias("part"), "pr"), ["src", "part"])
             .groupBy(F.col("dst").alias("node"))
             .agg(
                 F.sum(F.col("pr") * F.col("p")).alias("_in"),
                 F.max(F.when(F.col("self"), F.col("pr"))).alias("_old"),
-                F.max("dst_has_out").alias("_has_out"),
+                F.max("dst_parts").alias("_parts"),
             )
-            .select("node", "_old", "_has_out", (F.lit(teleport) + F.lit(damping) * F.col("_in")).alias("pr"))
+            .select("node", "_old", "_parts", (F.lit(teleport) + F.lit(damping) * F.col("_in")).alias("pr"))
         )
         nxt = _materialise(nxt, step)
         stats = nxt.agg(
             F.sum(F.abs(F.col("pr") - F.col("_old"))).alias("delta"),
-            F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("pr"))), F.lit(0.0)).alias("dangling"),
+            F.coalesce(F.sum(F.when(F.col("_parts") == 0, F.col("pr"))), F.lit(0.0)).alias("dangling"),
         ).first()
         for old in previous:
             old.unpersist()
         previous = [nxt]
-        pr = nxt.select("node", "pr")
+        pr = nxt.select("node", "_parts", "pr")
         dangling = stats["dangling"]
         if stats["delta"] < tol:
             break

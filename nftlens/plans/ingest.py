@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nftlens.operators.metering import usage_update
+from nftlens.operators.sets import union_batches
 from nftlens.schemas import NFT_TRADES
 from nftlens.sources import feed as FD
 from nftlens.sources.sinks import insert_if_absent, replace_partitions
@@ -36,7 +37,7 @@ def loaded_batch_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 def with_loaded(trades: DataFrame, new_rows: DataFrame, loaded: DataFrame) -> DataFrame:
     """Old rows of batches not in ``loaded``, plus the new rows."""
     kept_old = trades.join(loaded, "batch_id", "left_anti").select(*TRADE_TABLE_COLUMNS)
-    return kept_old.unionByName(new_rows)
+    return union_batches(kept_old, new_rows)
 
 
 def ingested_trades(trades: DataFrame, responses: DataFrame) -> DataFrame:

@@ -165,6 +165,22 @@ def blacklisted_trade_exposure(spark, root):
     return W.blacklisted_trade_exposure(t.nft_trades, t.blacklist)
 
 
+def blacklist_spelling_gaps(spark, root):
+    """Trading wallets that differ from a blacklisted one in letter case only."""
+    from nftlens.operators.blacklist import blacklist_spelling_gaps as run
+
+    t = _t(spark, root)
+    return run(t.nft_trades, t.blacklist, WH.whale_days(t.nft_trades, t.blacklist))
+
+
+def blacklist_money_trail(spark, root):
+    """Wallets that money of blacklisted ones can have reached."""
+    from nftlens.operators.blacklist import blacklist_money_trail as run
+
+    t = _t(spark, root)
+    return run(t.nft_trades, t.blacklist)
+
+
 # ---- whales ----------------------------------------------------------------
 
 def daily_whales(spark, root, day: dt.date = params.DAY, k: int = params.TOP_K):
@@ -412,6 +428,38 @@ def whale_holdings(spark, root, since: dt.date = params.SINCE, run: dt.date = pa
     return whale_holdings_snapshot(whales, t.holding_pages, since, run, run_time)
 
 
+def holding_periods(spark, root):
+    """When each wallet held each collection, over all fetch runs."""
+    from nftlens.operators import history
+
+    t = _t(spark, root)
+    return history.holding_periods(history.with_earlier_runs(t.past_holding_pages, t.holding_pages))
+
+
+def collection_catalog(spark, root):
+    """Names, links, spam mark, floor price and trades of every collection."""
+    from nftlens.operators import history
+
+    t = _t(spark, root)
+    return history.collection_catalog(t.nft_trades, history.with_earlier_runs(t.past_holding_pages, t.holding_pages))
+
+
+def owner_retention(spark, root):
+    """How many of a run's new owners later runs still list."""
+    from nftlens.operators import history
+
+    t = _t(spark, root)
+    return history.owner_retention(history.with_earlier_runs(t.past_owner_pages, t.owner_pages))
+
+
+def wallet_collection_exposure(spark, root):
+    """Share of each wallet's traded volume on collections it holds, and its wash trades there."""
+    from nftlens.operators import history
+
+    t = _t(spark, root)
+    return history.wallet_collection_exposure(t.nft_trades, t.holding_pages)
+
+
 # ---- approximate and graph analytics -------------------------------------
 
 def approx_distinct_traders_daily(spark, root):

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from nftlens.functions.columns import utc_date
 from nftlens.operators.wash import merge_blacklist, wash_pairs
+from nftlens.schemas import WASH_PAIRS
 from nftlens.session import checkpoint_dir
+from nftlens.sources import paths
 from nftlens.sources.sinks import replace_partitions
 
 
@@ -30,12 +32,14 @@ def run_monthly_wash_trades(spark: SparkSession, trades: DataFrame, blacklist: D
     checkpoint_dir(spark)
     pairs = wash_pairs(trades, month, min_trades).checkpoint()
     loc = os.path.join(warehouse, "wash_pairs")
-    # Months that have no pairs any more are cleared, too.
+    # Months that have no pairs, or no trades, any more are cleared, too.
     months = trades.select(F.trunc(utc_date("block_time"), "month").alias("start_date")).distinct()
+    if paths.exists(spark, loc):
+        months = months.union(spark.read.schema(WASH_PAIRS).parquet(loc).select("start_date").distinct())
     if month is not None:
         months = spark.createDataFrame([(month,)], "start_date date")
     replace_partitions(spark, pairs.withColumn("start_date", F.col("start_date").cast("string")), loc, "start_date",
-                       replaced=months.select(F.col("start_date").cast("string")))
+                       replaced=months.select(F.col("start_date").cast("string")).checkpoint())
     merged = merge_blacklist(blacklist, pairs)
     out = os.path.join(warehouse, "blacklist")
     replace_partitions(spark, merged.withColumn("snapshot", F.lit(snapshot)), out, "snapshot")

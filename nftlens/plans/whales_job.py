@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from nftlens.functions.columns import utc_date
 from nftlens.operators.whales import daily_whales
+from nftlens.schemas import WHALES
 from nftlens.session import checkpoint_dir
+from nftlens.sources import paths
 from nftlens.sources.sinks import replace_partitions
 
 
@@ -26,12 +28,14 @@ def run_daily_whales(spark: SparkSession, trades: DataFrame, blacklist: DataFram
     if whales.isEmpty():
         raise ValueError("no whales for the requested days; nothing written")
     loc = os.path.join(warehouse, "whales")
-    # Days of the range that have no whales any more are cleared.
+    # Days of the range that have no whales, or no trades, any more are cleared.
     days = trades.select(utc_date("block_time").alias("date")).distinct()
+    if paths.exists(spark, loc):
+        days = days.union(spark.read.schema(WHALES).parquet(loc).select("date").distinct())
     if first_day is not None:
         days = days.where(F.col("date") >= F.lit(first_day))
     if last_day is not None:
         days = days.where(F.col("date") <= F.lit(last_day))
     replace_partitions(spark, whales.withColumn("date", F.col("date").cast("string")), loc, "date",
-                       replaced=days.select(F.col("date").cast("string")))
+                       replaced=days.select(F.col("date").cast("string")).checkpoint())
     return whales

@@ -86,6 +86,8 @@ TABLES = {
     "api_accounts": API_ACCOUNTS,
     "holding_pages": HOLDING_PAGES,
     "owner_pages": OWNER_PAGES,
+    "past_holding_pages": HOLDING_PAGES,
+    "past_owner_pages": OWNER_PAGES,
     "wash_pairs": WASH_PAIRS,
     "whales": WHALES,
 }

@@ -1,7 +1,8 @@
 """Continuous feed ingest: landed responses in, batch loads and charges out.
 
 Each micro-batch of landed responses is appended to a landed table
-(partitioned by micro-batch, so a replay rewrites its own part). For every
+(partitioned by delivery day, so that later ones read the days they touch only,
+and by micro-batch, so that a replay rewrites its own part). For every
 feed batch the micro-batch touches, the choice of response is redone over
 all responses landed so far: the lowest-attempt 200 response wins even if a
 higher attempt arrived first. When the choice is readable the batch's typed
@@ -26,7 +27,7 @@ from nftlens.schemas import FEED_RESPONSES, NFT_TRADES
 from nftlens.sources import feed as FD
 from nftlens.sources import paths
 from nftlens.sources.sinks import replace_partitions
-from nftlens.streaming.common import run_folder, stream_table, write_changelog
+from nftlens.streaming.common import run_folder, stream_table, touched_periods, write_changelog
 
 
 def _on_batch(spark: SparkSession, out: str):
@@ -35,13 +36,13 @@ def _on_batch(spark: SparkSession, out: str):
     charges_loc = os.path.join(out, "charges")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_changelog(batch, batch_id, landed_loc)
-        landed_schema = T.StructType(FEED_RESPONSES.fields + [T.StructField("_batch", T.LongType())])
-        log = spark.read.schema(landed_schema).parquet(landed_loc)
+        write_changelog(batch.withColumn("day", F.substring_index("batch_id", "/", 1)), batch_id, landed_loc, "day")
+        landed_schema = T.StructType(FEED_RESPONSES.fields + [T.StructField("day", T.StringType()), T.StructField("_batch", T.LongType())])
+        log = touched_periods(spark.read.schema(landed_schema).parquet(landed_loc), batch_id, "day")
         # Touched batches come from the written micro-batch, not a second
         # read of the source files.
         touched = log.where(F.col("_batch") == batch_id).select("batch_id").distinct()
-        responses = log.drop("_batch").join(touched, "batch_id", "left_semi")
+        responses = log.drop("_batch", "day").join(touched, "batch_id", "left_semi")
         rows, loaded = loaded_batch_rows(responses)
         replace_partitions(spark, rows, loads_loc, "batch_id", replaced=touched)
         charges = FD.batch_charges(responses)

@@ -21,6 +21,9 @@ from nftlens.streaming.common import latest_per_key, read_changelog, run_folder,
 KEYS = ["hour_start", "nft_contract_address"]
 
 
+OUTPUT_SCHEMA = "hour_start timestamp, nft_contract_address string, trades long, usd_volume decimal(38,8), items long"
+
+
 def hourly_volume(trades: DataFrame) -> DataFrame:
     """The aggregation itself; works on a batch or a streaming DataFrame."""
     return trades.groupBy(utc_hour("block_time").alias("hour_start"), "nft_contract_address").agg(
@@ -46,7 +49,7 @@ def start(spark: SparkSession, source: str, out: str, checkpoint: str, available
 
 def current(spark: SparkSession, out: str) -> DataFrame:
     """Current hourly table from the changelog."""
-    log = read_changelog(spark, os.path.join(out, "changelog"))
+    log = read_changelog(spark, os.path.join(out, "changelog"), OUTPUT_SCHEMA)
     return latest_per_key(log, KEYS).select(*KEYS, "trades", "usd_volume", "items")
 
 

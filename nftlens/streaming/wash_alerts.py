@@ -5,15 +5,19 @@ three mergeable values: the trade count and the two earliest block times
 (the second one is the alert time). Each micro-batch is reduced to those
 values per group with built-in aggregations, so a group of many copies
 costs one partial row per task. The batch's partials are stored under
-their month and micro-batch id; the groups the batch touched are then
-re-merged from the stored partials of their months only, and every group
-that now has two trades is (re)emitted as an alert. A month that can no
-longer receive trades is never read again. A replayed micro-batch rewrites
-its own partitions, so neither partials nor alerts are ever counted twice.
+their month; the groups the batch touched are then re-merged from the stored
+partials of their months only, and every group that now has two trades is
+(re)emitted as an alert. A replayed micro-batch stores equal partials, which
+count once, and rewrites its own alerts.
+
+A month closes when earlier micro-batches held trades of a month more than
+``open_months`` later: its partials are removed. Trades that still arrive for a
+closed month raise no alert; they are kept in ``too_late`` for a batch job.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +25,18 @@ from pyspark.sql import functions as F
 
 from nftlens.functions.columns import canonical_pair, month_start
 from nftlens.sources import paths
-from nftlens.streaming.common import latest_per_key, read_changelog, run_folder, stream_table
+from nftlens.sources.sinks import append_table, replace_partitions
+from nftlens.streaming.common import latest_per_key, read_changelog, run_folder, stream_table, touched_periods, write_changelog
 
 KEYS = ["month", "nft_contract_address", "token_id", "participant1", "participant2"]
+#: Months before the newest one that can still receive trades. The feed delivers
+#: within days; the rest is room for files that are read in another order.
+OPEN_MONTHS = 3
+EVER = dt.date(1000, 1, 1)
+PARTIAL_SCHEMA = (
+    "nft_contract_address string, token_id string, participant1 string, participant2 string, "
+    "n long, t1 timestamp, t2 timestamp, _batch long, month date"
+)
 OUTPUT_SCHEMA = (
     "month date, nft_contract_address string, token_id string, participant1 string, participant2 string, "
     "alert_time timestamp, trade_count long"
@@ -66,19 +79,32 @@ def _merge(partials: DataFrame) -> DataFrame:
     return counts.join(merged.drop("n"), KEYS)
 
 
-def _on_batch(spark: SparkSession, out: str):
+def close_months(spark: SparkSession, partial_loc: str, batch_id: int, open_months: int) -> dt.date:
+    """Remove the partials of months closed by the micro-batches before this
+    one; returns the first month that is open. A replay closes the same months."""
+    if not paths.exists(spark, partial_loc):
+        return EVER
+    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(partial_loc)
+    first_open = partials.where(F.col("_batch") < batch_id).agg(F.add_months(F.max("month"), -open_months)).first()[0] or EVER
+    closed = partials.where(F.col("month") < F.lit(first_open)).select(F.col("month").cast("string")).distinct()
+    nothing = spark.createDataFrame([], PARTIAL_SCHEMA.replace("month date", "month string"))
+    replace_partitions(spark, nothing, partial_loc, "month", replaced=closed)
+    return first_open
+
+
+def _on_batch(spark: SparkSession, out: str, open_months: int):
     partial_loc = os.path.join(out, "partials")
     alert_loc = os.path.join(out, "alerts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        part = two_earliest(keyed_trades(batch), KEYS, "block_time").withColumn("_batch", F.lit(batch_id).cast("long"))
-        (
-            part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "_batch").parquet(partial_loc)
-        )
-        touched = spark.read.parquet(partial_loc).where(F.col("_batch") == batch_id).select(*KEYS)
-        months = [r[0] for r in touched.select("month").distinct().collect()]
-        stored = spark.read.parquet(partial_loc).where(F.col("month").isin(months))
+        first_open = close_months(spark, partial_loc, batch_id, open_months)
+        is_open = month_start("block_time") >= F.lit(first_open)
+        write_changelog(batch.where(~is_open), batch_id, os.path.join(out, "too_late"))
+        part = two_earliest(keyed_trades(batch.where(is_open)), KEYS, "block_time").withColumn("_batch", F.lit(batch_id).cast("long"))
+        append_table(part, partial_loc, ["month"])
+        partials = spark.read.schema(PARTIAL_SCHEMA).parquet(partial_loc)
+        stored = touched_periods(partials, batch_id, "month").dropDuplicates([*KEYS, "_batch"])
+        touched = stored.where(F.col("_batch") == batch_id).select(*KEYS)
         merged = _merge(stored.join(touched, KEYS, "left_semi"))
         alerts = merged.where(F.col("n") >= 2).select(
             *KEYS, F.col("t2").alias("alert_time"), F.col("n").cast("long").alias("trade_count")
@@ -93,11 +119,11 @@ def _on_batch(spark: SparkSession, out: str):
 
 
 def start(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True,
-          files_per_trigger: int | None = None):
+          files_per_trigger: int | None = None, open_months: int = OPEN_MONTHS):
     q = (
         stream_table(spark, source, "nft_trades", files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_on_batch(spark, out))
+        .foreachBatch(_on_batch(spark, out, open_months))
     )
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
     return q.start()
@@ -105,8 +131,7 @@ def start(spark: SparkSession, source: str, out: str, checkpoint: str, available
 
 def current(spark: SparkSession, out: str) -> DataFrame:
     """Latest alert of every group."""
-    loc = os.path.join(out, "alerts")
-    log = read_changelog(spark, loc, OUTPUT_SCHEMA) if not paths.exists(spark, loc) else spark.read.parquet(loc)
+    log = read_changelog(spark, os.path.join(out, "alerts"), OUTPUT_SCHEMA)
     return latest_per_key(log, KEYS).select(*KEYS, "alert_time", "trade_count")
 
 

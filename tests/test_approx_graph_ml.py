@@ -116,6 +116,36 @@ def test_pagerank_matches_power_iteration(t, trade_rows):
     assert sorted(v[1] for v in got.values()) == list(range(1, n + 1))
 
 
+def test_pagerank_of_busy_wallets_in_parts(spark):
+    """Two hubs whose links are dealt into many parts (edges made up for the test)."""
+    edges = [("hub", f"w{i}", 1 + i % 5) for i in range(60)] + [(f"w{i}", "hub" if i % 2 else "sink", 2) for i in range(50)]
+    edges = spark.createDataFrame(edges, "src string, dst string, w long")
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    whole, dealt = ({r.node: r.pagerank for r in graph.pagerank(nodes, edges, links_per_part=n).collect()} for n in (10**6, 4))
+    assert len(whole) == 62 and abs(sum(whole.values()) - 1) < 1e-9
+    assert whole.keys() == dealt.keys() and all(abs(whole[n] - dealt[n]) < 1e-9 for n in whole)
+
+
+def test_similar_owner_sets_are_found(spark):
+    """Owner sets made up for the test, from nearly equal to apart."""
+    sets = {"a": range(200), "b": range(10, 210), "c": [*range(100), *range(1000, 1100)], "d": range(5000, 5100)}
+    owners = spark.createDataFrame([(c, f"o{i}") for c, ids in sets.items() for i in ids], "contract string, owner_address string")
+    got = {(r.contract_a, r.contract_b): r.est_jaccard for r in approx.approx_owner_jaccard(owners).collect()}
+    assert ("a", "b") in got and not any("d" in pair for pair in got)
+    assert abs(got["a", "b"] - 190 / 210) < 0.1
+
+
+def test_heavy_hitters_beyond_the_sketch(spark):
+    """More wallets than a sketch tracks; two are above the share."""
+    trades = spark.range(60_000).select(
+        F.timestamp_seconds(F.lit(1_710_000_000)).alias("block_time"),
+        F.when(F.col("id") % 20 == 0, "big").when(F.col("id") % 45 == 1, "mid").otherwise(F.concat(F.lit("b"), "id")).alias("buyer"),
+        F.concat(F.lit("s"), "id").alias("seller"))
+    exact = {r[0]: r[1] for r in trades.where("buyer in ('big', 'mid')").groupBy("buyer").count().collect()}
+    got = {r.wallet: r.est_trades for r in approx.heavy_hitter_wallets(trades).collect()}
+    assert got.keys() == exact.keys() and all(exact[w] <= n <= exact[w] + 120 for w, n in got.items())
+
+
 def test_components_match_union_find(t):
     pairs = W.wash_pairs(t.nft_trades, None)
     rows = pairs.select("participant1", "participant2").collect()

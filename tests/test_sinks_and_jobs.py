@@ -8,6 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from nftlens.operators import holdings as H
+from nftlens.operators.sets import union_batches
+from nftlens.operators.whales import wallet_daily_flow, wallet_daily_flow_joined
 from nftlens.plans.holdings_job import run_whale_holdings
 from nftlens.plans.ingest import run_ingest
 from nftlens.plans.wash_job import run_monthly_wash_trades
@@ -46,6 +49,32 @@ def test_append_nonempty_refuses_empty(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "e"))
 
 
+def test_json_columns_are_appended_as_text(spark, scratch):
+    loc = os.path.join(scratch, "json")
+    df = spark.createDataFrame([(1, {"address": "0x1", "n": None}, ("a", 2), "{text}")], "id int, contract map<string,string>, image struct<url: string, w: int>, plain string")
+    for _ in range(2):
+        sinks.append_json_columns(df, loc, ["contract", "image", "plain"])
+    rows = spark.read.parquet(loc).collect()
+    assert len(rows) == 2 and spark.read.parquet(loc).dtypes[1:] == [("contract", "string"), ("image", "string"), ("plain", "string")]
+    assert json.loads(rows[0].contract) == {"address": "0x1", "n": None} or json.loads(rows[0].contract) == {"address": "0x1"}
+    assert json.loads(rows[0].image) == {"url": "a", "w": 2} and rows[0].plain == "{text}"
+
+
+def test_collection_columns_and_batches(spark):
+    df = spark.createDataFrame([("n", 1, "b", "c")], "name string, totalBalance int, bannerImageUrl string, contract string")
+    renamed = H.drop_optional_columns(H.rename_collection_columns(df))
+    assert renamed.columns == ["collection_name", "total_balance", "contract"]
+    assert H.drop_optional_columns(renamed).columns == renamed.columns
+    both = union_batches(renamed, renamed.drop("total_balance"), renamed)
+    assert sorted(r.total_balance or 0 for r in both.collect()) == [0, 1, 1]
+
+
+def test_flow_from_buyer_and_seller_totals(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    joined, flow = wallet_daily_flow_joined(t.nft_trades), wallet_daily_flow(t.nft_trades)
+    assert joined.exceptAll(flow).count() == flow.exceptAll(joined).count() == 0 < flow.count()
+
+
 def test_jobs_are_rerunnable(spark, scratch, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     # ingest twice: same table, each batch charged once
@@ -106,3 +135,8 @@ def test_backfills_clear_emptied_periods(spark, scratch):
     run_daily_whales(spark, trades(spark, rows), none, first, last, scratch)
     run_daily_whales(spark, trades(spark, rows), blacklist(spark, [("d", "2024-02-01"), ("e", "2024-02-01")]), first, last, scratch)
     assert {str(r.date)[:7] for r in spark.read.parquet(os.path.join(scratch, "whales")).collect()} == {"2024-01"}
+    # Periods that lost all their trades.
+    run_monthly_wash_trades(spark, trades(spark, rows[2:]), none, None, scratch, "s3")
+    run_daily_whales(spark, trades(spark, rows[2:]), none, None, None, scratch)
+    assert {str(r.start_date) for r in spark.read.parquet(os.path.join(scratch, "wash_pairs")).collect()} == {"2024-02-01"}
+    assert {str(r.date)[:7] for r in spark.read.parquet(os.path.join(scratch, "whales")).collect()} == {"2024-02"}

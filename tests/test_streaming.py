@@ -14,6 +14,7 @@ from nftlens.schemas import FEED_RESPONSES, NFT_TRADES
 from nftlens.plans.ingest import ingested_trades
 from nftlens.sources.tables import Tables
 from nftlens.streaming import daily_whales, feed_ingest, hourly_volume, wash_alerts
+from tests.builders import trades
 
 
 def same(a, b):
@@ -110,3 +111,27 @@ def test_feed_stream_takes_back_a_batch_that_became_unreadable(spark):
     loaded, usage = land(2, body)
     assert loaded == 1 and usage["k2"] > 20 and usage["k1"] == 10
     assert land(1, "<html>") == (0, {"k1": 10, "k2": 20})
+
+
+def test_wash_alerts_close_old_months(spark):
+    """Trades made up for the test, one file per micro-batch."""
+    root = tempfile.mkdtemp(prefix="nftlens-closing-")
+    src, out = os.path.join(root, "src"), os.path.join(root, "out")
+    stored = lambda: {str(r[0]) for r in spark.read.schema(wash_alerts.PARTIAL_SCHEMA).parquet(os.path.join(out, "partials")).select("month").distinct().collect()}
+
+    def land(*rows):
+        trades(spark, rows).coalesce(1).write.mode("append").parquet(src)
+        wash_alerts.start(spark, src, out, out + "-ck", open_months=1).awaitTermination()
+        return sorted((str(r.month), r.token_id, str(r.alert_time), r.trade_count) for r in wash_alerts.current(spark, out).collect())
+
+    t = lambda when, token=1, buyer="a", seller="b": (when, "c", token, buyer, seller, 5)
+    assert land(t("2024-01-05T01:00:00"), t("2024-02-01T01:00:00", 2)) == []
+    # The later trade landed first; the alert has the pair's second trade in time.
+    january = ("2024-01-01", "1", "2024-01-05 01:00:00", 2)
+    assert land(t("2024-01-02T01:00:00", 1, "b", "a"), t("2024-04-01T01:00:00", 3)) == [january]
+    assert stored() == {"2024-01-01", "2024-02-01", "2024-04-01"}
+    # April came with the last micro-batch, so January and February are closed now.
+    march = ("2024-03-01", "4", "2024-03-01 01:00:00", 2)
+    assert land(t("2024-01-03T01:00:00"), t("2024-03-01T01:00:00", 4), t("2024-03-01T01:00:00", 4)) == [january, march]
+    assert stored() == {"2024-03-01", "2024-04-01"}
+    assert [str(r.block_time) for r in spark.read.parquet(os.path.join(out, "too_late")).collect()] == ["2024-01-03 01:00:00"]
