@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nftlens.session import checkpoint_dir
+from nftlens.session import checkpoint_dir, shuffles_freed
 
 #: ASCII white space, as a pattern's character class.
 WHITE = r"\x20\x09-\x0D"
@@ -21,7 +21,8 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(path, compression="zstd")
+    with shuffles_freed(spark):
+        df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
