@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nftlens.functions.columns import utc_date
 from nftlens.operators.market import nearest_rank_values
 from nftlens.schemas import USD_SUM
+from nftlens.session import stored
 
 
 def whale_buys(trades: DataFrame, whales: DataFrame, k: int = 100) -> DataFrame:
@@ -22,23 +23,27 @@ def whale_buy_impact(trades: DataFrame, whales: DataFrame, days: int = 7, k: int
     """Per day and collection that a top buyer bought: trades and exact median
     single-item price in the ``days`` before and after.
 
-    Trades first collapse to (collection, day, price, copies). Each of these
-    rows joins the up to ``2 * days`` windows that cover its day, where equal
-    prices collapse again; the medians come from running sums spread by range,
-    so one busy collection is worked on by many tasks.
+    The days after one day are the days before a later one, so each collection
+    has one median per window end. Prices are dealt out by (collection, price),
+    and each task copies them to their windows itself; one busy collection is
+    worked on by many tasks.
     """
+    keys, day = ["date", "nft_contract_address"], utc_date("block_time").alias("date")
     events = whale_buys(trades, whales, k)
-    single = F.when(F.col("number_of_items") == 1, F.col("amount_usd"))
-    daily = trades.groupBy("nft_contract_address", utc_date("block_time").alias("day"), single.alias("price")).agg(F.count(F.lit(1)).alias("n"))
-    offsets = F.array(*[F.lit(d) for d in range(-days, days + 1) if d])
-    windows = events.select("date", "nft_contract_address", F.explode(offsets).alias("offset")).select(
-        "date", "nft_contract_address", (F.col("offset") > 0).alias("after"), F.date_add("date", F.col("offset")).alias("day"))
-    traded = windows.join(daily, ["nft_contract_address", "day"]).groupBy("date", "nft_contract_address", "after", "price").agg(F.sum("n").alias("n"))
-    keys = ["date", "nft_contract_address"]
-    counts = traded.groupBy(*keys).agg(F.sum(F.when(~F.col("after"), F.col("n"))).alias("trades_before"), F.sum(F.when(F.col("after"), F.col("n"))).alias("trades_after"))
-    medians = nearest_rank_values(traded.where(F.col("price").isNotNull()), [*keys, "after"], "price", {"median": 0.5}, copies="n")
-    medians = medians.groupBy(*keys).agg(F.max(F.when(~F.col("after"), F.col("median"))).alias("median_before"), F.max(F.when(F.col("after"), F.col("median"))).alias("median_after"))
+    # One row per collection and calendar day.
+    daily = trades.groupBy(day, "nft_contract_address").agg(F.count(F.lit(1)).alias("n")).join(events, keys, "full").withColumn("_day", F.unix_date("date"))
+    order = Window.partitionBy("nft_contract_address").orderBy("_day")
+
+    def traded(first: int, last: int) -> Column:
+        return F.coalesce(F.sum("n").over(order.rangeBetween(first, last)), F.lit(0)).cast("bigint")
+
+    counted = daily.select(*keys, "whale_buyers", "whale_usd", traded(-days, -1).alias("trades_before"), traded(1, days).alias("trades_after")).where("whale_buyers > 0")
+    single = trades.where(F.col("number_of_items") == 1).select(day, "nft_contract_address", "amount_usd")
+    ends = F.sequence(F.date_add("date", 1), F.date_add("date", days))
+    medians = stored(nearest_rank_values(single, ["nft_contract_address"], "amount_usd", {"median": 0.5}, ("end", ends)).select("nft_contract_address", "end", "median"))
+    earlier = medians.select(F.col("end").alias("date"), "nft_contract_address", F.col("median").alias("median_before"))
+    later = medians.select(F.date_sub("end", days + 1).alias("date"), "nft_contract_address", F.col("median").alias("median_after"))
     before, after = F.col("median_before"), F.col("median_after")
-    return events.join(counts, keys, "left").join(medians, keys, "left").select(
-        *keys, "whale_buyers", "whale_usd", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("trades_before", "trades_after")],
+    return counted.join(earlier, keys, "left").join(later, keys, "left").select(
+        *keys, "whale_buyers", "whale_usd", "trades_before", "trades_after",
         before, after, F.when(before != 0, after.cast("double") / before.cast("double")).alias("price_ratio"))

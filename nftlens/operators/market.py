@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nftlens.functions.columns import month_start, utc_date
-from nftlens.operators.ranking import group_previous, group_running_max, group_running_sum
+from nftlens.operators.ranking import group_previous, group_running_max, group_running_share
 from nftlens.schemas import NFT_TRADES, USD_SUM
 
 
@@ -112,7 +112,7 @@ def token_flip_profit(trades: DataFrame) -> DataFrame:
 
 
 def nearest_rank_values(
-    df: DataFrame, group_cols: Sequence[str], value: str, quantiles: dict[str, float], copies: str | None = None
+    df: DataFrame, group_cols: Sequence[str], value: str, quantiles: dict[str, float], copied: tuple[str, Column] | None = None
 ) -> DataFrame:
     """Exact nearest-rank quantiles per group, plus n, min and max.
 
@@ -120,28 +120,23 @@ def nearest_rank_values(
     sorted group. Rows first collapse to (group, value, copies), so repeated
     prices cost one row; a distributed running sum of copies then gives the
     position range [cum - copies + 1, cum] each value covers. Even a group
-    holding a large share of the rows is spread over many tasks. A row counts
-    once, or as often as its column ``copies`` says.
+    holding a large share of the rows is spread over many tasks. ``copied``
+    names one more group column and an array of its values, made of other
+    columns, for rows that count in several groups.
     """
-    counts = df.groupBy(*group_cols, value).agg((F.sum(copies) if copies else F.count(F.lit(1))).alias("_c"))
-    cum = group_running_sum(counts, group_cols, [value], "_c", "_cum")
-    stats = counts.groupBy(*group_cols).agg(
-        F.sum("_c").cast("bigint").alias("n"), F.min(value).alias("_min"), F.max(value).alias("_max")
-    )
-    with_n = cum.join(stats.select(*group_cols, "n"), list(group_cols))
+    known = df.dropna(subset=list(group_cols))
+    groups = list(group_cols) + ([copied[0]] if copied else [])
+    if copied:
+        known = known.withColumn("_in", copied[1])
+    counts = known.groupBy(*group_cols, value, *(["_in"] if copied else [])).agg(F.count(F.lit(1)).alias("_c"))
+    cum = group_running_share(counts, group_cols, [value], "_c", "_cum", "n", (copied[0], F.col("_in")) if copied else None)
 
     def covers(q):
         k = F.ceil(F.lit(q) * F.col("n"))
         return (F.col("_cum") - F.col("_c") < k) & (k <= F.col("_cum"))
 
-    wanted = F.lit(False)
-    for q in quantiles.values():
-        wanted = wanted | covers(q)
     picks = [F.max(F.when(covers(q), F.col(value))).alias(name) for name, q in quantiles.items()]
-    chosen = with_n.where(wanted).groupBy(*group_cols).agg(*picks)
-    return stats.join(chosen, list(group_cols)).select(
-        *group_cols, "n", F.col("_min").alias("min"), *quantiles.keys(), F.col("_max").alias("max")
-    )
+    return cum.groupBy(*groups).agg(F.max("n").alias("n"), F.min(value).alias("min"), *picks, F.max(value).alias("max"))
 
 
 def collection_price_percentiles(trades: DataFrame) -> DataFrame:

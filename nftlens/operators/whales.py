@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nftlens.functions.columns import utc_date, utc_day_bounds
-from nftlens.operators.ranking import group_running_sums, top_rows
+from nftlens.operators.ranking import group_running_sums, top_ranked, top_rows
 from nftlens.schemas import USD, USD_SUM
+from nftlens.session import stored
 
 
 # Operand type of a difference of two sums: one digit narrower than the sums,
@@ -25,6 +26,12 @@ from nftlens.schemas import USD, USD_SUM
 NET_OPERAND = T.DecimalType(37, 8)
 
 
+RANKS = {
+    "sold_rank": [("total_sold_amount", False), "address"],
+    "bought_rank": [("total_bought_amount", False), "address"],
+}
+
+
 def _zero():
     return F.lit(0).cast(USD)
 
@@ -123,11 +130,7 @@ def exclude_blacklisted(flow: DataFrame, blacklist: DataFrame, column: str = "ad
 def wallet_ranks(flow: DataFrame, group: str = "date") -> DataFrame:
     """Add sold_rank and bought_rank: 1..N per group by amount descending,
     ties by address ascending (byte order). Zero amounts are ranked too."""
-    orders = {
-        "sold_rank": [("total_sold_amount", False), "address"],
-        "bought_rank": [("total_bought_amount", False), "address"],
-    }
-    return group_running_sums(flow, [group], orders)
+    return group_running_sums(flow, [group], RANKS)
 
 
 def top_either_side(ranked: DataFrame, k: int = 100) -> DataFrame:
@@ -162,7 +165,10 @@ def daily_whales(
     if first_day is not None:
         trades = trades_on_days(trades, first_day, last_day or first_day)
     flow = exclude_blacklisted(wallet_daily_flow(trades, grain), blacklist)
-    return _whale_columns(top_either_side(wallet_ranks(flow), k))
+    if grain == "instant":
+        # Most instants have few wallets, so nearly all rows are among the top.
+        return _whale_columns(top_either_side(wallet_ranks(flow), k))
+    return _whale_columns(top_ranked(stored(flow), "date", RANKS, k))
 
 
 def rolling_whales(trades: DataFrame, blacklist: DataFrame, days: int = 7, k: int = 100) -> DataFrame:
