@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from nftlens.functions.columns import utc_date, utc_day_bounds
 from nftlens.operators.ranking import group_running_sums, top_ranked, top_rows
 from nftlens.schemas import USD, USD_SUM
-from nftlens.session import stored
+from nftlens.session import checkpoint_dir, stored
 
 
 # Operand type of a difference of two sums: one digit narrower than the sums,
@@ -176,9 +176,12 @@ def rolling_whales(trades: DataFrame, blacklist: DataFrame, days: int = 7, k: in
     on each date from the first to the last trade date.
 
     Each daily flow row is copied to the ``days`` windows that contain it
-    (a fixed fan-out), then summed per window end.
+    (a fixed fan-out), then summed per window end. A wallet's rows are dealt to
+    one task before, at most one per calendar day, so the copies don't move.
     """
-    daily = wallet_daily_flow(trades)
+    checkpoint_dir(trades.sparkSession)
+    parts = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    daily = exclude_blacklisted(wallet_daily_flow(trades), blacklist).repartition(parts, "address").checkpoint()
     last = trades.select(F.max(utc_date("block_time"))).scalar()
     ends = daily.select(
         F.explode(F.sequence(F.col("date"), F.date_add("date", days - 1))).alias("end_date"),
@@ -190,8 +193,7 @@ def rolling_whales(trades: DataFrame, blacklist: DataFrame, days: int = 7, k: in
         F.sum("total_bought_amount").cast(USD_SUM).alias("total_bought_amount"),
         F.sum("total_sold_amount").cast(USD_SUM).alias("total_sold_amount"),
     )
-    kept = exclude_blacklisted(window_flow, blacklist)
-    return _whale_columns(top_either_side(wallet_ranks(kept, "end_date"), k), "end_date")
+    return _whale_columns(top_ranked(window_flow, "end_date", RANKS, k), "end_date")
 
 
 def net_accumulators(trades: DataFrame, blacklist: DataFrame, k: int = 100) -> DataFrame:

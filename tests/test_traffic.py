@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nftlens.operators.impact import whale_buy_impact
-from nftlens.operators.whales import daily_whales, top_either_side, wallet_daily_flow, wallet_ranks
+from nftlens.operators.whales import daily_whales, rolling_whales, top_either_side, wallet_daily_flow, wallet_ranks
 from nftlens.session import checkpoint_dir
 from tests.builders import blacklist, trades
 
@@ -42,6 +42,10 @@ def test_whale_buy_impact_copies_no_price_to_disk(spark, many):
     assert written(spark, lambda: whale_buy_impact(many, whales)) < 2
 
 
+def test_rolling_whales_write_each_day_once(spark, many):
+    assert written(spark, lambda: rolling_whales(many, blacklist(spark, []))) < 10
+
+
 def test_daily_whales_write_the_flow_once(spark, many):
     assert written(spark, lambda: daily_whales(many, blacklist(spark, []))) < 3
 
