@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from nftlens.operators.impact import whale_buy_impact
 from nftlens.operators.market import trade_lineage_graph
+from nftlens.operators.wash import round_trip_trades
 from nftlens.operators.whales import daily_whales, rolling_whales, top_either_side, wallet_daily_flow, wallet_ranks
 from nftlens.session import checkpoint_dir
 from tests.builders import blacklist, trades
@@ -55,6 +56,10 @@ def test_lineage_writes_compressed_rows(spark, many):
     assert written(spark, lambda: trade_lineage_graph(many)) < 2
 
 
+def test_round_trips_write_compressed_rows(spark, many):
+    assert written(spark, lambda: round_trip_trades(many)) < 2
+
+
 def test_top_positions_equal_full_ranks(spark, many):
     for k in (1, 7, 100):
         top = daily_whales(many, blacklist(spark, []), k=k)
