@@ -111,3 +111,16 @@ def test_bands_find_most_pairs_that_all_shingles_link(spark):
     linked = {r.line: r.component for r in df.join(line_dedup.similar_lines(df.select("id", line_dedup.band_keys(F.col("line")).alias("keys")), df), F.col("id") == F.col("node")).collect()}
     found = sum(a in linked and linked[a] == linked.get(b) for a, b in pairs)
     assert found >= 0.9 * len(pairs), found
+
+
+def test_shingles_start_at_every_character(spark):
+    """Many short words beside a changed letter don't hide a near copy."""
+    F = line_dedup.F
+    rng = random.Random(9)
+    line = "a b c d e f g h " + " ".join("".join(rng.choice("abcdefghij") for _ in range(9)) for _ in range(20))
+    texts = [line, line.replace("e", "x", 1)]
+    df = documents(spark, texts).coalesce(1).orderBy("doc_id")
+    assert {r.doc_id: r.text for r in line_dedup.dedup_lines(df).collect()} == {0: line, 1: ""}
+    got = {r.doc_id: len(r.h) for r in df.select("doc_id", line_dedup.shingles(F.col("text")).alias("h")).collect()}
+    padded = ["\n" * 8 + x + "\n" * 8 for x in texts]
+    assert got == {i: len({x[j : j + 9] for j in range(len(x) - 8)}) for i, x in enumerate(padded)}
