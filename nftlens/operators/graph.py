@@ -2,27 +2,29 @@
 
 Both algorithms iterate DataFrame joins and aggregations; the driver only
 loops over iterations and reads one or two scalars per iteration (a
-convergence measure), never graph data. Lineage is cut with ``checkpoint()``
-every few iterations so a lost executor replays at most a few steps, and
-each iteration's state is persisted while the next one is built.
+convergence measure), never graph data. Each iteration's state is written to
+shared files, so a lost executor replays at most one step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nftlens.operators.components import star_components
 from nftlens.operators.ranking import group_row_number
-from nftlens.session import checkpoint_dir
+from nftlens.session import checkpoint_dir, stored
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 1000
 #: Links of one wallet that a task holds at most, about.
 LINKS_PER_PART = 50_000
-CHECKPOINT_EVERY = 10
+#: Links that a task of a PageRank step reads, about (some 100 MB).
+LINKS_PER_TASK = 4_000_000
 
 
 def money_flow_edges(trades: DataFrame) -> DataFrame:
@@ -36,93 +38,82 @@ def money_flow_edges(trades: DataFrame) -> DataFrame:
     )
 
 
-def _materialise(df: DataFrame, step: int) -> DataFrame:
-    """Checkpoint every few steps (cuts lineage and plan depth), persist
-    in between. A persisted step is filled by the convergence job that
-    reads it next, so each step costs one job."""
-    if step % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
              max_iter: int = MAX_ITERATIONS, links_per_part: int = LINKS_PER_PART) -> DataFrame:
     """PageRank with weighted out-edges and uniform redistribution of the
     rank held by nodes without out-edges. Returns (node, pagerank).
 
-    Iterates until the total absolute change is below ``tol``. Each node
-    also gets a zero-weight self edge, so one join and one aggregation per
-    step yield the new rank, the old rank and the number of its link parts
-    together; the previous step's state is read once, keeping the plan linear.
+    Iterates until the total absolute change is below ``tol``. The links stay
+    where they are, in few large tasks: a step sends them the ranks and ships
+    back one sum per task and node. Numbers as nodes make both small.
 
     A busy node's links are dealt into parts of about ``links_per_part``; its
     rank is copied to each part, so no task holds all links of one node.
     """
     spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    # Nodes and out-weights feed the links, the start vector and the
-    # dangling share: each is computed once from the trades.
-    nodes = nodes.checkpoint(eager=True)
+    # Nodes and edges feed the links, the start vector and the out-weights:
+    # each is computed once from the trades.
+    nodes, edges = stored(nodes), stored(edges)
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select(F.col("node"), F.lit(0.0).alias("pagerank"))
-    out = edges.groupBy("src").agg(
-        F.sum("w").alias("_out"), (1 + F.floor(F.count(F.lit(1)) / links_per_part)).cast("int").alias("_parts")
-    ).checkpoint(eager=True)
-    real = edges.join(out, "src").select(
-        "src", F.pmod(F.hash("dst"), "_parts").alias("part"), "dst",
-        (F.col("w").cast("double") / F.col("_out").cast("double")).alias("p"), F.lit(False).alias("self")
-    )
-    selfs = nodes.select(F.col("node").alias("src"), F.lit(0).alias("part"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
-    out_parts = out.select(F.col("src").alias("dst"), F.col("_parts").alias("dst_parts"))
-    # Links are hash-partitioned by source and part once; the checkpoint keeps
-    # that partitioning, so each step shuffles only the rank vector to meet them.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = edges.groupBy(F.col("src").alias("node")).agg(
+        F.sum("w").cast("double").alias("_out"), (1 + F.floor(F.count(F.lit(1)) / links_per_part)).cast("int").alias("_parts"))
+    pr = stored(nodes.dropna().join(out, "node", "left").select("node", "_out", F.coalesce("_parts", F.lit(0)).alias("_parts"), F.lit(1.0 / n_nodes).alias("pr")))
+    # At most one row per ``links_per_part`` edges.
+    busy = pr.where(F.col("_parts") > 1).select(F.col("node").alias("src"), "_parts")
+    tasks = max(spark.sparkContext.defaultParallelism, 1 + edges.count() // LINKS_PER_TASK)
     links = (
-        real.unionByName(selfs)
-        .join(out_parts, "dst", "left")
-        .withColumn("dst_parts", F.coalesce("dst_parts", F.lit(0)))
-        .repartition(parts, "src", "part")
-        .checkpoint(eager=True)
+        edges.join(F.broadcast(busy), "src", "left")
+        .select("src", F.coalesce(F.pmod(F.hash("dst"), "_parts"), F.lit(0)).alias("part"), "dst", F.col("w").cast("double").alias("w"))
+        .repartition(tasks, "src", "part")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    pr = nodes.join(out_parts.withColumnRenamed("dst", "node"), "node", "left").select(
-        "node", F.coalesce("dst_parts", F.lit(0)).alias("_parts"), F.lit(1.0 / n_nodes).alias("pr"))
+    # Filled here, so that its shuffle files outlast the steps, which free theirs.
+    links.count()
     dangling = pr.where(F.col("_parts") == 0).count() / n_nodes
-    previous = []
-    for step in range(1, max_iter + 1):
+    for _ in range(max_iter):
         teleport = (1.0 - damping) / n_nodes + damping * dangling / n_nodes
-        nxt = (
-            links.join(pr.select(F.col("node").alias("src"), F.explode(F.sequence(F.lit(0), F.greatest("_parts", F.lit(1)) - 1)).alias("part"), "pr"), ["src", "part"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(
-                F.sum(F.col("pr") * F.col("p")).alias("_in"),
-                F.max(F.when(F.col("self"), F.col("pr"))).alias("_old"),
-                F.max("dst_parts").alias("_parts"),
-            )
-            .select("node", "_old", "_parts", (F.lit(teleport) + F.lit(damping) * F.col("_in")).alias("pr"))
+        shares = pr.where(F.col("_parts") > 0).select(
+            F.col("node").alias("src"), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("part"), (F.col("pr") / F.col("_out")).alias("share"))
+        # Hashing the ranks spares sorting the links in every step.
+        received = (
+            links.join(shares.repartition(tasks, "src", "part").hint("shuffle_hash"), ["src", "part"])
+            .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("w")).alias("_in"))
         )
-        nxt = _materialise(nxt, step)
-        stats = nxt.agg(
+        pr = stored(pr.join(received, "node", "left").select(
+            "node", "_out", "_parts", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("pr"),
+            F.col("pr").alias("_old")))
+        stats = pr.agg(
             F.sum(F.abs(F.col("pr") - F.col("_old"))).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("_parts") == 0, F.col("pr"))), F.lit(0.0)).alias("dangling"),
         ).first()
-        for old in previous:
-            old.unpersist()
-        previous = [nxt]
-        pr = nxt.select("node", "_parts", "pr")
         dangling = stats["dangling"]
         if stats["delta"] < tol:
             break
     else:
         raise RuntimeError(f"no convergence to {tol} in {max_iter} steps")
+    links.unpersist()
     return pr.select("node", F.col("pr").alias("pagerank"))
 
 
+def numbered_wallets(trades: DataFrame, salt: int = 0) -> tuple[DataFrame, Callable[[str], Column]]:
+    """All wallets as (address, node), and the function of an address column
+    that gives ``node``: a 64-bit hash, salted anew if two wallets share one."""
+    def number(address: str) -> Column:
+        return F.when(F.col(address).isNotNull(), F.xxhash64(F.lit(salt), address))
+
+    wallets = stored(trades.select(F.explode(F.array("buyer", "seller")).alias("address")).distinct().withColumn("node", number("address")))
+    shared = wallets.groupBy("node").count().where("count > 1")
+    return (wallets, number) if shared.isEmpty() else numbered_wallets(trades, salt + 1)
+
+
 def wallet_trade_pagerank(trades: DataFrame) -> DataFrame:
     """PageRank of every wallet over buyer-to-seller USD edges, with its
     rank by score (descending, ties by address)."""
-    nodes = trades.select(F.explode(F.array("buyer", "seller")).alias("node")).distinct()
-    pr = pagerank(nodes, money_flow_edges(trades)).select(F.col("node").alias("address"), "pagerank")
+    wallets, number = numbered_wallets(trades)
+    payments = trades.select(number("buyer").alias("buyer"), number("seller").alias("seller"), "amount_usd")
+    pr = pagerank(wallets.select("node"), money_flow_edges(payments)).join(wallets, "node").select("address", "pagerank")
     return group_row_number(pr.withColumn("_all", F.lit(0)), ["_all"], [("pagerank", False), "address"], "rank").drop("_all")
 
 

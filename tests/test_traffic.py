@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from nftlens.operators import graph
 from nftlens.operators.impact import whale_buy_impact
 from nftlens.operators.market import trade_lineage_graph
 from nftlens.operators.wash import round_trip_trades
@@ -60,6 +61,14 @@ def test_round_trips_write_compressed_rows(spark, many):
     assert written(spark, lambda: round_trip_trades(many)) < 2
 
 
+def test_pagerank_steps_ship_numbers_for_wallets(spark, monkeypatch):
+    steps, types = graph.pagerank, []
+    monkeypatch.setattr(graph, "pagerank", lambda nodes, edges: types.extend([nodes.dtypes, edges.dtypes[:2]]) or steps(nodes, edges))
+    paid = trades(spark, [("2024-03-01", "c", 1, "a", "b", 1), ("2024-03-02", "c", 1, "b", "a", 1)])
+    assert {r.address: round(r.pagerank, 9) for r in graph.wallet_trade_pagerank(paid).collect()} == {"a": 0.5, "b": 0.5}
+    assert types == [[("node", "bigint")], [("src", "bigint"), ("dst", "bigint")]]
+
+
 def test_top_positions_equal_full_ranks(spark, many):
     for k in (1, 7, 100):
         top = daily_whales(many, blacklist(spark, []), k=k)
