@@ -1,14 +1,13 @@
 """Wash-trade alerts from trades read as a stream.
 
 A group is (month, contract, token, unordered wallet pair). Its state is
-three mergeable values: the trade count and the two earliest block times
-(the second one is the alert time). Each micro-batch is reduced to those
-values per group with built-in aggregations, so a group of many copies
-costs one partial row per task. The batch's partials are stored under
-their month; the groups the batch touched are then re-merged from the stored
-partials of their months only, and every group that now has two trades is
-(re)emitted as an alert. A replayed micro-batch stores equal partials, which
-count once, and rewrites its own alerts.
+its trade count at each block time. Each micro-batch is reduced to those
+counts with a map-side combine, so many copies of a trade cost one row per
+task. The batch's counts are stored under their month; the groups the batch
+touched are then counted through from the stored rows of their months only,
+and every group that now has two trades is (re)emitted as an alert, at the time
+its running count reached two. A replayed micro-batch stores equal counts,
+which count once, and rewrites its own alerts.
 
 A month closes when earlier micro-batches held trades of a month more than
 ``open_months`` later: its partials are removed. Trades that still arrive for a
@@ -20,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nftlens.functions.columns import canonical_pair, month_start
@@ -35,7 +34,7 @@ OPEN_MONTHS = 3
 EVER = dt.date(1000, 1, 1)
 PARTIAL_SCHEMA = (
     "nft_contract_address string, token_id string, participant1 string, participant2 string, "
-    "n long, t1 timestamp, t2 timestamp, _batch long, month date"
+    "block_time timestamp, n long, _batch long, month date"
 )
 OUTPUT_SCHEMA = (
     "month date, nft_contract_address string, token_id string, participant1 string, participant2 string, "
@@ -43,25 +42,6 @@ OUTPUT_SCHEMA = (
 )
 
 
-def two_earliest(df: DataFrame, keys: list[str], time_col: str, weight: str | None = None) -> DataFrame:
-    """Per group: n (sum of ``weight``, or rows), t1 = earliest time and
-    t2 = second earliest (equal to t1 when the earliest time occurs twice).
-
-    Two partially aggregated passes: the minimum, then the minimum above
-    it together with the count at it.
-    """
-    w = F.lit(1) if weight is None else F.col(weight)
-    first = df.groupBy(*keys).agg(F.sum(w).alias("n"), F.min(time_col).alias("t1"))
-    at = df.join(first.select(*keys, "t1"), keys)
-    second = at.groupBy(*keys).agg(
-        F.sum(F.when(F.col(time_col) == F.col("t1"), w).otherwise(0)).alias("_at_min"),
-        F.min(F.when(F.col(time_col) > F.col("t1"), F.col(time_col))).alias("_above"),
-    )
-    return first.join(second, keys).select(
-        *keys, "n", "t1", F.when(F.col("_at_min") >= 2, F.col("t1")).otherwise(F.col("_above")).alias("t2")
-    )
-
-
 def keyed_trades(trades: DataFrame) -> DataFrame:
     p1, p2 = canonical_pair("buyer", "seller")
     return trades.select(
@@ -70,13 +50,21 @@ def keyed_trades(trades: DataFrame) -> DataFrame:
     )
 
 
-def _merge(partials: DataFrame) -> DataFrame:
-    """Merge stored partials (n, t1, t2 per group and batch) into group totals."""
-    times = partials.select(*KEYS, "n", F.explode(F.array("t1", "t2")).alias("t")).where(F.col("t").isNotNull())
-    # Each partial contributes its count once and its two times with weight 1.
-    counts = partials.groupBy(*KEYS).agg(F.sum("n").alias("n"))
-    merged = two_earliest(times.drop("n"), KEYS, "t")
-    return counts.join(merged.drop("n"), KEYS)
+def second_trades(partials: DataFrame, batch_id: int) -> DataFrame:
+    """Groups of two trades or more that a micro-batch touched, with the time of
+    their second trade. The rows are dealt out by group once, for all steps; a
+    group has at most one row per block time of its month and micro-batch."""
+    in_order = Window.partitionBy(*KEYS).orderBy("block_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        partials.repartition(*KEYS).dropDuplicates([*KEYS, "block_time", "_batch"])
+        .withColumn("_so_far", F.sum("n").over(in_order))
+        .groupBy(*KEYS)
+        .agg(
+            F.min(F.when(F.col("_so_far") >= 2, F.col("block_time"))).alias("alert_time"), F.sum("n").alias("trade_count"),
+            F.max(F.col("_batch") == batch_id).alias("_touched"),
+        )
+        .where((F.col("trade_count") >= 2) & F.col("_touched")).drop("_touched")
+    )
 
 
 def close_months(spark: SparkSession, partial_loc: str, batch_id: int, open_months: int) -> dt.date:
@@ -100,15 +88,10 @@ def _on_batch(spark: SparkSession, out: str, open_months: int):
         first_open = close_months(spark, partial_loc, batch_id, open_months)
         is_open = month_start("block_time") >= F.lit(first_open)
         write_changelog(batch.where(~is_open), batch_id, os.path.join(out, "too_late"))
-        part = two_earliest(keyed_trades(batch.where(is_open)), KEYS, "block_time").withColumn("_batch", F.lit(batch_id).cast("long"))
+        part = keyed_trades(batch.where(is_open)).groupBy(*KEYS, "block_time").agg(F.count(F.lit(1)).alias("n")).withColumn("_batch", F.lit(batch_id).cast("long"))
         append_table(part, partial_loc, ["month"])
         partials = spark.read.schema(PARTIAL_SCHEMA).parquet(partial_loc)
-        stored = touched_periods(partials, batch_id, "month").dropDuplicates([*KEYS, "_batch"])
-        touched = stored.where(F.col("_batch") == batch_id).select(*KEYS)
-        merged = _merge(stored.join(touched, KEYS, "left_semi"))
-        alerts = merged.where(F.col("n") >= 2).select(
-            *KEYS, F.col("t2").alias("alert_time"), F.col("n").cast("long").alias("trade_count")
-        )
+        alerts = second_trades(touched_periods(partials, batch_id, "month"), batch_id)
         (
             alerts.withColumn("_batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

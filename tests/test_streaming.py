@@ -135,3 +135,14 @@ def test_wash_alerts_close_old_months(spark):
     assert land(t("2024-01-03T01:00:00"), t("2024-03-01T01:00:00", 4), t("2024-03-01T01:00:00", 4)) == [january, march]
     assert stored() == {"2024-03-01", "2024-04-01"}
     assert [str(r.block_time) for r in spark.read.parquet(os.path.join(out, "too_late")).collect()] == ["2024-01-03 01:00:00"]
+
+
+def test_wash_alerts_deal_out_stored_trades_once(spark):
+    """Counts made up for the test: two micro-batches, the first one stored twice."""
+    at = lambda minute: dt.datetime(2024, 3, 1, 1, minute)
+    stored = [("c", "1", "a", "b", at(5), 1, 0), ("c", "1", "a", "b", at(5), 1, 0), ("c", "1", "a", "b", at(2), 1, 1), ("c", "2", "a", "b", at(1), 2, 0),
+              ("c", "3", "a", "b", at(1), 1, 1), ("c", "4", "a", "b", at(9), 3, 1)]
+    partials = spark.createDataFrame([(*r, dt.date(2024, 3, 1)) for r in stored], wash_alerts.PARTIAL_SCHEMA)
+    alerts = wash_alerts.second_trades(partials, 1)
+    assert sorted((r.token_id, r.alert_time.minute, r.trade_count) for r in alerts.collect()) == [("1", 5, 2), ("4", 9, 3)]
+    assert alerts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
