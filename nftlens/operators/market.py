@@ -169,20 +169,26 @@ def price_outlier_trades(trades: DataFrame, min_trades: int = 5, factor: int = 1
 
 
 def wallet_activity_summary(trades: DataFrame) -> DataFrame:
-    """One profile row per wallet over the whole history."""
+    """One profile row per wallet over the whole history.
+
+    Each distinct count has an aggregation of its own. In a common one, a task
+    would keep the sums beside every wallet's collections and days in memory.
+    """
     t = trades.select("block_time", "amount_usd", "nft_contract_address", "buyer", "seller")
     legs = _address_legs(t, "block_time", "amount_usd", "nft_contract_address")
     buy, sell = F.col("is_buy"), ~F.col("is_buy")
-    return legs.groupBy("address").agg(
+    profile = legs.groupBy("address").agg(
         F.min("block_time").alias("first_trade"),
         F.max("block_time").alias("last_trade"),
         F.count_if(buy).alias("buys"),
         F.count_if(sell).alias("sells"),
         F.coalesce(F.sum(F.when(buy, F.col("amount_usd"))), F.lit(0).cast(USD_SUM)).cast(USD_SUM).alias("bought_usd"),
         F.coalesce(F.sum(F.when(sell, F.col("amount_usd"))), F.lit(0).cast(USD_SUM)).cast(USD_SUM).alias("sold_usd"),
-        F.count_distinct("nft_contract_address").alias("collections"),
-        F.count_distinct(utc_date("block_time")).alias("active_days"),
     )
+    for name, value in {"collections": F.col("nft_contract_address"), "active_days": utc_date("block_time")}.items():
+        counted = legs.groupBy(F.col("address").alias("_wallet")).agg(F.count_distinct(value).alias(name))
+        profile = profile.join(counted, F.col("address").eqNullSafe(F.col("_wallet"))).drop("_wallet")
+    return profile
 
 
 def new_wallets_daily(trades: DataFrame) -> DataFrame:

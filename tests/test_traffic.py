@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nftlens.operators import graph
 from nftlens.operators.impact import whale_buy_impact
-from nftlens.operators.market import trade_lineage_graph
+from nftlens.operators.market import trade_lineage_graph, wallet_activity_summary
 from nftlens.operators.wash import round_trip_trades
 from nftlens.operators.whales import daily_whales, rolling_whales, top_either_side, wallet_daily_flow, wallet_ranks
 from nftlens.session import checkpoint_dir
@@ -86,3 +86,8 @@ def test_medians_of_the_week_around_a_whale_buy(spark):
     assert nine.price_ratio == pytest.approx(0.7)
     last = rows["2024-03-17"]
     assert (last.trades_before, last.trades_after, last.median_before, last.median_after, last.price_ratio) == (2, 0, 7, None, None)
+
+
+def test_wallet_profiles_count_collections_and_days_apart(spark, many):
+    """One common aggregation would copy each trade for every distinct count and hold the copies with all sums."""
+    assert "Expand" not in wallet_activity_summary(many)._jdf.queryExecution().executedPlan().toString()
