@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nftlens.functions.columns import canonical_pair, month_start, utc_date
+from nftlens.functions.columns import canonical_pair, full_address, month_start, short_address, utc_date
 from nftlens.operators.market import token_flip_profit
 from nftlens.operators.wash import merge_blacklist, wash_pairs
 from nftlens.operators.whales import trades_before
@@ -43,37 +43,42 @@ SEED = 7
 
 
 def wallet_features(trades: DataFrame) -> DataFrame:
-    """One row per wallet with the behaviour features in ``FEATURES``."""
+    """One row per wallet with the behaviour features in ``FEATURES``.
+
+    Trades are first counted by month, token and pair of wallets, and these
+    counts are added up by wallet. Addresses are short until the end.
+    """
+    trades = trades.select("number_of_items", "block_time", "amount_usd", "token_id", *[
+        short_address(c).alias(c) for c in ("nft_contract_address", "buyer", "seller")])
     p1, p2 = canonical_pair("buyer", "seller")
-    t = trades.select(
-        "block_time", "amount_usd", "nft_contract_address", "token_id", "buyer", "seller",
-        month_start("block_time").alias("month"), p1.alias("p1"), p2.alias("p2"),
-    )
-    groups = t.groupBy("month", "nft_contract_address", "token_id", "p1", "p2").agg(F.count(F.lit(1)).alias("g"))
-    per_trade = t.join(groups, ["month", "nft_contract_address", "token_id", "p1", "p2"])
-    legs = per_trade.select(
-        "block_time", "amount_usd", "nft_contract_address", "token_id", "g",
-        (F.col("buyer") == F.col("seller")).alias("is_self"),
-        F.inline(F.array(
-            F.struct(F.col("buyer").alias("address"), F.col("seller").alias("other"), F.lit(1).alias("is_buy")),
-            F.struct(F.col("seller").alias("address"), F.col("buyer").alias("other"), F.lit(0).alias("is_buy")),
-        )),
-    )
-    base = legs.groupBy("address").agg(
-        F.count(F.lit(1)).alias("trades"),
-        F.avg("is_buy").alias("buy_share"),
-        F.avg(F.col("is_self").cast("int")).alias("self_trade_share"),
-        F.avg((F.col("g") >= 2).cast("int")).alias("repeat_pair_share"),
-        F.max("g").cast("double").alias("max_pair_token_trades"),
-        F.count_distinct("other").alias("_cp"),
-        F.count_distinct("nft_contract_address", "token_id").alias("_tokens"),
-        F.count_distinct("nft_contract_address").cast("double").alias("collections"),
-        F.count_distinct(utc_date("block_time")).cast("double").alias("active_days"),
-        F.log1p(F.sum("amount_usd").cast("double")).alias("log_usd"),
-    )
+    day = F.call_function("shiftleft", F.lit(1), F.dayofmonth(utc_date("block_time")) - 1)
+    groups = trades.groupBy(
+        month_start("block_time").alias("month"), "nft_contract_address", "token_id", p1.alias("p1"), p2.alias("p2"),
+    ).agg(F.count(F.lit(1)).alias("g"), F.count_if(F.col("buyer") == p1).alias("bought"), F.bit_or(day).alias("days"), F.sum("amount_usd").alias("usd"))
+    # Both sides of a self-trade are the same wallet's.
+    legs = groups.select("month", "g", "days", "usd", (F.col("p1") == F.col("p2")).alias("is_self"), F.inline(F.array(
+        F.struct(F.col("p1").alias("address"), F.col("bought").alias("buys")),
+        F.struct(F.col("p2").alias("address"), (F.col("g") - F.col("bought")).alias("buys")),
+    )))
+    share = lambda n: F.sum(n) / F.sum("trades")
+    months = legs.groupBy("address", "month").agg(
+        F.sum("g").alias("trades"), F.sum("buys").alias("buys"), F.sum(F.when(F.col("is_self"), F.col("g")).otherwise(0)).alias("self"),
+        F.sum(F.when(F.col("g") >= 2, F.col("g")).otherwise(0)).alias("repeated"), F.max("g").alias("most"),
+        F.bit_or("days").alias("days"), F.sum("usd").alias("usd"))
+    sums = months.groupBy("address").agg(
+        F.sum("trades").alias("trades"), share("buys").alias("buy_share"), share("self").alias("self_trade_share"),
+        share("repeated").alias("repeat_pair_share"), F.max("most").cast("double").alias("max_pair_token_trades"),
+        F.sum(F.bit_count("days")).cast("double").alias("active_days"), F.log1p(F.sum("usd").cast("double")).alias("log_usd"))
+    # Distinct counts read the trades again, which ships less than the groups with their wallets and tokens would.
+    partners = trades.select(F.inline(F.array(
+        F.struct(F.col("buyer").alias("address"), F.col("seller").alias("other")), F.struct(F.col("seller").alias("address"), F.col("buyer").alias("other")),
+    ))).groupBy("address").agg(F.count_distinct("other").alias("_cp"))
+    held = trades.select(F.explode(F.array("buyer", "seller")).alias("address"), "nft_contract_address", "token_id")
+    tokens = held.groupBy("address", "nft_contract_address").agg(F.count_distinct("token_id").alias("n")) \
+        .groupBy("address").agg(F.sum("n").alias("_tokens"), F.count(F.lit(1)).cast("double").alias("collections"))
     flips = token_flip_profit(trades).groupBy(F.col("seller").alias("address")).agg(F.count(F.lit(1)).alias("_flips"))
-    out = base.join(flips, "address", "left").select(
-        "address",
+    return sums.join(partners, "address").join(tokens, "address").join(flips, "address", "left").select(
+        full_address("address").alias("address"),
         F.col("trades").cast("double").alias("trades"),
         "buy_share", "self_trade_share", "repeat_pair_share", "max_pair_token_trades",
         (F.col("_cp") / F.col("trades")).alias("counterparties_per_trade"),
@@ -81,7 +86,6 @@ def wallet_features(trades: DataFrame) -> DataFrame:
         "collections", "active_days", "log_usd",
         (F.coalesce("_flips", F.lit(0)) / F.col("trades")).alias("flip_share"),
     )
-    return out
 
 
 RISK_FEATURES = ["trades", "partners", "tokens", "days", "usd", "repeated_tokens", "repeated_partners", "buy_share"]

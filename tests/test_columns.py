@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from nftlens.functions.columns import coerce_numeric, credits_half_even, utc_date
+from nftlens.functions.columns import coerce_numeric, credits_half_even, full_address, short_address, utc_date
 
 
 def test_coerce_numeric(spark):
@@ -27,3 +27,14 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date("t")).first()[0] == dt.date(2024, 1, 31)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_short_addresses_keep_every_text(spark):
+    """Made-up addresses, and texts that only look like one or like its bytes."""
+    address = "0x" + "0123456789abcdef" * 2 + "01234567"
+    vals = [address, address.upper(), address + "\n", address[2:], "twenty characters   ", "", "é", "0x", None]
+    df = spark.createDataFrame([(v,) for v in vals], "v string").select("v", short_address("v").alias("s"))
+    rows = df.select("v", "s", full_address("s").alias("back")).collect()
+    assert [r.back for r in rows] == [r.v for r in rows] == vals
+    assert len({r.s and bytes(r.s) for r in rows}) == len(vals)
+    assert len(rows[0].s) == 20

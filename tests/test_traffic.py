@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nftlens.operators import graph
 from nftlens.operators.impact import whale_buy_impact
 from nftlens.operators.market import trade_lineage_graph, wallet_activity_summary
+from nftlens.operators.ml import wallet_features
 from nftlens.operators.wash import round_trip_trades
 from nftlens.operators.whales import daily_whales, rolling_whales, top_either_side, wallet_daily_flow, wallet_ranks
 from nftlens.session import checkpoint_dir
@@ -91,3 +92,7 @@ def test_medians_of_the_week_around_a_whale_buy(spark):
 def test_wallet_profiles_count_collections_and_days_apart(spark, many):
     """One common aggregation would copy each trade for every distinct count and hold the copies with all sums."""
     assert "Expand" not in wallet_activity_summary(many)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_wallet_features_copy_no_trade_for_each_distinct_count(spark, many):
+    assert "Expand" not in wallet_features(many)._jdf.queryExecution().executedPlan().toString()
