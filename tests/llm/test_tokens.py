@@ -41,6 +41,19 @@ def test_chunked_encoding_equals_whole_texts(texts, name, spaced):
         assert got == library_ids(name, texts)
 
 
+@pytest.mark.parametrize("name,spaced", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_plain_chunks_skip_splitting_by_the_tokenizer(monkeypatch, name, spaced):
+    """Made-up texts: plain words, then signs on which the tokenizers split in special ways."""
+    encoder, draw = TextEncoder(tokenizer_file(name), spaced), random.Random(5)
+    with monkeypatch.context() as m:
+        m.setattr(encoder, "tokenizer", None)
+        encoder.learn(["Übermut,", "2024", "(ALL)", "caps!!"])
+    signs = [*"ab  \n\n\t.,!'<|>_-09ÀéßªºİΣ×´\u0301²中\r~^\x7f\x85", "'s", "<|endoftext|>", " The"]
+    odd = ["".join(draw.choices(signs, k=draw.randint(0, 40))) for _ in range(3000)]
+    ids, lengths = encoder.encode(odd)
+    assert [a.tolist() for a in np.split(ids, np.cumsum(lengths)[:-1])] == library_ids(name, odd)
+
+
 def test_token_counts(spark, texts):
     from sentencepiece import SentencePieceProcessor
 
